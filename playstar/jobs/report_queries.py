@@ -150,3 +150,11 @@ def fact_daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def fact_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys held by several batch rows."""
     return reports.fact_key_collisions(_fact(spark, folder))
+
+
+# DuckDB statement of the aligned log rows.
+ALIGN_TO_STAGING_SQL = """
+SELECT ts, user_id, first_name, last_name, gender, level, page, song, artist, length,
+       session_id, location, user_agent
+FROM log_events
+"""

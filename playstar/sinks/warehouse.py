@@ -51,7 +51,7 @@ class Warehouse:
         return f"`{self.database}`.`{_check_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_check_name(table)}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))

@@ -112,11 +112,16 @@ def parse_lines(
     return x.select(*keep, line, *typed_cols, reason.alias("_reason"))
 
 
-def strict_rows(parsed: DataFrame, schema: T.StructType, where: Sequence[str] = ("object_key", "line_no")) -> DataFrame:
+def strict_rows(
+    parsed: DataFrame,
+    schema: T.StructType,
+    where: Sequence[str] = ("object_key", "line_no"),
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Staging rows that raise on the first bad line when computed (nothing is committed).
 
     The check sits in the first column's expression, so it runs in the same
-    pass that writes the rows.
+    pass that writes the rows.  ``carry`` columns are kept after the schema's.
     """
     first, *rest = schema.fieldNames()
     loc = [F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in where if c in parsed.columns]
@@ -125,7 +130,7 @@ def strict_rows(parsed: DataFrame, schema: T.StructType, where: Sequence[str] =
         F.col("_reason").isNotNull(),
         F.raise_error(F.concat(F.lit("bad JSON line "), msg, F.lit(": "), F.col("_reason"))),
     ).otherwise(F.col(first))
-    return parsed.select(guard.cast(schema[first].dataType).alias(first), *rest)
+    return parsed.select(guard.cast(schema[first].dataType).alias(first), *rest, *carry)
 
 
 def split_good_bad(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
