@@ -40,6 +40,14 @@ class Warehouse:
         self.database = _check_name(database)
         loc = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{loc}")
+        if location is None:
+            rows = spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect()
+            location = next(r[1] for r in rows if r[0].lower() == "location")
+        self.location = location.rstrip("/")
+
+    def side_path(self, name: str) -> str:
+        """A folder beside the tables (streaming checkpoints and sinks); readers skip '_' folders."""
+        return f"{self.location}/_{_check_name(name)}"
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
