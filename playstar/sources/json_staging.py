@@ -140,3 +140,17 @@ def split_good_bad(parsed: DataFrame, schema: T.StructType) -> tuple[DataFrame,
         "object_key", "line_no", "line", F.col("_reason").alias("reason")
     )
     return good, bad
+
+
+def paths_from_mapping_file(spark, path: str, schema: T.StructType) -> list[str]:
+    """Paths of a mapping file ``{"jsonpaths": ["$['ts']", ...]}``, checked against ``schema``.
+
+    The file is a few hundred bytes of configuration; it is read whole to the driver.
+    """
+    import json
+
+    text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    doc = json.loads(text)
+    if not isinstance(doc, dict) or not isinstance(doc.get("jsonpaths"), list):
+        raise MappingError(f"{path}: expected an object with a 'jsonpaths' list")
+    return check_mapping(doc["jsonpaths"], schema)

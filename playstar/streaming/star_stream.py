@@ -33,7 +33,7 @@ from playstar.sinks.partitioned import merge_into_partitions, partition_filter
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources.json_staging import parse_lines, strict_rows
 
-USER_BUCKETS = 64
+USER_BUCKETS = 16
 COMMITS = "_stream_commits"
 
 
