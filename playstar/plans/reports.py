@@ -159,7 +159,7 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 SESSION_SUMMARY_SQL = """
 SELECT session_id, max(user_id) AS user_id, count(*) AS events,
-       count_if(page = 'NextSong') AS plays, min(ts) AS first_ts, max(ts) AS last_ts,
+       CAST(count_if(page = 'NextSong') AS BIGINT) AS plays, min(ts) AS first_ts, max(ts) AS last_ts,
        max(ts) - min(ts) AS duration_ms
 FROM log_events WHERE session_id IS NOT NULL GROUP BY session_id
 """
@@ -226,9 +226,9 @@ LEVEL_TRANSITIONS_SQL = (
     _DUCK_RUNS
     + f"""
 SELECT {DUCK_DATE} AS date,
-       count_if(prev_level = 'free' AND level = 'paid') AS upgrades,
-       count_if(prev_level = 'paid' AND level = 'free') AS downgrades,
-       count_if(NOT ((prev_level = 'free' AND level = 'paid') OR (prev_level = 'paid' AND level = 'free'))) AS other
+       CAST(count_if(prev_level = 'free' AND level = 'paid') AS BIGINT) AS upgrades,
+       CAST(count_if(prev_level = 'paid' AND level = 'free') AS BIGINT) AS downgrades,
+       CAST(count_if(NOT ((prev_level = 'free' AND level = 'paid') OR (prev_level = 'paid' AND level = 'free'))) AS BIGINT) AS other
 FROM s WHERE prev_level IS NOT NULL GROUP BY 1
 """
 )
@@ -256,7 +256,7 @@ def song_match_rate(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 SONG_MATCH_RATE_SQL = f"""
 SELECT {DUCK_DATE} AS date, count(*) AS plays,
-       count_if(EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song)) AS matched,
+       CAST(count_if(EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song)) AS BIGINT) AS matched,
        CAST(count_if(EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = e.song)) AS DOUBLE) / count(*) AS match_rate
 FROM log_events e WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY 1
 """
@@ -341,7 +341,7 @@ m AS (SELECT src_key, min(src_key) OVER (PARTITION BY ts, user_id, first_name, l
         level, page, song, artist, length, session_id, item_in_session, location, user_agent,
         auth, method, status, registration) AS first_key FROM d),
 r AS (SELECT src_key, count(*) AS rows FROM log_events GROUP BY src_key),
-x AS (SELECT src_key, count(*) AS n, count_if(src_key > first_key) AS replayed FROM m GROUP BY src_key)
+x AS (SELECT src_key, count(*) AS n, CAST(count_if(src_key > first_key) AS BIGINT) AS replayed FROM m GROUP BY src_key)
 SELECT r.src_key, r.rows, r.rows - x.n AS extra_copies, x.replayed FROM r JOIN x USING (src_key)
 """
 
@@ -385,8 +385,8 @@ WITH x AS (
                             0, 0) AS file_hour
   FROM log_events),
 y AS (SELECT ts, file_hour, epoch_ms(file_hour) AS f FROM x)
-SELECT file_hour, count(*) AS rows, count_if(ts < f) AS late_rows,
-       count_if(ts >= f + 3600000) AS future_rows, count_if(ts IS NULL) AS null_ts_rows,
+SELECT file_hour, count(*) AS rows, CAST(count_if(ts < f) AS BIGINT) AS late_rows,
+       CAST(count_if(ts >= f + 3600000) AS BIGINT) AS future_rows, CAST(count_if(ts IS NULL) AS BIGINT) AS null_ts_rows,
        max(CASE WHEN ts < f THEN f - ts END) AS max_delay_ms
 FROM y GROUP BY file_hour
 """
