@@ -75,3 +75,22 @@ def run_quality_null_checks(spark: SparkSession, folder: str) -> DataFrame:
     }
     wh = Warehouse.fresh(spark, "null_checks")
     return _gated(null_check_job, wh, "null_check_report", star_tables)
+
+
+def _null_checks_sql() -> str:
+    sources = {
+        "users": star.USERS_DISTINCT_SQL,
+        "artists": star.ARTISTS_DIM_SQL,
+        "songs": star.SONGS_DISTINCT_SQL,
+        "time": star.TIME_DIM_SQL,
+    }
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_rows, "
+        f"count_if({c} IS NULL) = 0 AS passed FROM ({sources[t]}) d"
+        for t, c in quality.STAR_NULL_CHECKS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+# DuckDB statement of the NULL-check report over the unvalidated tables.
+QUALITY_NULL_CHECKS_SQL = _null_checks_sql()
