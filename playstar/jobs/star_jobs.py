@@ -338,3 +338,27 @@ def _typed_rules_sql() -> str:
 
 
 TYPED_TABLE_LOAD_SQL = _typed_rules_sql()
+
+
+def _window_fact_sql(prefixes: Sequence[str], onto_prior: bool) -> str:
+    """DuckDB statement of the fact after loading the staged window (onto the prior fact, or from empty)."""
+    from playstar.jobs.staging import LOG_JSON_KEYS, STAGE_SONGS_SQL, staged_rows_sql
+
+    events = staged_rows_sql(prefixes, STAGING_EVENTS, LOG_JSON_KEYS)
+    batch = (
+        f"SELECT e.ts AS start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id, e.location, "
+        f"e.user_agent FROM ({events}) e LEFT JOIN ({STAGE_SONGS_SQL}) s ON s.title = e.song "
+        "WHERE e.page = 'NextSong'"
+    )
+    if not onto_prior:
+        return batch
+    return (
+        f"WITH b AS ({batch}) SELECT p.* FROM songplays_prior p WHERE NOT EXISTS "
+        "(SELECT 1 FROM b WHERE b.session_id = p.session_id AND b.start_time = p.start_time) "
+        "UNION ALL SELECT * FROM b"
+    )
+
+
+STAR_REFRESH_SQL = _window_fact_sql(DEFAULT_LOG_PREFIXES, onto_prior=True)
+HOURLY_BACKFILL_SQL = STAR_REFRESH_SQL
+STAR_RESET_REBUILD_SQL = _window_fact_sql(DEFAULT_LOG_PREFIXES, onto_prior=False)
