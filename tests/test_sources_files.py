@@ -67,3 +67,24 @@ def test_json_files_stream_stages_each_file_once(spark, sf001):
     run_staging_stream(json_files_stream(spark, root), paths, out, chk)
     expected = staging.run_stage_events(spark, sf001).collect()
     assert as_bag(read_staged(spark, out).collect()) == as_bag(expected)
+
+
+def test_json_load_variants(spark, sf001):
+    from datetime import datetime
+
+    from playstar.schemas import STAGING_SONGS
+    from playstar.sources.json_load import json_load_auto, json_load_paths, json_load_templated
+    from playstar.sources.landing import LOG_KEY_TEMPLATE
+
+    root = tempfile.mkdtemp(prefix="landing-load-")
+    _write_objects(spark, sf001, ["song_data/", "log_data/2019/01/13/"], root)
+    paths = paths_from_table(tables.json_paths(spark, sf001), STAGING_EVENTS)
+    songs = json_load_auto(spark, root, ["song_data/"], STAGING_SONGS).collect()
+    assert as_bag(songs) == as_bag(staging.run_stage_songs(spark, sf001).collect())
+    day = json_load_paths(spark, root, ["log_data/2019/01/13/"], STAGING_EVENTS, paths).collect()
+    assert as_bag(day) == as_bag(staging.run_stage_events(spark, sf001, ["log_data/2019/01/13/"]).collect())
+    hours = {r.object_key.split("/")[4] for r in select_objects(tables.landing_lines(spark, sf001), ["log_data/2019/01/13/"]).collect()}
+    h = int(sorted(hours)[0])
+    one = json_load_templated(spark, root, LOG_KEY_TEMPLATE, datetime(2019, 1, 13, h), STAGING_EVENTS, paths)
+    expected = staging.run_stage_events_hour(spark, sf001, datetime(2019, 1, 13, h))
+    assert as_bag(one.collect()) == as_bag(expected.collect())
