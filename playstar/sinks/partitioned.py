@@ -3,9 +3,11 @@
 Parquet tables have no row-level DELETE or MERGE.  A keyed merge is therefore
 expressed per partition: the partitions a batch touches are read (with a
 partition filter, so the others are never scanned), combined with the batch
-by a DataFrame function, written to a scratch table, and swapped in with a
-dynamic partition overwrite.  Untouched partitions keep their files; a failure
-before the swap leaves the table as it was.
+by a DataFrame function, and written back with a dynamic partition overwrite.
+That write stages its files until the job commits and then replaces only the
+partitions it produced, so reading the same partitions in the job is safe,
+untouched partitions keep their files, and a job that fails leaves the table
+as it was.
 """
 
 from __future__ import annotations
@@ -36,12 +38,12 @@ def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition
     ``batch`` must carry the table's columns (any order) including
     ``partition_col``; ``merge`` must return the complete new content of every
     touched partition.  The batch is written to a scratch table first (it is
-    read twice, and this cuts its lineage); its distinct partition values are
-    a bounded list (one per day or bucket) read to the driver.  Returns them.
+    read twice, and this cuts its lineage back to its sources); its distinct
+    partition values are a bounded list (one per day or bucket) read to the
+    driver.  Returns them.
     """
     columns = wh.read(table).columns
     batch_scratch = wh.scratch_name(table + "_batch")
-    next_scratch = wh.scratch_name(table + "_next")
     try:
         batch.select(*columns).write.saveAsTable(wh.qualified(batch_scratch), format="parquet")
         staged = wh.read(batch_scratch)
@@ -50,12 +52,8 @@ def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition
             return []
         current = wh.read(table).where(partition_filter(partition_col, values))
         merged = merge(current, staged).select(*columns)
-        merged.hint("rebalance", partition_col).write.partitionBy(partition_col).saveAsTable(
-            wh.qualified(next_scratch), format="parquet"
-        )
         with sql_conf(wh.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            wh.read(next_scratch).select(*columns).write.insertInto(wh.qualified(table), overwrite=True)
+            merged.hint("rebalance", partition_col).write.insertInto(wh.qualified(table), overwrite=True)
         return values
     finally:
         wh.drop(batch_scratch)
-        wh.drop(next_scratch)
