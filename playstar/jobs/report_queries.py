@@ -158,3 +158,13 @@ SELECT ts, user_id, first_name, last_name, gender, level, page, song, artist, le
        session_id, location, user_agent
 FROM log_events
 """
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohort retention of the log's users."""
+    return reports.weekly_retention(tables.log_events(spark, folder))
+
+
+def artist_daily_listeners_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact plays and sketch-based listeners per artist per UTC day."""
+    return reports.artist_daily_listeners_approx(_fact(spark, folder))

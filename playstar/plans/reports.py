@@ -587,3 +587,49 @@ SELECT CAST(make_timestamp((start_time // 1000) * 1000000) AS DATE) AS date,
        CAST(sum(replaced_rows) AS BIGINT) AS replaced_rows, CAST(sum(after_rows) AS BIGINT) AS after_rows
 FROM u GROUP BY 1
 """
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Cohort retention: users by the UTC week (Monday start) of their first event, active N weeks later.
+
+    One row per (cohort_week, weeks_since) with active users; cohort_size is
+    the cohort's user count (its week-0 row).  Each step is a distinct or a
+    grouping on (user, week), so a heavy account adds one row per active week,
+    not one per event.
+    """
+    week = F.date_trunc("week", epoch_ms_to_timestamp("ts")).cast("date")
+    activity = (
+        events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("user_id", week.alias("week"))
+        .distinct()
+    )
+    first = activity.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    joined = activity.join(first, "user_id").withColumn(
+        "weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int")
+    )
+    per_cell = joined.groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = per_cell.where(F.col("weeks_since") == 0).select(
+        "cohort_week", F.col("active_users").alias("cohort_size")
+    )
+    return per_cell.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "active_users", "cohort_size")
+
+
+WEEKLY_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {DUCK_TS}) AS DATE) AS week
+           FROM log_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),
+c AS (SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS weeks_since,
+             count(*) AS active_users
+      FROM a JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT c.cohort_week, c.weeks_since, c.active_users, s.active_users AS cohort_size
+FROM c JOIN c AS s ON s.cohort_week = c.cohort_week AND s.weeks_since = 0
+"""
+
+
+def artist_daily_listeners_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Per UTC play date and artist id: exact fact rows and HyperLogLog++ distinct listeners."""
+    return (
+        fact.where(F.col("artist_id").isNotNull() & F.col("start_time").isNotNull())
+        .groupBy(utc_date("start_time").alias("date"), "artist_id")
+        .agg(F.count(F.lit(1)).alias("plays"), F.approx_count_distinct("user_id", rsd).alias("listeners_approx"))
+    )

@@ -66,3 +66,25 @@ def test_play_length_quantiles_approx(spark, request, which):
             target = q * n
             tol = 0.01 * n
             assert rank_lo - tol - 1 <= target <= rank_hi + tol + 1, (level, q, v)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_artist_daily_listeners_approx(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from playstar.functions.calendar import utc_date
+
+    folder = request.getfixturevalue(which)
+    fact = star.songplays(tables.log_events(spark, folder), tables.song_catalog(spark, folder))
+    exact = {
+        (r.date, r.artist_id): r
+        for r in fact.where(F.col("artist_id").isNotNull() & F.col("start_time").isNotNull())
+        .groupBy(utc_date("start_time").alias("date"), "artist_id")
+        .agg(F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners"))
+        .collect()
+    }
+    approx = report_queries.artist_daily_listeners_approx(spark, folder).collect()
+    assert {(r.date, r.artist_id) for r in approx} == exact.keys()
+    for r in approx:
+        e = exact[(r.date, r.artist_id)]
+        assert r.plays == e.plays and _within(r.listeners_approx, e.listeners)
