@@ -43,7 +43,10 @@ def main(argv: list[str] | None = None) -> None:
     from playstar import quality
     from playstar.jobs import star_jobs
 
+    from playstar.session import apply_recommended_conf
+
     spark = SparkSession.builder.appName(f"playstar-{a.command}").getOrCreate()
+    apply_recommended_conf(spark)
     wh = Warehouse(spark, a.database, a.location)
     if a.command == "checks":
         checks = quality.checks_from_table(spark.read.parquet(a.checks))

@@ -51,3 +51,23 @@ def sql_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+# Session settings the jobs are tuned for.  Adaptive execution re-plans joins
+# and shuffles at runtime (broadcast of small sides, skewed-partition
+# splitting, partition coalescing).  Case mapping through the JVM instead of
+# ICU gives the same lower-casing of letters and avoids a one-time ICU
+# initialisation of tens of seconds in every JVM that first lower-cases
+# non-ASCII text.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set :data:`RECOMMENDED_CONF` on a session (runtime SQL settings only)."""
+    for k, v in RECOMMENDED_CONF.items():
+        spark.conf.set(k, v)
