@@ -59,10 +59,11 @@ def main(argv: list[str] | None = None) -> None:
         logs = read_json_lines_files(spark, a.landing, a.prefix or [LOG_PREFIX])
         star_jobs.star_refresh(wh, logs, songs, paths)
     else:
-        logs = read_json_lines_files(spark, a.landing, [LOG_PREFIX])
-        star_jobs.hourly_backfill(
-            wh, logs, songs, paths, datetime.fromisoformat(a.start), datetime.fromisoformat(a.end)
-        )
+        from playstar.jobs.staging import hour_prefixes
+
+        start, end = datetime.fromisoformat(a.start), datetime.fromisoformat(a.end)
+        logs = read_json_lines_files(spark, a.landing, hour_prefixes(start, end), missing_ok=True)
+        star_jobs.hourly_backfill(wh, logs, songs, paths, start, end)
 
 
 if __name__ == "__main__":

@@ -44,7 +44,7 @@ from playstar.sinks.loads import LoadResult, create_typed_tables, dimension_repl
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources import tables
 from playstar.sources.json_staging import parse_lines, paths_from_table, strict_rows
-from playstar.sources.landing import LOG_KEY_TEMPLATE, SONG_PREFIX, select_objects
+from playstar.sources.landing import LOG_KEY_TEMPLATE, SONG_PREFIX, prefix_filter, select_objects
 
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time", "staging_events", "staging_songs")
 DIMENSION_SPECS = {"users": USERS_SPEC, "songs": SONGS_SPEC, "artists": ARTISTS_SPEC, "time": TIME_SPEC}
@@ -125,9 +125,9 @@ def hourly_backfill(
     if len(key_len) != 1:
         raise ValueError("hour keys of one template must share a length")
     n = key_len.pop()
-    sliced = lines.where(F.substring("object_key", 1, n).isin(keys)).withColumn(
-        "run_hour", F.substring("object_key", 1, n)
-    )
+    # The ORed prefix test is pushed to the scan (StringStartsWith), so only the
+    # range's objects are read, never the whole landing history.
+    sliced = lines.where(prefix_filter(keys)).withColumn("run_hour", F.substring("object_key", 1, n))
     parsed = parse_lines(sliced, STAGING_EVENTS, paths)
     staged = strict_rows(parsed, STAGING_EVENTS, carry=("run_hour",))
     hourly = "staging_events_hourly"

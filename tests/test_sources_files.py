@@ -88,3 +88,20 @@ def test_json_load_variants(spark, sf001):
     one = json_load_templated(spark, root, LOG_KEY_TEMPLATE, datetime(2019, 1, 13, h), STAGING_EVENTS, paths)
     expected = staging.run_stage_events_hour(spark, sf001, datetime(2019, 1, 13, h))
     assert as_bag(one.collect()) == as_bag(expected.collect())
+
+
+def test_missing_hours_are_skipped_only_when_asked(spark, sf001):
+    from datetime import datetime
+
+    import pytest
+
+    from playstar.jobs.staging import hour_prefixes
+
+    root = tempfile.mkdtemp(prefix="landing-hours-")
+    _write_objects(spark, sf001, ["log_data/2019/01/13/"], root)
+    hours = hour_prefixes(datetime(2019, 1, 13), datetime(2019, 1, 14, 6))
+    lines = read_json_lines_files(spark, root, hours, missing_ok=True)
+    expected = select_objects(tables.landing_lines(spark, sf001), ["log_data/2019/01/13/"]).count()
+    assert lines.count() == expected
+    with pytest.raises(Exception):
+        read_json_lines_files(spark, root, hours).count()
