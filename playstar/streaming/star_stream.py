@@ -1,14 +1,16 @@
 """Streaming maintenance of the star: running hourly counts, users, time, and the whole star.
 
-Each job is a ``foreachBatch`` sink over a checkpointed file stream.  Every
-batch merges into partitioned Parquet tables through
-:func:`playstar.sinks.partitioned.merge_into_partitions`, so it rewrites only
-the partitions it touches, and is safe to re-run after a failure:
+Each job is a ``foreachBatch`` sink over a checkpointed file stream.  Keyed
+merges go through :func:`playstar.sinks.partitioned.merge_into_partitions`,
+so a batch rewrites only the partitions it touches, and every sink is safe to
+re-run after a failure:
 
-* running counts per hour are replaced by hour (idempotent);
+* the running counts per hour are rewritten whole (idempotent);
 * new time rows are those whose ``start_time`` is not yet present (idempotent);
-* the users merge and the fact upsert record each applied batch id in a
-  commit table and skip a batch already applied.
+* users rows carry the batch that brought them and a merge replaces its own
+  batch's rows (idempotent);
+* the fact upsert records each applied batch id in a commit table and skips a
+  batch already applied.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from playstar.functions.calendar import utc_date, utc_hour_start
 from playstar.operators.filters import filter_plays
 from playstar.operators.joins import latest_per_key
-from playstar.operators.upsert import upsert_rows
 from playstar.plans import star
 from playstar.schemas import STAGING_EVENTS, USERS
 from playstar.session import sql_conf
@@ -89,17 +90,19 @@ def hourly_play_updates(events: DataFrame) -> DataFrame:
 def start_hourly_play_counts(
     wh: Warehouse, events: DataFrame, checkpoint: str, table: str = "plays_per_hour"
 ) -> StreamingQuery:
-    """Keep ``table`` (hour_start, plays) current; each batch replaces the counts of the hours it changed."""
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} "
-        "(hour_start timestamp_ntz, plays bigint, hour_date date) USING parquet PARTITIONED BY (hour_date)"
-    )
+    """Keep ``table`` (hour_start, plays) current with the complete running counts after each batch.
+
+    The counts table has one row per hour (under 9,000 a year), so each batch
+    rewrites it whole in one small write; a batch re-run after a failure
+    rewrites the same complete counts.
+    """
+
+    wh.create(table, T.StructType([T.StructField("hour_start", T.TimestampNTZType()), T.StructField("plays", T.LongType())]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("hour_date", F.to_date("hour_start"))
-        merge_into_partitions(wh, table, b, "hour_date", lambda cur, st: upsert_rows(cur, st, ["hour_start"]))
+        batch.select("hour_start", "plays").write.mode("overwrite").saveAsTable(wh.qualified(table), format="parquet")
 
-    return _start(hourly_play_updates(events), apply, checkpoint, mode="update")
+    return _start(hourly_play_updates(events), apply, checkpoint, mode="complete")
 
 
 # ------------------------------------------------------------------ users
@@ -116,7 +119,7 @@ def _user_bucket(buckets: int):
 def create_users_state(wh: Warehouse, table: str = USERS_STATE) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USERS.fields)
     wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, ts bigint, user_bucket int) "
+        f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, ts bigint, src_batch bigint, user_bucket int) "
         "USING parquet PARTITIONED BY (user_bucket)"
     )
 
@@ -126,22 +129,23 @@ def merge_users(wh: Warehouse, events: DataFrame, batch_id: int, table: str = US
 
     The batch's own latest rows per user are merged with the stored rows of
     the hash buckets they fall in; a late record with an older ts never
-    replaces a newer one, and ties at the same ts are all kept.
+    replaces a newer one, and ties at the same ts are all kept.  Stored rows
+    carry the id of the batch that brought them, and a merge first sets aside
+    the rows of its own batch, so re-running a batch after a failure gives
+    the same state as running it once.
     """
-    if _applied(wh, table, batch_id):
-        return
     create_users_state(wh, table)
-    cand = latest_per_key(events.select("ts", *_USER_COLS), ["user_id"], "ts").withColumn(
-        "user_bucket", _user_bucket(buckets)
-    )
-    merge_into_partitions(
-        wh,
-        table,
-        cand,
-        "user_bucket",
-        lambda cur, st: latest_per_key(cur.unionByName(st), ["user_id"], "ts"),
+    cand = (
+        latest_per_key(events.select("ts", *_USER_COLS), ["user_id"], "ts")
+        .withColumn("src_batch", F.lit(batch_id).cast("bigint"))
+        .withColumn("user_bucket", _user_bucket(buckets))
     )
-    _mark_applied(wh, table, batch_id)
+
+    def merge(current: DataFrame, staged: DataFrame) -> DataFrame:
+        kept = current.where(F.col("src_batch") != F.lit(batch_id))
+        return latest_per_key(kept.unionByName(staged), ["user_id"], "ts")
+
+    merge_into_partitions(wh, table, cand, "user_bucket", merge)
 
 
 def read_users(wh: Warehouse, table: str = USERS_STATE) -> DataFrame:
@@ -182,6 +186,8 @@ def append_new_times(wh: Warehouse, events: DataFrame, table: str = TIME_TABLE)
     existing = wh.read(table).where(partition_filter("start_date", dates)).select("start_time")
     fresh = new.join(existing, new["start_time"].eqNullSafe(existing["start_time"]), "left_anti")
     rows = star.time_rows(fresh).withColumn("start_date", utc_date("start_time"))
+    # The new rows are materialized before the append: they are computed from
+    # the table itself, which must not change while they are.
     scratch = wh.scratch_name(table)
     try:
         rows.write.saveAsTable(wh.qualified(scratch), format="parquet")
