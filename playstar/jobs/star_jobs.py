@@ -18,7 +18,7 @@ read back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ from playstar.sinks.loads import LoadResult, create_typed_tables, dimension_repl
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources import tables
 from playstar.sources.json_staging import parse_lines, paths_from_table, strict_rows
-from playstar.sources.landing import LOG_KEY_TEMPLATE, SONG_PREFIX, prefix_filter, select_objects
+from playstar.sources.landing import LOG_KEY_TEMPLATE, SONG_PREFIX, render_key, select_objects
 
 STAR_TABLES = ("songplays", "users", "songs", "artists", "time", "staging_events", "staging_songs")
 DIMENSION_SPECS = {"users": USERS_SPEC, "songs": SONGS_SPEC, "artists": ARTISTS_SPEC, "time": TIME_SPEC}
@@ -121,13 +121,23 @@ def hourly_backfill(
     from all song objects.  Returns the hours that held objects.
     """
     keys = hour_prefixes(start, end, template)
+    if not keys:
+        raise ValueError("empty hour range")
     key_len = {len(k) for k in keys}
     if len(key_len) != 1:
         raise ValueError("hour keys of one template must share a length")
     n = key_len.pop()
-    # The ORed prefix test is pushed to the scan (StringStartsWith), so only the
-    # range's objects are read, never the whole landing history.
-    sliced = lines.where(prefix_filter(keys)).withColumn("run_hour", F.substring("object_key", 1, n))
+    # Hour keys are fixed-width and zero-padded, so the range's objects are the
+    # keys between the first hour's key and the end hour's key: a range pushed
+    # to the scan (only the range is read, never the whole landing history),
+    # then an in-set test on the hour key.
+    end_key = render_key(template, end.replace(minute=0, second=0, microsecond=0))
+    if end > end.replace(minute=0, second=0, microsecond=0):
+        end_key = render_key(template, end.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1))
+    hour_key = F.substring("object_key", 1, n)
+    sliced = lines.where(
+        (F.col("object_key") >= keys[0]) & (F.col("object_key") < end_key) & hour_key.isin(keys)
+    ).withColumn("run_hour", hour_key)
     parsed = parse_lines(sliced, STAGING_EVENTS, paths)
     staged = strict_rows(parsed, STAGING_EVENTS, carry=("run_hour",))
     hourly = "staging_events_hourly"

@@ -308,30 +308,29 @@ def duplicate_event_report(events: DataFrame, key: str = "src_key") -> DataFrame
     """Per log file: rows, exact copies within the file, and distinct rows replayed from earlier files.
 
     A record is replayed when the same content (all columns but the file key,
-    NULLs equal) occurs in a file whose key sorts lower.  Counted without a join
-    on content: each content's first file comes from one grouped ``min``, and a
+    NULLs equal) occurs in a file whose key sorts lower.  The log is shuffled
+    once: grouping on all columns gives each distinct row with its copy count
+    (combined map-side, so a row copied very many times never lands whole in
+    one task).  From those rows, per-file totals are a small grouping, and each
+    content's first file is a grouped ``min`` over the de-duplicated rows; a
     file's replayed rows are its distinct rows minus the contents it holds first.
-    All three steps are aggregations with map-side combining, so a record copied
-    into very many files never lands whole in one task.
     """
     content = [c for c in events.columns if c != key]
-    rows = events.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = events.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_distinct"))
+    rows_with_copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = rows_with_copies.groupBy(key).agg(
+        F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("_distinct")
+    )
     firsts = (
-        events.groupBy(*content)
+        rows_with_copies.groupBy(*content)
         .agg(F.min(key).alias(key))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )
-    return (
-        rows.join(distinct_rows, key)
-        .join(firsts, key, "left")
-        .select(
-            key,
-            "rows",
-            (F.col("rows") - F.col("_distinct")).alias("extra_copies"),
-            (F.col("_distinct") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("replayed"),
-        )
+    return per_file.join(firsts, key, "left").select(
+        key,
+        "rows",
+        (F.col("rows") - F.col("_distinct")).alias("extra_copies"),
+        (F.col("_distinct") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("replayed"),
     )
 
 
