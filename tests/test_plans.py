@@ -33,3 +33,20 @@ def test_play_filter_reaches_the_scan(spark, sf001):
 def test_latest_per_user_limits_before_the_shuffle(spark, sf001):
     plan = star_queries.users_latest(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Partial" in plan and "WindowGroupLimit" in plan
+
+
+def test_upsert_reads_only_touched_partitions(spark, sf001):
+    from playstar.sinks.fact import PARTITION, create_fact_table
+    from playstar.sinks.partitioned import partition_filter
+    from playstar.sinks.warehouse import Warehouse
+    from playstar.sources import tables
+
+    wh = Warehouse.fresh(spark, "t_plan_fact")
+    create_fact_table(wh, rows=tables.songplays_prior(spark, sf001))
+    import datetime as dt
+
+    scan = wh.read("songplays").where(partition_filter(PARTITION, [dt.date(2019, 1, 13), None]))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    total = wh.read("songplays").count()
+    assert scan.count() < total

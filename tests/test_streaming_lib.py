@@ -27,7 +27,8 @@ def _row(src, ts, uid, level, page="NextSong", song="S"):
     )
 
 
-# Three arriving files; the second holds a late record, a tie and a NULL ts; the third a 1970 and a 2100 record.
+# Made-up arrivals for the test: three files; the second holds a late record, a tie and a NULL ts;
+# the third a 1970 and a 2100 record.
 FILES = [
     [_row("f1", BASE, 1, "free"), _row("f1", BASE + H, 2, "paid"), _row("f1", BASE + H, 2, "paid")],
     [
