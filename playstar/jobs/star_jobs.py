@@ -38,10 +38,9 @@ from playstar.schemas import (
     TIME_SPEC,
     USERS_SPEC,
 )
-from playstar.session import sql_conf
 from playstar.sinks.fact import create_fact_table, fact_upsert, read_fact
 from playstar.sinks.loads import LoadResult, create_typed_tables, dimension_replace, table_reset
-from playstar.sinks.warehouse import Warehouse
+from playstar.sinks.warehouse import Warehouse, partitioned_by
 from playstar.sources import tables
 from playstar.sources.json_staging import parse_lines, paths_from_table, strict_rows
 from playstar.sources.landing import LOG_KEY_TEMPLATE, SONG_PREFIX, render_key, select_objects
@@ -144,10 +143,9 @@ def hourly_backfill(
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(hourly)} "
         f"({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in STAGING_EVENTS.fields)}, run_hour string) "
-        "USING parquet PARTITIONED BY (run_hour)"
+        f"USING parquet{partitioned_by('run_hour')}"
     )
-    with sql_conf(wh.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        staged.hint("rebalance", "run_hour").write.insertInto(wh.qualified(hourly), overwrite=True)
+    staged.hint("rebalance", "run_hour").write.insertInto(wh.qualified(hourly), overwrite=True)
     loaded = sorted(r[0] for r in wh.read(hourly).select("run_hour").distinct().collect())
     load_staging_songs(wh, song_lines, replace=True)
     publish_star(wh, events=wh.read(hourly).select(*STAGING_EVENTS.fieldNames()))

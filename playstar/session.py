@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,23 +34,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/playstar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-@contextlib.contextmanager
-def sql_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Temporarily set SQL settings, restoring the old values afterwards."""
-    keys = dict(settings)
-    old = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k, v in keys.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 # Session settings the jobs are tuned for.  Adaptive execution re-plans joins
 # and shuffles at runtime (broadcast of small sides, skewed-partition
 # splitting, partition coalescing).  Case mapping through the JVM instead of

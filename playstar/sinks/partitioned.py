@@ -3,7 +3,8 @@
 Parquet tables have no row-level DELETE or MERGE.  A keyed merge is therefore
 expressed per partition: the partitions a batch touches are read (with a
 partition filter, so the others are never scanned), combined with the batch
-by a DataFrame function, and written back with a dynamic partition overwrite.
+by a DataFrame function, and written back with a dynamic partition overwrite
+(the table must be created with :func:`playstar.sinks.warehouse.partitioned_by`).
 That write stages its files until the job commits and then replaces only the
 partitions it produced, so reading the same partitions in the job is safe,
 untouched partitions keep their files, and a job that fails leaves the table
@@ -17,7 +18,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.session import sql_conf
 from playstar.sinks.warehouse import Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -52,8 +52,7 @@ def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition
             return []
         current = wh.read(table).where(partition_filter(partition_col, values))
         merged = merge(current, staged).select(*columns)
-        with sql_conf(wh.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            merged.hint("rebalance", partition_col).write.insertInto(wh.qualified(table), overwrite=True)
+        merged.hint("rebalance", partition_col).write.insertInto(wh.qualified(table), overwrite=True)
         return values
     finally:
         wh.drop(batch_scratch)

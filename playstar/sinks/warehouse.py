@@ -24,6 +24,18 @@ def _check_name(name: str) -> str:
     return name
 
 
+def partitioned_by(*columns: str) -> str:
+    """``PARTITIONED BY`` clause of a partitioned table whose overwrites replace partitions.
+
+    The table option makes every ``INSERT OVERWRITE`` of the table a dynamic
+    partition overwrite (only the partitions the write produces are replaced),
+    whatever the session's ``spark.sql.sources.partitionOverwriteMode`` says,
+    so no job has to flip that session-wide setting.
+    """
+    cols = ", ".join(f"`{c}`" for c in columns)
+    return f" PARTITIONED BY ({cols}) OPTIONS (partitionOverwriteMode 'dynamic')"
+
+
 def ddl_columns(schema: T.StructType, not_null: tuple[str, ...] = ()) -> str:
     cols = []
     for f in schema.fields:
@@ -72,7 +84,7 @@ class Warehouse:
         not_null: tuple[str, ...] = (),
     ) -> None:
         """``CREATE TABLE IF NOT EXISTS`` a Parquet table with the given columns."""
-        part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        part = partitioned_by(*partition_by) if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl_columns(schema, not_null)}) USING parquet{part}"
         )

@@ -16,6 +16,7 @@ re-run after a failure:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,10 @@ from playstar.operators.filters import filter_plays
 from playstar.operators.joins import latest_per_key
 from playstar.plans import star
 from playstar.schemas import STAGING_EVENTS, USERS
-from playstar.session import sql_conf
 from playstar.sinks.fact import fact_upsert
 from playstar.sinks.loads import dimension_replace
 from playstar.sinks.partitioned import merge_into_partitions, partition_filter
-from playstar.sinks.warehouse import Warehouse
+from playstar.sinks.warehouse import Warehouse, partitioned_by
 from playstar.sources.json_staging import parse_lines, strict_rows
 
 USER_BUCKETS = 16
@@ -120,7 +120,7 @@ def create_users_state(wh: Warehouse, table: str = USERS_STATE) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USERS.fields)
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, ts bigint, src_batch bigint, user_bucket int) "
-        "USING parquet PARTITIONED BY (user_bucket)"
+        f"USING parquet{partitioned_by('user_bucket')}"
     )
 
 
@@ -168,7 +168,7 @@ def create_time_table(wh: Warehouse, table: str = TIME_TABLE) -> None:
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} (start_time bigint, hour smallint, day smallint, "
         "week smallint, month smallint, year smallint, weekday smallint, start_date date) "
-        "USING parquet PARTITIONED BY (start_date)"
+        f"USING parquet{partitioned_by('start_date')}"
     )
 
 
@@ -216,7 +216,7 @@ def create_stream_staging(wh: Warehouse, table: str = STREAM_STAGING) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_EVENTS.fields)
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, event_date date, batch_id bigint) "
-        "USING parquet PARTITIONED BY (event_date, batch_id)"
+        f"USING parquet{partitioned_by('event_date', 'batch_id')}"
     )
 
 
@@ -231,27 +231,36 @@ def refresh_batch(wh: Warehouse, lines: DataFrame, batch_id: int, paths: Sequenc
        new ones, and the fact equals one load of all staged events.
     3. The users rows merge the batch; new timestamps are appended.
 
-    A restart re-runs a batch whose commit was not recorded, which redoes the
-    dates it staged but did not publish.
+    The fact upsert, the users merge and the time append touch different
+    tables, so they run as concurrent Spark jobs.  A restart re-runs a batch
+    whose commit was not recorded, which redoes the dates it staged but did
+    not publish.
     """
-    spark = wh.spark
     create_stream_staging(wh)
     rows = strict_rows(parse_lines(lines, STAGING_EVENTS, paths), STAGING_EVENTS)
     rows = rows.withColumn("event_date", utc_date("ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    with sql_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.hint("rebalance", "event_date").write.insertInto(wh.qualified(STREAM_STAGING), overwrite=True)
+    rows.hint("rebalance", "event_date").write.insertInto(wh.qualified(STREAM_STAGING), overwrite=True)
     staged = wh.read(STREAM_STAGING)
     this_batch = staged.where(F.col("batch_id") == batch_id)
     dates = [r[0] for r in this_batch.select("event_date").distinct().collect()]
     if not dates:
         return
     events = staged.where(partition_filter("event_date", dates)).select(*STAGING_EVENTS.fieldNames())
-    if not _applied(wh, "songplays", batch_id):
-        fact_upsert(wh, star.songplays(events, wh.read("staging_songs")))
-        _mark_applied(wh, "songplays", batch_id)
     batch_events = this_batch.select(*STAGING_EVENTS.fieldNames())
-    merge_users(wh, batch_events, batch_id, "users")
-    append_new_times(wh, batch_events, "time")
+
+    def publish_fact() -> None:
+        if not _applied(wh, "songplays", batch_id):
+            fact_upsert(wh, star.songplays(events, wh.read("staging_songs")))
+            _mark_applied(wh, "songplays", batch_id)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        steps = [
+            pool.submit(publish_fact),
+            pool.submit(merge_users, wh, batch_events, batch_id, "users"),
+            pool.submit(append_new_times, wh, batch_events, "time"),
+        ]
+        for step in steps:
+            step.result()
 
 
 def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> None:
