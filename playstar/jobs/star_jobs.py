@@ -18,6 +18,7 @@ read back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,18 @@ def dimension_rows(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
 def refresh_dimensions(
     wh: Warehouse, events: DataFrame, songs: DataFrame, typed: bool = False
 ) -> dict[str, LoadResult]:
-    """Replace the four dimensions; with ``typed``, a table whose rows break its rules keeps its old rows."""
-    out = {}
-    for name, rows in dimension_rows(events, songs).items():
-        out[name] = dimension_replace(wh, name, rows, DIMENSION_SPECS[name] if typed else None)
-    return out
+    """Replace the four dimensions; with ``typed``, a table whose rows break its rules keeps its old rows.
+
+    The four loads read only staging and write different tables, so they run
+    as concurrent Spark jobs.
+    """
+    rows = dimension_rows(events, songs)
+    with ThreadPoolExecutor(max_workers=len(rows)) as pool:
+        futures = {
+            name: pool.submit(dimension_replace, wh, name, df, DIMENSION_SPECS[name] if typed else None)
+            for name, df in rows.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
 
 
 def star_null_checks(wh: Warehouse) -> list[tuple]:
@@ -79,12 +87,16 @@ def publish_star(
 ) -> dict[str, LoadResult]:
     """Upsert the fact from all staged events and rebuild the dimensions, then gate on the NULL checks.
 
-    ``events`` defaults to the staging_events table.
+    ``events`` defaults to the staging_events table.  The dimensions read only
+    staging, not the fact, so the upsert and the dimension loads run side by
+    side; the checks run once all are written.
     """
     events = events if events is not None else wh.read("staging_events")
     songs = wh.read("staging_songs")
-    fact_upsert(wh, star.songplays(events, songs))
-    loads = refresh_dimensions(wh, events, songs, typed)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        fact = pool.submit(fact_upsert, wh, star.songplays(events, songs))
+        loads = refresh_dimensions(wh, events, songs, typed)
+        fact.result()
     quality.enforce_null_checks(star_null_checks(wh))
     return loads
 
