@@ -23,9 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running playstar jobs")
-        d = tempfile.mkdtemp(prefix="playstar-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playstar-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
