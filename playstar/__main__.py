@@ -5,7 +5,9 @@
         --location s3a://bucket/warehouse/sparkstar.db --paths s3a://bucket/config/log_json_path.json
 
 Subcommands: ``refresh`` (one full run over ``--prefix`` slices), ``backfill``
-(every hour of ``--start``..``--end``), ``checks`` (configured SQL checks).
+(every hour of ``--start``..``--end``), ``incremental`` (stage the log files
+that arrived since the last run, exactly once, and update the star),
+``checks`` (configured SQL checks).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def _paths(spark: SparkSession, where: str) -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="playstar")
-    p.add_argument("command", choices=["refresh", "backfill", "checks"])
+    p.add_argument("command", choices=["refresh", "backfill", "incremental", "checks"])
     p.add_argument("--landing", help="root folder of landed objects")
     p.add_argument("--database", required=True)
     p.add_argument("--location", help="folder of the database (created if missing)")
@@ -55,6 +57,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     paths = _paths(spark, a.paths)
     songs = read_json_lines_files(spark, a.landing, [SONG_PREFIX])
+    if a.command == "incremental":
+        from playstar.streaming import star_stream
+        from playstar.streaming.sources import json_files_stream
+
+        star_stream.prepare_incremental_star(wh, songs)
+        logs = json_files_stream(spark, a.landing.rstrip("/") + "/" + LOG_PREFIX)
+        q = star_stream.start_incremental_refresh(wh, logs, paths, wh.side_path("incremental_checkpoint"))
+        star_stream.run_to_end(q)
+        return
     if a.command == "refresh":
         logs = read_json_lines_files(spark, a.landing, a.prefix or [LOG_PREFIX])
         star_jobs.star_refresh(wh, logs, songs, paths)
