@@ -263,16 +263,37 @@ def refresh_batch(wh: Warehouse, lines: DataFrame, batch_id: int, paths: Sequenc
             step.result()
 
 
-def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> None:
-    """Stage the catalogue once and load the songs and artists dimensions from it."""
+def _fingerprint(df: DataFrame) -> tuple:
+    """Order-free content fingerprint of a table: row count and a sum of row hashes (one aggregate)."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return (row["n"], row["h"])
+
+
+def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> bool:
+    """Stage the catalogue and load the songs and artists dimensions from it.
+
+    When the staged catalogue differs from the previous run's (and events were
+    already staged), every staged date is re-matched: the fact is upserted
+    with the songplays of all staged events, so plays whose song arrived later
+    get their ids.  Returns whether the catalogue changed.
+    """
     from playstar.jobs.staging import load_staging_songs
 
+    before = _fingerprint(wh.read("staging_songs")) if wh.exists("staging_songs") else None
     load_staging_songs(wh, song_lines, replace=True)
     songs = wh.read("staging_songs")
+    changed = before is not None and _fingerprint(songs) != before
     dimension_replace(wh, "songs", star.songs_dim(songs))
     dimension_replace(wh, "artists", star.artists_dim(songs))
     create_users_state(wh, "users")
     create_time_table(wh, "time")
+    if changed and wh.exists(STREAM_STAGING):
+        events = wh.read(STREAM_STAGING).select(*STAGING_EVENTS.fieldNames())
+        fact_upsert(wh, star.songplays(events, songs))
+    return changed
 
 
 def start_incremental_refresh(

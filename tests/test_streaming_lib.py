@@ -128,3 +128,32 @@ def test_incremental_refresh_equals_one_load(spark, sf001):
     events = ref.read("staging_events")
     assert as_bag(star_stream.read_users(wh, "users").collect()) == as_bag(star.users_latest(events).collect())
     assert as_bag(star_stream.read_time(wh, "time").collect()) == as_bag(star.time_dim(events).collect())
+
+
+def test_changed_catalogue_rematches_staged_dates(spark, sf001):
+    from playstar.jobs import staging
+    from playstar.schemas import STAGING_EVENTS
+    from playstar.sinks.fact import create_fact_table, read_fact
+    from playstar.sources import tables
+    from playstar.sources.json_staging import paths_from_table
+    from playstar.sources.landing import SONG_PREFIX, select_objects
+
+    day = staging.day_prefixes(datetime(2019, 1, 13), 1)
+    lines = tables.landing_lines(spark, sf001)
+    paths = paths_from_table(tables.json_paths(spark, sf001), STAGING_EVENTS)
+    songs = select_objects(lines, [SONG_PREFIX])
+    wh = Warehouse.fresh(spark, "t_catalogue")
+    create_fact_table(wh)
+    # First run with no songs at all: every play is unmatched.
+    assert not star_stream.prepare_incremental_star(wh, songs.limit(0))
+    landing, chk = tempfile.mkdtemp(prefix="landed-"), wh.side_path("chk")
+    select_objects(lines, day).coalesce(1).write.mode("append").parquet(landing)
+    star_stream.run_to_end(
+        star_stream.start_incremental_refresh(wh, stream_sources.landed_lines_stream(spark, landing), paths, chk)
+    )
+    assert read_fact(wh).where("song_id IS NOT NULL").count() == 0
+    # The catalogue arrives; no new log files, yet the staged dates are re-matched.
+    assert star_stream.prepare_incremental_star(wh, songs)
+    keyed = F.col("session_id").isNotNull() & F.col("start_time").isNotNull()
+    expected = star.songplays(staging.run_stage_events(spark, sf001, day), staging.run_stage_songs(spark, sf001))
+    assert as_bag(read_fact(wh).where(keyed).collect()) == as_bag(expected.where(keyed).collect())
