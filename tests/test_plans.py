@@ -50,3 +50,13 @@ def test_upsert_reads_only_touched_partitions(spark, sf001):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     total = wh.read("songplays").count()
     assert scan.count() < total
+
+
+def test_level_history_windows_shuffle_by_user_and_bucket(spark, sf001):
+    import re
+
+    plan = report_queries.user_level_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    window_keys = [s for s in shuffles if "_bucket" in s]
+    assert window_keys, shuffles
+    assert all("user_id" in s for s in window_keys)
