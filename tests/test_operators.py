@@ -184,3 +184,19 @@ def test_edge_strict_ids(spark):
     assert {r.songplay_id for r in rows} == {"06cbf76539d9e00a74ad8373f777282e"}
     nulls = star.songplays_strict(events, songs).where("session_id IS NULL").collect()
     assert all(r.songplay_id is None for r in nulls)
+
+
+def test_null_checks_on_edge_tables(spark):
+    from playstar.quality import null_checks
+
+    events, songs = _edge_frames(spark)
+    validated = {
+        "users": star.users_latest(events),
+        "artists": star.artists_dim(songs),
+        "songs": star.songs_dim(songs),
+        "time": star.time_dim(events),
+    }
+    assert all(passed for *_, passed in null_checks(validated))
+    loose = dict(validated, users=star.users_distinct(events), songs=star.songs_distinct(songs))
+    failing = {(t, c): n for t, c, n, passed in null_checks(loose) if not passed}
+    assert failing == {("users", "user_id"): 1, ("users", "first_name"): 1, ("songs", "song_id"): 1}
