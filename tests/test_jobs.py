@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playstar import quality
 from playstar.jobs import quality_jobs, staging, star_jobs
 from playstar.plans import star
-from playstar.schemas import SONGS_SPEC, USERS_SPEC
+from playstar.schemas import USERS_SPEC
 from playstar.sinks.fact import create_fact_table, fact_upsert, read_fact
 from playstar.sinks.loads import dimension_append, dimension_replace, typed_table_load
 from playstar.sinks.warehouse import Warehouse
