@@ -69,7 +69,8 @@ def dimension_replace(
     Steps: write ``rows`` to a scratch table; if ``spec`` is given, count its
     rule violations there and keep the old table on any; otherwise overwrite
     the target from the scratch copy.  A failure before the overwrite leaves
-    the target as it was.
+    the target as it was.  An empty target without rules is written directly,
+    as there are no old rows to keep.
     """
     if not wh.exists(table):
         if spec is not None:
@@ -77,6 +78,10 @@ def dimension_replace(
         else:
             wh.create(table, rows.schema)
     rows = _by_position(rows, wh, table)
+    if spec is None and not wh.read(table).limit(1).collect():
+        # Nothing to protect: a failed write leaves the table as empty as it was.
+        rows.write.insertInto(wh.qualified(table), overwrite=True)
+        return LoadResult(table, [], True)
     scratch = wh.scratch_name(table)
     rows.write.saveAsTable(wh.qualified(scratch), format="parquet")
     try:
