@@ -168,3 +168,8 @@ def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
 def artist_daily_listeners_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Exact plays and sketch-based listeners per artist per UTC day."""
     return reports.artist_daily_listeners_approx(_fact(spark, folder))
+
+
+def user_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and users per bucket of time away between a user's sessions."""
+    return reports.user_session_gaps(tables.log_events(spark, folder))

@@ -632,3 +632,55 @@ def artist_daily_listeners_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> D
         .groupBy(utc_date("start_time").alias("date"), "artist_id")
         .agg(F.count(F.lit(1)).alias("plays"), F.approx_count_distinct("user_id", rsd).alias("listeners_approx"))
     )
+
+
+DAY_MS = 24 * HOUR_MS
+
+# Labels of the gap between a user's consecutive sessions, in order of length.
+SESSION_GAP_BUCKETS = ("first", "overlap", "<1h", "1h-1d", "1d-7d", ">=7d")
+
+
+def user_session_gaps(events: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """How long users stay away between sessions: sessions and users per gap bucket.
+
+    Sessions are those of :func:`session_summary` with a user and a first ts.
+    Per user, in order of first ts (then session id), the gap is the session's
+    first ts minus the previous session's last ts; a user's first session is
+    'first', a negative gap 'overlap'.  The previous session is found per day
+    bucket (:func:`with_neighbor`), so a heavy account is not one task.
+    """
+    sessions = session_summary(events).where(F.col("user_id").isNotNull() & F.col("first_ts").isNotNull())
+    bucket = F.call_function("div", F.col("first_ts"), F.lit(bucket_ms))
+    p = with_neighbor(
+        sessions.select("user_id", "session_id", "first_ts", "last_ts"),
+        ["user_id"],
+        ["first_ts", "session_id"],
+        ["last_ts"],
+        bucket,
+        "previous",
+    )
+    gap = F.col("first_ts") - F.col("prev_last_ts")
+    label = (
+        F.when(F.col("prev_last_ts").isNull(), "first")
+        .when(gap < 0, "overlap")
+        .when(gap < HOUR_MS, "<1h")
+        .when(gap < DAY_MS, "1h-1d")
+        .when(gap < 7 * DAY_MS, "1d-7d")
+        .otherwise(">=7d")
+    )
+    return p.groupBy(label.alias("gap_bucket")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_id").alias("users")
+    )
+
+
+USER_SESSION_GAPS_SQL = f"""
+WITH s AS ({SESSION_SUMMARY_SQL}),
+t AS (SELECT user_id, first_ts,
+             first_ts - lag(last_ts) OVER (PARTITION BY user_id ORDER BY first_ts, session_id) AS gap,
+             lag(last_ts) OVER (PARTITION BY user_id ORDER BY first_ts, session_id) AS prev_last
+      FROM s WHERE user_id IS NOT NULL AND first_ts IS NOT NULL)
+SELECT CASE WHEN prev_last IS NULL THEN 'first' WHEN gap < 0 THEN 'overlap' WHEN gap < 3600000 THEN '<1h'
+            WHEN gap < 86400000 THEN '1h-1d' WHEN gap < 604800000 THEN '1d-7d' ELSE '>=7d' END AS gap_bucket,
+       count(*) AS sessions, count(DISTINCT user_id) AS users
+FROM t GROUP BY 1
+"""
