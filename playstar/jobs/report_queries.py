@@ -173,3 +173,8 @@ def artist_daily_listeners_approx(spark: SparkSession, folder: str) -> DataFrame
 def user_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions and users per bucket of time away between a user's sessions."""
     return reports.user_session_gaps(tables.log_events(spark, folder))
+
+
+def catalogue_duplicate_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Song contents uploaded under more than one object key."""
+    return reports.catalogue_duplicate_objects(tables.song_catalog(spark, folder))

@@ -684,3 +684,34 @@ SELECT CASE WHEN prev_last IS NULL THEN 'first' WHEN gap < 0 THEN 'overlap' WHEN
        count(*) AS sessions, count(DISTINCT user_id) AS users
 FROM t GROUP BY 1
 """
+
+
+def catalogue_duplicate_objects(songs: DataFrame, key: str = "src_key") -> DataFrame:
+    """Song contents uploaded under more than one object key, the source of repeated catalogue rows.
+
+    Content is every column but the object key, NULLs equal.  One row per such
+    content: its song id, title and artist id, the number of distinct object
+    keys holding it, its catalogue rows, and the first key (byte order).  One
+    grouping with map-side combining; a content copied into very many objects
+    is never gathered in one task.
+    """
+    content = [c for c in songs.columns if c != key]
+    return (
+        songs.groupBy(*content)
+        .agg(
+            F.countDistinct(key).alias("objects"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min(key).alias("first_key"),
+        )
+        .where(F.col("objects") > 1)
+        .select("song_id", "title", "artist_id", "objects", "rows", "first_key")
+    )
+
+
+CATALOGUE_DUPLICATE_OBJECTS_SQL = """
+SELECT song_id, title, artist_id, count(DISTINCT src_key) AS objects, count(*) AS rows, min(src_key) AS first_key
+FROM song_catalog
+GROUP BY num_songs, song_id, title, artist_id, year, duration, artist_name, artist_location,
+         artist_latitude, artist_longitude
+HAVING count(DISTINCT src_key) > 1
+"""
