@@ -178,3 +178,8 @@ def user_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_duplicate_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Song contents uploaded under more than one object key."""
     return reports.catalogue_duplicate_objects(tables.song_catalog(spark, folder))
+
+
+def level_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per UTC day split by paid and free users, with the paid share."""
+    return reports.level_share_per_day(_fact(spark, folder))

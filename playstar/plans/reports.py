@@ -715,3 +715,30 @@ GROUP BY num_songs, song_id, title, artist_id, year, duration, artist_name, arti
          artist_latitude, artist_longitude
 HAVING count(DISTINCT src_key) > 1
 """
+
+
+def level_share_per_day(fact: DataFrame) -> DataFrame:
+    """Per UTC play date: fact rows, rows by paid and by free users, and the paid share.
+
+    Levels compare exactly ('paid', 'free'); other or NULL levels count only in
+    ``plays``.  One grouping with map-side combining.
+    """
+    return (
+        fact.where(F.col("start_time").isNotNull())
+        .groupBy(utc_date("start_time").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_if(F.col("level") == "paid").cast("bigint").alias("paid_plays"),
+            F.count_if(F.col("level") == "free").cast("bigint").alias("free_plays"),
+        )
+        .withColumn("paid_share", F.col("paid_plays").cast("double") / F.col("plays"))
+    )
+
+
+LEVEL_SHARE_PER_DAY_SQL = f"""
+SELECT CAST(make_timestamp((start_time // 1000) * 1000000) AS DATE) AS date, count(*) AS plays,
+       CAST(count_if(level = 'paid') AS BIGINT) AS paid_plays,
+       CAST(count_if(level = 'free') AS BIGINT) AS free_plays,
+       CAST(count_if(level = 'paid') AS DOUBLE) / count(*) AS paid_share
+FROM ({SONGPLAYS_SQL}) f WHERE start_time IS NOT NULL GROUP BY 1
+"""

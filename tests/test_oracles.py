@@ -46,6 +46,7 @@ CASES = [
     (report_queries.weekly_retention, reports.WEEKLY_RETENTION_SQL),
     (report_queries.user_session_gaps, reports.USER_SESSION_GAPS_SQL),
     (report_queries.catalogue_duplicate_objects, reports.CATALOGUE_DUPLICATE_OBJECTS_SQL),
+    (report_queries.level_share_per_day, reports.LEVEL_SHARE_PER_DAY_SQL),
     (star_jobs.run_load_songplays_fact, star_jobs.LOAD_SONGPLAYS_FACT_SQL),
     (star_jobs.run_fact_upsert_rerun, star_jobs.FACT_UPSERT_RERUN_SQL),
     (star_jobs.run_dimension_append, star_jobs.DIMENSION_APPEND_SQL),
