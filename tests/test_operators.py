@@ -200,3 +200,25 @@ def test_null_checks_on_edge_tables(spark):
     loose = dict(validated, users=star.users_distinct(events), songs=star.songs_distinct(songs))
     failing = {(t, c): n for t, c, n, passed in null_checks(loose) if not passed}
     assert failing == {("users", "user_id"): 1, ("users", "first_name"): 1, ("songs", "song_id"): 1}
+
+
+_key = st.one_of(st.none(), st.integers(0, 3))
+
+
+@SLOW
+@given(
+    st.lists(st.tuples(_key, _key, st.sampled_from(["a", "b"])), max_size=15),
+    st.lists(st.tuples(_key, _key, st.sampled_from(["x", "y"])), max_size=15),
+)
+def test_upsert_laws_property(spark, target_rows, batch_rows):
+    schema = "s int, t int, v string"
+    target = spark.createDataFrame(target_rows, schema)
+    batch = spark.createDataFrame(batch_rows, schema)
+    once = upsert_rows(target, batch, ["s", "t"]).collect()
+    batch_keys = {(s, t) for s, t, _ in batch_rows if s is not None and t is not None}
+    kept = [r for r in target_rows if r[0] is None or r[1] is None or (r[0], r[1]) not in batch_keys]
+    assert as_bag(once) == as_bag(kept + batch_rows)
+    twice = upsert_rows(spark.createDataFrame(once, schema), batch, ["s", "t"]).collect()
+    assert _non_null_keys(twice) == _non_null_keys(once)
+    null_batch = sum(1 for s, t, _ in batch_rows if s is None or t is None)
+    assert len(twice) == len(once) + null_batch
