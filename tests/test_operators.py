@@ -222,3 +222,16 @@ def test_upsert_laws_property(spark, target_rows, batch_rows):
     assert _non_null_keys(twice) == _non_null_keys(once)
     null_batch = sum(1 for s, t, _ in batch_rows if s is None or t is None)
     assert len(twice) == len(once) + null_batch
+
+
+@SLOW
+@given(st.lists(st.tuples(_key, st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["p", "q"])), max_size=25))
+def test_latest_per_key_equals_self_join(spark, rows):
+    df = spark.createDataFrame(rows, "k int, ts int, v string")
+    got = latest_per_key(df, ["k"], "ts").collect()
+    best = {}
+    for k, ts, _ in rows:
+        if k is not None and ts is not None:
+            best[k] = max(best.get(k, ts), ts)
+    expected = [r for r in rows if r[0] is not None and r[1] is not None and r[1] == best[r[0]]]
+    assert as_bag(got) == as_bag(expected)
