@@ -16,6 +16,8 @@ partition's end is cut into power-of-two lengths, which need no padding.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -33,7 +35,15 @@ SENTENCE_CUT, HARD_CUT = 16, 512
 #: Tokens that are cut at a time; the last window of a run starts the next one.
 RUN_TOKENS = 1 << 20
 #: A worker keeps the ids of between one and two times as many distinct words.
-CACHED_WORDS = 350_000
+CACHED_WORDS = 500_000
+
+
+def plain_word(word: str) -> str:
+    """``word`` without closing punctuation and, if that leaves only a capitalised ASCII word, in lower case."""
+    core = word.rstrip(string.punctuation)
+    if not core[-1:].isalpha() or "<|" in word:  # the tokenizer's special tokens stay whole
+        core = word
+    return core.lower() if core.isascii() and core[:1].isupper() and core[1:].islower() else core
 
 
 class WordIds(dict):
@@ -49,18 +59,23 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenize = self.tokenizer.model.tokenize
+        self.id_bytes = [np.uint32(i).astype("<u4").tobytes() for i in range(max(self.tokenizer.get_vocab().values(), default=0) + 1)]
         self.older: dict[str, bytes] = {}
+        # byte-level vocabularies write a byte as its Latin-1 letter if that is visible, the others from U+0100 on
+        hidden = [b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173)]
+        self.byte_letters = {b: 256 + k for k, b in enumerate(hidden)}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            core = word.rstrip(".,!?;:")
-            if core != word and core[-1:].isalpha():
-                ids = self[core] + self[word[len(core) :]]
-            elif word[:1].isupper() and word.isascii() and word[0] + word[1:].lower() == word:
-                ids = self[word.lower()]
-            else:
+            core = plain_word(word)
+            if core == word:
                 ids = self._encoded(word)
+            elif len(core) == len(word):
+                ids = self[core]
+            else:
+                ids = self[core] + self[word[len(core) :]]
         if len(self) >= CACHED_WORDS:
             self.older = dict(self)
             self.clear()
@@ -68,10 +83,16 @@ class WordIds(dict):
         return ids
 
     def _encoded(self, text: str) -> bytes:
+        # a word that normalising and splitting leave as it is can go to the vocabulary at once
+        if text.isalpha() and text == text.lower():
+            if text.isascii():
+                return b"".join([self.id_bytes[t.id] for t in self.tokenize(text)])
+            if unicodedata.is_normalized("NFC", text):
+                letters = text.encode().decode("latin-1").translate(self.byte_letters)
+                return b"".join([self.id_bytes[t.id] for t in self.tokenize(letters)])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def of_text(self, text: str | None) -> bytes:
-        text = text or ""
+    def of_text(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() takes these for white space, the tokenizer does not
             return self._encoded(text)
         return b"".join(map(self.__getitem__, text.split()))
@@ -187,7 +208,7 @@ def _pack(tokenizer, size: int, schema: pa.Schema) -> Callable[[Iterator[pa.Reco
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                if pieces := packer.add(doc_id.as_py(), np.frombuffer(words.of_text(text.as_py()) + end, "<u4")):
+                if pieces := packer.add(doc_id.as_py(), np.frombuffer(words.of_text(text.as_py() or "") + end, "<u4")):
                     yield batch_of(pieces)
         if pieces := packer.finish():
             yield batch_of(pieces)
