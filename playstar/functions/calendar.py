@@ -32,7 +32,9 @@ def utc_date(ms: Column | str) -> Column:
 
 def utc_hour_start(ms: Column | str) -> Column:
     """UTC hour of an epoch-millisecond value, as a zone-free timestamp."""
-    return F.date_trunc("hour", epoch_ms_to_timestamp(ms)).cast("timestamp_ntz")
+    seconds = F.call_function("div", _col(ms).cast("bigint"), F.lit(1000))
+    # arithmetic, as date_trunc would pass through the session time zone and its skipped hours
+    return F.timestamp_add("SECOND", seconds - F.pmod(seconds, F.lit(3600)), F.expr(_EPOCH)).cast("timestamp_ntz")
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:

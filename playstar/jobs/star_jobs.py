@@ -332,34 +332,6 @@ WHERE e.page = 'NextSong'
 """
 
 
-def _typed_rules_sql() -> str:
-    """DuckDB statement of the typed-load report: one row per rule, violations, and whether the table loads."""
-    sources = {
-        "users": star.USERS_LATEST_SQL,
-        "songs": star.SONGS_DIM_SQL,
-        "artists": star.ARTISTS_DIM_SQL,
-        "time": star.TIME_DIM_SQL,
-    }
-    ctes = ", ".join(f"d_{name} AS ({sql})" for name, sql in sources.items())
-    parts = []
-    for spec in DIMENSION_SPECS.values():
-        for col, rule, limit in spec.rules():
-            bad = f"{col} IS NULL" if rule == "not_null" else f"strlen({col}) > {limit}"
-            parts.append(
-                f"SELECT '{spec.name}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
-                f"CAST(count_if({bad}) AS BIGINT) AS violations FROM d_{spec.name}"
-            )
-    rules = " UNION ALL ".join(parts)
-    return (
-        f"WITH {ctes}, r AS ({rules}) "
-        "SELECT table_name, column_name, rule, violations, "
-        "sum(violations) OVER (PARTITION BY table_name) = 0 AS loaded FROM r"
-    )
-
-
-TYPED_TABLE_LOAD_SQL = _typed_rules_sql()
-
-
 def _window_fact_sql(prefixes: Sequence[str], onto_prior: bool) -> str:
     """DuckDB statement of the fact after loading the staged window (onto the prior fact, or from empty)."""
     from playstar.jobs.staging import LOG_JSON_KEYS, STAGE_SONGS_SQL, staged_rows_sql

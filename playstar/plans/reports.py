@@ -363,7 +363,7 @@ def file_hour(key_col: str = "src_key"):
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per hourly file: rows, late rows (ts before the file hour), future rows, NULL ts and worst delay."""
     fh = file_hour("src_key")
-    start_ms = F.expr("timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', _file_hour)")
+    start_ms = (F.unix_date(F.to_date("_file_hour")).cast("bigint") * 24 + F.hour("_file_hour")) * HOUR_MS
     x = events.select("ts", fh.alias("_file_hour")).withColumn("_f", start_ms)
     late = F.col("ts") < F.col("_f")
     return x.groupBy(F.col("_file_hour").alias("file_hour")).agg(

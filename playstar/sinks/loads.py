@@ -66,11 +66,9 @@ def dimension_replace(
 ) -> LoadResult:
     """Replace a dimension's rows by ``rows`` (bound by position).
 
-    Steps: write ``rows`` to a scratch table; if ``spec`` is given, count its
-    rule violations there and keep the old table on any; otherwise overwrite
-    the target from the scratch copy.  A failure before the overwrite leaves
-    the target as it was.  An empty target without rules is written directly,
-    as there are no old rows to keep.
+    ``rows`` are written to a new table; if ``spec`` is given, its rule
+    violations are counted there and any keeps the old table.  The new table
+    then takes the old one's name.  A failure at any step leaves the old rows.
     """
     if not wh.exists(table):
         if spec is not None:
@@ -78,18 +76,19 @@ def dimension_replace(
         else:
             wh.create(table, rows.schema)
     rows = _by_position(rows, wh, table)
-    if spec is None and not wh.read(table).limit(1).collect():
-        # Nothing to protect: a failed write leaves the table as empty as it was.
-        rows.write.insertInto(wh.qualified(table), overwrite=True)
-        return LoadResult(table, [], True)
     scratch = wh.scratch_name(table)
-    rows.write.saveAsTable(wh.qualified(scratch), format="parquet")
     try:
-        staged = wh.read(scratch)
-        violations = rule_violations(staged, spec) if spec is not None else []
+        # NULLs are counted before the table that forbids them takes over
+        rows.write.saveAsTable(wh.qualified(scratch), format="parquet")
+        violations = rule_violations(wh.read(scratch), spec) if spec is not None else []
         ok = all(n == 0 for _, _, n in violations)
-        if ok:
-            staged.write.insertInto(wh.qualified(table), overwrite=True)
+        if ok and spec is not None:  # the new table forbids NULLs like the old one
+            fresh = wh.scratch_name(table)
+            wh.create(fresh, spec.schema, not_null=spec.not_null)
+            wh.read(scratch).write.insertInto(wh.qualified(fresh))
+            wh.swap(fresh, table)
+        elif ok:
+            wh.swap(scratch, table)
         return LoadResult(table, violations, ok)
     finally:
         wh.drop(scratch)

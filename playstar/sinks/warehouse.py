@@ -92,5 +92,17 @@ class Warehouse:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
+    def swap(self, new: str, table: str) -> None:
+        """``new`` takes the name of ``table``, whose old rows are dropped once it has."""
+        old = self.scratch_name(table)
+        rename = "ALTER TABLE {} RENAME TO {}"
+        self.spark.sql(rename.format(self.qualified(table), self.qualified(old)))
+        try:
+            self.spark.sql(rename.format(self.qualified(new), self.qualified(table)))
+        except Exception:
+            self.spark.sql(rename.format(self.qualified(old), self.qualified(table)))
+            raise
+        self.drop(old)
+
     def scratch_name(self, table: str) -> str:
         return f"_scratch_{_check_name(table)}_{uuid.uuid4().hex[:8]}"

@@ -75,9 +75,10 @@ def _convert(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, _INTEGRAL):
         dec = raw.try_cast("decimal(38,9)")
         whole = dec == F.floor(dec)
-        typed = F.when(whole, dec.try_cast(dtype))
+        fraction = raw.rlike(r"^[^eE]*\.[0-9]*[1-9]")  # also one too small for the decimal
+        typed = F.when(whole & ~fraction, dec.try_cast(dtype))
     elif isinstance(dtype, _FRACTIONAL):
-        typed = raw.try_cast(dtype)
+        typed = F.when(raw.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), raw.try_cast(dtype))
     else:
         typed = raw.try_cast(dtype)
     typed = F.when(~empty, typed)
@@ -96,9 +97,11 @@ def parse_lines(
     line = F.col(line_col)
     keep = [c for c in lines.columns if c != line_col]
     x = lines.where(~_blank(line))
+    # the parser ignores text behind a closed value: a surplus "]" closes the first wrapping but breaks the second, "}" the other way round
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     x = x.withColumn("_arr", F.try_variant_get(wrapped, "$", "array<variant>"))
-    is_object = (F.size(F.col("_arr")) == 1) & F.ltrim(line).startswith("{")
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    is_object = (F.size(F.col("_arr")) == 1) & line.rlike(r"^\s*\{") & closed
     x = x.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
     x = x.withColumn("_v", F.when(F.col("_ok"), F.col("_arr")[0]))
 

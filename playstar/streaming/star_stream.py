@@ -15,10 +15,11 @@ re-run after a failure:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +55,12 @@ def _mark_applied(wh: Warehouse, sink: str, batch_id: int) -> None:
     )
 
 
+def _batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """A batch's number across checkpoints: batch ids start at 0 again with every new checkpoint, the stream's id does not."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return int(stream[:8], 16) << 31 | batch_id
+
+
 def _start(
     updates: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
 ) -> StreamingQuery:
@@ -155,7 +162,7 @@ def read_users(wh: Warehouse, table: str = USERS_STATE) -> DataFrame:
 def start_users_latest(wh: Warehouse, events: DataFrame, checkpoint: str, table: str = USERS_STATE) -> StreamingQuery:
     """Keep the users rows current as log files arrive."""
     create_users_state(wh, table)
-    return _start(events, lambda b, i: merge_users(wh, b, i, table), checkpoint)
+    return _start(events, lambda b, i: merge_users(wh, b, _batch_key(wh.spark, checkpoint, i), table), checkpoint)
 
 
 # ------------------------------------------------------------------ time
@@ -210,6 +217,8 @@ def start_time_dim_incremental(wh: Warehouse, events: DataFrame, checkpoint: str
 
 
 STREAM_STAGING = "staging_events_stream"
+#: Fingerprint of the catalogue that the fact was last matched with.
+MATCHED = "_matched_catalogue"
 
 
 def create_stream_staging(wh: Warehouse, table: str = STREAM_STAGING) -> None:
@@ -275,24 +284,29 @@ def _fingerprint(df: DataFrame) -> tuple:
 def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> bool:
     """Stage the catalogue and load the songs and artists dimensions from it.
 
-    When the staged catalogue differs from the previous run's (and events were
-    already staged), every staged date is re-matched: the fact is upserted
-    with the songplays of all staged events, so plays whose song arrived later
-    get their ids.  Returns whether the catalogue changed.
+    When the staged catalogue differs from the one the fact was last matched
+    with (and events were already staged), every staged date is re-matched:
+    the fact is upserted with the songplays of all staged events, so plays
+    whose song arrived later get their ids.  The catalogue counts as matched
+    only after that, so a run that stops in between is made up for by the
+    next.  Returns whether the catalogue changed.
     """
     from playstar.jobs.staging import load_staging_songs
 
-    before = _fingerprint(wh.read("staging_songs")) if wh.exists("staging_songs") else None
     load_staging_songs(wh, song_lines, replace=True)
     songs = wh.read("staging_songs")
-    changed = before is not None and _fingerprint(songs) != before
+    now = [(n, str(h)) for n, h in [_fingerprint(songs)]]
+    matched = wh.exists(MATCHED) and [tuple(r) for r in wh.read(MATCHED).collect()] == now
+    changed = not matched and wh.exists(STREAM_STAGING)
     dimension_replace(wh, "songs", star.songs_dim(songs))
     dimension_replace(wh, "artists", star.artists_dim(songs))
     create_users_state(wh, "users")
     create_time_table(wh, "time")
-    if changed and wh.exists(STREAM_STAGING):
+    if changed:
         events = wh.read(STREAM_STAGING).select(*STAGING_EVENTS.fieldNames())
         fact_upsert(wh, star.songplays(events, songs))
+    if not matched:
+        dimension_replace(wh, MATCHED, wh.spark.createDataFrame(now, "n bigint, hash string"))
     return changed
 
 
@@ -300,4 +314,4 @@ def start_incremental_refresh(
     wh: Warehouse, lines: DataFrame, paths: Sequence[str], checkpoint: str
 ) -> StreamingQuery:
     """Stage newly arrived log files and update the star, batch by batch (see :func:`refresh_batch`)."""
-    return _start(lines, lambda b, i: refresh_batch(wh, b, i, paths), checkpoint)
+    return _start(lines, lambda b, i: refresh_batch(wh, b, _batch_key(wh.spark, checkpoint, i), paths), checkpoint)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow.parquet as pq
 import pytest
 
 from playstar.jobs import report_queries, star_jobs, star_queries
@@ -10,11 +13,9 @@ from tests.helpers import as_bag, duck
 
 CASES = [
     (star_queries.songplays, star.SONGPLAYS_SQL),
-    (star_queries.users_latest, star.USERS_LATEST_SQL),
     (star_queries.songs_dim, star.SONGS_DIM_SQL),
     (star_queries.artists_dim, star.ARTISTS_DIM_SQL),
     (star_queries.time_dim, star.TIME_DIM_SQL),
-    (star_queries.songplays_strict, star.SONGPLAYS_STRICT_SQL),
     (star_queries.users_distinct, star.USERS_DISTINCT_SQL),
     (star_queries.songs_distinct, star.SONGS_DISTINCT_SQL),
     (star_queries.artists_distinct, star.ARTISTS_DISTINCT_SQL),
@@ -51,7 +52,6 @@ CASES = [
     (star_jobs.run_fact_upsert_rerun, star_jobs.FACT_UPSERT_RERUN_SQL),
     (star_jobs.run_dimension_append, star_jobs.DIMENSION_APPEND_SQL),
     (star_jobs.run_restage_events_twice, star_jobs.RESTAGE_EVENTS_TWICE_SQL),
-    (star_jobs.run_load_users_dim, star.USERS_LATEST_SQL),
     (star_jobs.run_load_time_dim, star.TIME_DIM_SQL),
 ]
 
@@ -66,6 +66,42 @@ def test_matches_duckdb(spark, request, which, fn, sql):
     assert len(got) == len(expected)
 
 
+def table(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_users_are_the_rows_at_each_latest_event(spark, request, which):
+    folder = request.getfixturevalue(which)
+    events = [e for e in table(folder, "log_events") if e["user_id"] is not None and e["ts"] is not None]
+    latest = {}
+    for e in events:
+        latest[e["user_id"]] = max(e["ts"], latest.get(e["user_id"], e["ts"]))
+    columns = ("user_id", "first_name", "last_name", "gender", "level")
+    expected = [tuple(e[c] for c in columns) for e in events if e["ts"] == latest[e["user_id"]]]
+    assert as_bag(star_queries.users_latest(spark, folder).collect()) == as_bag(expected)
+    assert as_bag(star_jobs.run_load_users_dim(spark, folder).collect()) == as_bag(expected)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_strict_plays_match_on_title_artist_and_length(spark, request, which):
+    folder = request.getfixturevalue(which)
+    songs = {}
+    for s in table(folder, "song_catalog"):
+        if None not in (key := (s["title"], s["artist_name"], s["duration"])):
+            songs.setdefault(key, []).append((s["song_id"], s["artist_id"]))
+    expected = []
+    for e in table(folder, "log_events"):
+        if e["page"] == "NextSong":
+            for ids in songs.get((e["song"], e["artist"], e["length"]), [(None, None)]):
+                expected.append((e["user_id"], e["level"], *ids, e["session_id"], e["location"], e["user_agent"]))
+    got = star_queries.songplays_strict(spark, folder)
+    assert as_bag(got.drop("songplay_id", "start_time").collect()) == as_bag(expected)
+    row = got.where("session_id is not null and start_time is not null").first()
+    key = f"{row.session_id}{row.start_time:%Y-%m-%d %H:%M:%S}"
+    assert row.songplay_id == hashlib.md5(key.encode()).hexdigest()
+
+
 def test_output_columns(spark, sf001):
     df = star_queries.time_dim(spark, sf001)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint"] + ["smallint"] * 6
