@@ -7,6 +7,7 @@
 Subcommands: ``refresh`` (one full run over ``--prefix`` slices), ``backfill``
 (every hour of ``--start``..``--end``), ``incremental`` (stage the log files
 that arrived since the last run, exactly once, and update the star),
+``stage`` (append the one slice that ``--template`` names to staging_events),
 ``checks`` (configured SQL checks).
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 from playstar.schemas import STAGING_EVENTS
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources.json_staging import paths_from_mapping_file, paths_from_table
-from playstar.sources.landing import LOG_PREFIX, SONG_PREFIX, read_json_lines_files
+from playstar.sources.landing import LOG_KEY_TEMPLATE, LOG_PREFIX, SONG_PREFIX, hour_values, read_json_lines_files, render_key
 
 
 def _paths(spark: SparkSession, where: str) -> list[str]:
@@ -31,13 +32,15 @@ def _paths(spark: SparkSession, where: str) -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="playstar")
-    p.add_argument("command", choices=["refresh", "backfill", "incremental", "checks"])
+    p.add_argument("command", choices=["refresh", "backfill", "incremental", "stage", "checks"])
     p.add_argument("--landing", help="root folder of landed objects")
     p.add_argument("--database", required=True)
     p.add_argument("--location", help="folder of the database (created if missing)")
     p.add_argument("--paths", help="path mapping: a .json mapping file or a Parquet (position, json_path) table")
     p.add_argument("--prefix", action="append", help="log key prefix to stage (repeatable)")
-    p.add_argument("--start", help="backfill start hour, e.g. 2019-01-12T00")
+    p.add_argument("--start", help="start hour of a backfill, or the hour to stage, e.g. 2019-01-12T00")
+    p.add_argument("--template", default=LOG_KEY_TEMPLATE, help="key template of the slice to stage")
+    p.add_argument("--value", action="append", default=[], help="name=text for the template, beside the start hour's (repeatable)")
     p.add_argument("--end", help="backfill end hour (exclusive)")
     p.add_argument("--checks", help="Parquet table of (check_no, name, check_sql, expected_result)")
     a = p.parse_args(argv)
@@ -52,10 +55,16 @@ def main(argv: list[str] | None = None) -> None:
     wh = Warehouse(spark, a.database, a.location)
     if a.command == "checks":
         checks = quality.checks_from_table(spark.read.parquet(a.checks))
-        spark.catalog.setCurrentDatabase(a.database)
-        quality.enforce(quality.run_sql_checks(spark, checks))
+        quality.enforce(quality.run_sql_checks(spark, checks, wh.query))
         return
     paths = _paths(spark, a.paths)
+    if a.command == "stage":
+        from playstar.jobs.staging import load_staging_events
+
+        hour = hour_values(datetime.fromisoformat(a.start)) if a.start else {}
+        key = render_key(a.template, hour | dict(v.split("=", 1) for v in a.value))
+        load_staging_events(wh, read_json_lines_files(spark, a.landing, [key]), paths)
+        return
     songs = read_json_lines_files(spark, a.landing, [SONG_PREFIX])
     if a.command == "incremental":
         from playstar.streaming import star_stream

@@ -21,11 +21,9 @@ from playstar.sources import tables
 log = logging.getLogger(__name__)
 
 
-def quality_check_job(
-    wh: Warehouse, checks: list[quality.SqlCheck], views: dict[str, DataFrame], report_table: str = "dq_report"
-) -> DataFrame:
-    """Run every SQL check, write the report to ``report_table``, then raise if any check failed."""
-    report = quality.run_sql_checks(wh.spark, checks, views)
+def quality_check_job(wh: Warehouse, checks: list[quality.SqlCheck], report_table: str = "dq_report") -> DataFrame:
+    """Run every SQL check over the warehouse's tables, write the report to ``report_table``, then raise if any check failed."""
+    report = quality.run_sql_checks(wh.spark, checks, wh.query)
     report.write.mode("overwrite").saveAsTable(wh.qualified(report_table), format="parquet")
     written = wh.read(report_table)
     quality.enforce(written)
@@ -51,9 +49,9 @@ def _gated(job, wh: Warehouse, report_table: str, *args) -> DataFrame:
 
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The configured SQL checks over users, songs, artists and time built from the log and catalogue."""
+    """The configured SQL checks over users, songs, artists and time, each built once from the log and catalogue."""
     events, songs = tables.log_events(spark, folder), tables.song_catalog(spark, folder)
-    views = {
+    star_tables = {
         "users": star.users_latest(events),
         "songs": star.songs_dim(songs),
         "artists": star.artists_dim(songs),
@@ -61,7 +59,9 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     }
     checks = quality.checks_from_table(tables.quality_checks(spark, folder))
     wh = Warehouse.fresh(spark, "quality_checks")
-    return _gated(quality_check_job, wh, "dq_report", checks, views)
+    for name, rows in star_tables.items():
+        rows.write.saveAsTable(wh.qualified(name), format="parquet")
+    return _gated(quality_check_job, wh, "dq_report", checks)
 
 
 def run_quality_null_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.operators.align import align_to_target
-from playstar.plans import reports, star
+from playstar.plans import listening, reports, star
 from playstar.schemas import STAGING_EVENTS
 from playstar.sources import tables
 
@@ -183,3 +183,14 @@ def catalogue_duplicate_objects(spark: SparkSession, folder: str) -> DataFrame:
 def level_share_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per UTC day split by paid and free users, with the paid share."""
     return reports.level_share_per_day(_fact(spark, folder))
+
+
+def play_skip_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of plays soon followed by another one of their session, per UTC date and level."""
+    return listening.play_skip_rate(tables.player_log(spark, folder))
+
+
+def song_first_play_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each song's arrival in the catalogue to its first play."""
+    songs, arrivals = tables.song_catalog(spark, folder), tables.catalog_arrivals(spark, folder)
+    return listening.song_first_play_latency(songs, arrivals, tables.log_events(spark, folder))

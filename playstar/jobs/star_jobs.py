@@ -31,7 +31,7 @@ from playstar.jobs.staging import (
     load_staging_events,
     load_staging_songs,
 )
-from playstar.plans import star
+from playstar.plans import listening, star
 from playstar.schemas import (
     ARTISTS_SPEC,
     SONGS_SPEC,
@@ -235,6 +235,22 @@ def run_load_time_dim(spark: SparkSession, folder: str) -> DataFrame:
     return _replace_dim(spark, folder, "time")
 
 
+def run_load_dimension_from_sql(spark: SparkSession, folder: str, text: str = listening.LOCATIONS_SQL) -> DataFrame:
+    """Replace a table of listeners' locations by the rows of a query text over the staged events."""
+    wh = Warehouse.fresh(spark, "load_locations")
+    wh.link("staging_events", tables.table_path(folder, "log_events"))
+    dimension_replace(wh, "locations", text)
+    return wh.read("locations")
+
+
+def run_songplays_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact with its dimensions' attributes as one flat table for dashboards."""
+    wh = Warehouse.fresh(spark, "songplays_wide")
+    rows = listening.songplays_wide(tables.log_events(spark, folder), tables.song_catalog(spark, folder))
+    rows.write.saveAsTable(wh.qualified("songplays_wide"), format="parquet")
+    return wh.read("songplays_wide")
+
+
 def run_dimension_append(spark: SparkSession, folder: str) -> DataFrame:
     """Load songs, then append the same rows again: every row twice, keys unchecked."""
     from playstar.sinks.loads import dimension_append

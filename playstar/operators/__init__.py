@@ -1,8 +1,8 @@
 """DataFrame -> DataFrame operators the star builders are made of."""
 
-from playstar.operators.aggregates import count_where, distinct_rows, max_per_key
+from playstar.operators.aggregates import max_per_key
 from playstar.operators.align import align_to_target
-from playstar.operators.filters import filter_nulls, filter_plays, project_columns
+from playstar.operators.filters import filter_plays
 from playstar.operators.joins import (
     delete_matching,
     join_by_title,
@@ -15,16 +15,12 @@ from playstar.operators.upsert import upsert_rows
 
 __all__ = [
     "align_to_target",
-    "count_where",
     "delete_matching",
-    "distinct_rows",
-    "filter_nulls",
     "filter_plays",
     "join_by_title",
     "join_by_title_artist_duration",
     "latest_per_key",
     "max_per_key",
-    "project_columns",
     "top_k_with_ties",
     "upsert_rows",
     "with_neighbor",

@@ -1,23 +1,13 @@
-"""Aggregations: per-key maximum, whole-row distinct, filtered global count."""
+"""Aggregations."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def max_per_key(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
     """Greatest non-NULL ``column`` per key; NULL keys form one group (partial aggregation map-side)."""
     return df.groupBy(*keys).agg(F.max(column).alias(alias or f"max_{column}"))
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """De-duplicate on all selected columns, NULLs equal to NULLs."""
-    return df.select(*columns).distinct()
-
-
-def count_where(df: DataFrame, predicate: Column, alias: str = "n") -> DataFrame:
-    """One row: how many rows satisfy ``predicate`` (0 on empty input)."""
-    return df.agg(F.count_if(predicate).cast("bigint").alias(alias))

@@ -1,9 +1,7 @@
-"""Row filters and projections."""
+"""Row filters."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +17,3 @@ def is_play(page: Column | str = "page") -> Column:
 def filter_plays(events: DataFrame, page: str = "page") -> DataFrame:
     """Keep events whose page is exactly ``NextSong``; pushed down to the scan as ``page = 'NextSong'``."""
     return events.where(F.col(page) == F.lit(PLAY_PAGE))
-
-
-def filter_nulls(df: DataFrame, column: str, keep_null: bool = False) -> DataFrame:
-    """``column IS NOT NULL`` (dimension keys), or ``IS NULL`` to find offending rows."""
-    c = F.col(column)
-    return df.where(c.isNull() if keep_null else c.isNotNull())
-
-
-def project_columns(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
-    """Select and rename: ``{output_name: input column or expression}``, in mapping order."""
-    cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()]
-    return df.select(*cols)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import calendar_parts, epoch_ms_to_timestamp, utc_date, utc_hour_start
+from playstar.operators.aggregates import max_per_key
 from playstar.operators.filters import filter_plays, is_play
 from playstar.operators.ranking import top_k_with_ties
 from playstar.operators.sequences import with_neighbor
@@ -31,7 +32,7 @@ DUCK_DATE = f"CAST({DUCK_TS} AS DATE)"
 
 def user_last_event_ts(events: DataFrame) -> DataFrame:
     """Latest non-NULL ts per user over all pages; NULL users form one group."""
-    return events.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
+    return max_per_key(events, ["user_id"], "ts", "last_ts")
 
 
 USER_LAST_EVENT_TS_SQL = "SELECT user_id, max(ts) AS last_ts FROM log_events GROUP BY user_id"
@@ -242,14 +243,16 @@ def song_match_rate(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Per UTC date: plays, plays whose title is in the catalogue, and their share.
 
     The catalogue is reduced to distinct titles first, so a play counts once
-    however many catalogue rows share its title.
+    however many catalogue rows share its title.  Plays are counted per date and
+    song before the join.
     """
-    plays = filter_plays(events).where(F.col("ts").isNotNull()).select("ts", "song")
+    plays = filter_plays(events).where(F.col("ts").isNotNull())
+    counts = plays.groupBy(utc_date("ts").alias("date"), "song").agg(F.count(F.lit(1)).alias("_n"))
     titles = _titles(songs).withColumn("_hit", F.lit(True))
-    j = plays.join(titles, plays["song"] == titles["title"], "left")
+    j = counts.join(titles, counts["song"] == titles["title"], "left")
     return (
-        j.groupBy(utc_date("ts").alias("date"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("_hit")).cast("bigint").alias("matched"))
+        j.groupBy("date")
+        .agg(F.sum("_n").alias("plays"), F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(0)).alias("matched"))
         .withColumn("match_rate", F.col("matched").cast("double") / F.col("plays"))
     )
 
@@ -269,9 +272,9 @@ def _loose(c: str):
 
 def unmatched_song_titles(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Play titles with no exact catalogue match: play rows, and whether a loose match exists."""
-    plays = filter_plays(events).select("song")
-    unmatched = plays.join(_titles(songs), plays["song"] == F.col("title"), "left_anti")
-    per_title = unmatched.groupBy("song").agg(F.count(F.lit(1)).alias("plays"))
+    # counted before the join, so a hit title or all NULL songs are one row there
+    counts = filter_plays(events).groupBy("song").agg(F.count(F.lit(1)).alias("plays"))
+    per_title = counts.join(_titles(songs), counts["song"] == F.col("title"), "left_anti")
     loose = songs.where(F.col("title").isNotNull()).select(_loose("title").alias("_loose")).distinct()
     loose = loose.withColumn("_near", F.lit(True))
     j = per_title.join(loose, _loose("song") == F.col("_loose"), "left")
@@ -320,9 +323,11 @@ def duplicate_event_report(events: DataFrame, key: str = "src_key") -> DataFrame
     per_file = rows_with_copies.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("_distinct")
     )
+    # reading the copies here too makes both branches the same aggregate, whose shuffle Spark reuses
     firsts = (
         rows_with_copies.groupBy(*content)
-        .agg(F.min(key).alias(key))
+        .agg(F.min(key).alias(key), F.sum("_copies").alias("_copies"))
+        .where("_copies > 0")
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )
@@ -454,12 +459,21 @@ GROUP BY song_id HAVING count(*) > 1
 """
 
 
-def listeners_per_song_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per song id: exact fact rows and HyperLogLog++ distinct listeners."""
+# Size (log2 of its registers) of the sketches for many small groups: about 1.2 % standard error.
+SKETCH_LOG_SIZE = 13
+
+
+def _listeners(log_size: int):
+    """Distinct users by a sketch that lists a small group's users and takes its full size only for large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size))
+
+
+def listeners_per_song_approx(fact: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Per song id: exact fact rows and approximate distinct listeners."""
     return (
         fact.where(F.col("song_id").isNotNull())
         .groupBy("song_id")
-        .agg(F.count(F.lit(1)).alias("plays"), F.approx_count_distinct("user_id", rsd).alias("listeners_approx"))
+        .agg(F.count(F.lit(1)).alias("plays"), _listeners(log_size).alias("listeners_approx"))
     )
 
 
@@ -625,12 +639,12 @@ FROM c JOIN c AS s ON s.cohort_week = c.cohort_week AND s.weeks_since = 0
 """
 
 
-def artist_daily_listeners_approx(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per UTC play date and artist id: exact fact rows and HyperLogLog++ distinct listeners."""
+def artist_daily_listeners_approx(fact: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Per UTC play date and artist id: exact fact rows and approximate distinct listeners."""
     return (
         fact.where(F.col("artist_id").isNotNull() & F.col("start_time").isNotNull())
         .groupBy(utc_date("start_time").alias("date"), "artist_id")
-        .agg(F.count(F.lit(1)).alias("plays"), F.approx_count_distinct("user_id", rsd).alias("listeners_approx"))
+        .agg(F.count(F.lit(1)).alias("plays"), _listeners(log_size).alias("listeners_approx"))
     )
 
 

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +72,8 @@ def checks_from_table(df: DataFrame) -> list[SqlCheck]:
     return [SqlCheck(r["check_no"], r["name"], r["check_sql"], r["expected_result"]) for r in rows]
 
 
-def _first_cell(spark: SparkSession, sql: str):
-    rows = spark.sql(sql).limit(1).collect()
+def _first_cell(query: Callable[[str], DataFrame], sql: str):
+    rows = query(sql).limit(1).collect()
     if not rows:
         return "no_rows", None
     v = rows[0][0]
@@ -81,32 +81,25 @@ def _first_cell(spark: SparkSession, sql: str):
 
 
 def run_sql_checks(
-    spark: SparkSession, checks: Sequence[SqlCheck], views: Mapping[str, DataFrame] | None = None
+    spark: SparkSession, checks: Sequence[SqlCheck], query: Callable[[str], DataFrame] | None = None
 ) -> DataFrame:
     """Run every check in order and return the report (check_no, name, expected, actual, status).
 
-    ``views`` are registered as temporary views under their names for the run
-    (and dropped afterwards), so checks can name the star tables plainly.
+    ``query`` turns a check's text into its rows, by default over the session's current
+    database; :meth:`~playstar.sinks.warehouse.Warehouse.query` reads a warehouse's tables.
     """
-    views = dict(views or {})
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
     out = []
-    try:
-        for c in checks:
-            try:
-                kind, actual = _first_cell(spark, c.check_sql)
-            except Exception:
-                out.append((c.check_no, c.display_name(), c.expected_result, None, "error"))
-                continue
-            if kind == "no_rows":
-                status = "no_rows"
-            else:
-                status = "pass" if actual is not None and actual == c.expected_result else "fail"
-            out.append((c.check_no, c.display_name(), c.expected_result, actual, status))
-    finally:
-        for name in views:
-            spark.catalog.dropTempView(name)
+    for c in checks:
+        try:
+            kind, actual = _first_cell(query or spark.sql, c.check_sql)
+        except Exception:
+            out.append((c.check_no, c.display_name(), c.expected_result, None, "error"))
+            continue
+        if kind == "no_rows":
+            status = "no_rows"
+        else:
+            status = "pass" if actual is not None and actual == c.expected_result else "fail"
+        out.append((c.check_no, c.display_name(), c.expected_result, actual, status))
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 

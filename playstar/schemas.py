@@ -141,6 +141,18 @@ LANDING_LINES = T.StructType(
     ]
 )
 
+CATALOG_ARRIVALS = T.StructType([T.StructField("object_key", T.StringType()), T.StructField("arrived_at", T.LongType())])
+
+PLAYER_LOG = T.StructType(
+    [
+        T.StructField("src_key", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("page", T.StringType()),
+    ]
+)
+
 QUALITY_CHECKS = T.StructType(
     [
         T.StructField("check_no", T.IntegerType()),

@@ -19,6 +19,10 @@ from playstar.schemas import DIMENSION_SPECS, TableSpec
 from playstar.sinks.warehouse import Warehouse
 
 
+def _rows(wh: Warehouse, source: DataFrame | str) -> DataFrame:
+    return wh.query(source) if isinstance(source, str) else source
+
+
 def _by_position(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
     """Rename ``df``'s columns to the target's, position by position (widths must agree)."""
     target_cols = wh.read(table).columns
@@ -62,14 +66,15 @@ def rule_violations(df: DataFrame, spec: TableSpec) -> list[tuple[str, str, int]
 
 
 def dimension_replace(
-    wh: Warehouse, table: str, rows: DataFrame, spec: TableSpec | None = None
+    wh: Warehouse, table: str, rows: DataFrame | str, spec: TableSpec | None = None
 ) -> LoadResult:
-    """Replace a dimension's rows by ``rows`` (bound by position).
+    """Replace a dimension's rows by ``rows`` (bound by position), or by those of a SQL text over the warehouse.
 
     ``rows`` are written to a new table; if ``spec`` is given, its rule
     violations are counted there and any keeps the old table.  The new table
     then takes the old one's name.  A failure at any step leaves the old rows.
     """
+    rows = _rows(wh, rows)
     if not wh.exists(table):
         if spec is not None:
             wh.create(table, spec.schema, not_null=spec.not_null)
@@ -94,9 +99,9 @@ def dimension_replace(
         wh.drop(scratch)
 
 
-def dimension_append(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    """Insert rows into an existing dimension, keeping its rows even on equal keys."""
-    _by_position(rows, wh, table).write.insertInto(wh.qualified(table))
+def dimension_append(wh: Warehouse, table: str, rows: DataFrame | str) -> None:
+    """Insert rows, or those of a SQL text, into an existing dimension, keeping its rows even on equal keys."""
+    _by_position(_rows(wh, rows), wh, table).write.insertInto(wh.qualified(table))
 
 
 def create_typed_tables(wh: Warehouse, specs=DIMENSION_SPECS) -> None:

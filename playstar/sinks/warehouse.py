@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from playstar.session import run_dir
+from playstar.session import apply_recommended_conf, run_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -76,6 +76,22 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def query(self, text: str) -> DataFrame:
+        """The rows of a SQL text that names this database's tables plainly.
+
+        It runs in a session of its own, so the caller's temporary views and current
+        database neither change nor hide a table.
+        """
+        session = self.spark.newSession()
+        apply_recommended_conf(session)
+        session.conf.set("spark.sql.session.timeZone", self.spark.conf.get("spark.sql.session.timeZone"))
+        session.catalog.setCurrentDatabase(self.database)
+        return session.sql(text)
+
+    def link(self, table: str, path: str) -> None:
+        """Names the Parquet files at ``path`` as a table; dropping it leaves them there."""
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{path}'")
+
     def create(
         self,
         table: str,

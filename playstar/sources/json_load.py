@@ -2,7 +2,7 @@
 
 * :func:`json_load_auto` binds top-level keys to columns by exact name;
 * :func:`json_load_paths` binds the i-th JSON path of a mapping to the i-th column;
-* :func:`json_load_templated` fills a run hour into a key template first, so a
+* :func:`json_load_templated` fills a run's hour or values into a key template first, so a
   run reads only its own slice.
 
 Each returns rows that fail the job on the first bad line when written, so an
@@ -11,7 +11,7 @@ append of them commits all lines or none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +38,16 @@ def json_load_templated(
     spark: SparkSession,
     root: str,
     key_template: str,
-    run_hour: datetime,
+    run: datetime | Mapping[str, str],
     schema: T.StructType,
     paths: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Rows of the one slice named by the template filled from ``run_hour``.
+    """Rows of the one slice named by the template filled from a run's hour or values.
 
     End templates with ``/`` so hour 1 never matches hours 10 and 11; a slice
     without files fails when listed.
     """
-    key = render_key(key_template, run_hour)
+    key = render_key(key_template, run)
     lines = read_json_lines_files(spark, root, [key])
     if paths is not None:
         paths = check_mapping(paths, schema)

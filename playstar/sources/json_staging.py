@@ -27,12 +27,15 @@ committed), :func:`split_good_bad` diverts bad lines to a quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: How the error of a load that a bad line stopped begins.
+BAD_LINE = "bad JSON line"
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
 
@@ -96,14 +99,7 @@ def parse_lines(
     paths = check_mapping(paths, schema) if paths is not None else auto_paths(schema)
     line = F.col(line_col)
     keep = [c for c in lines.columns if c != line_col]
-    x = lines.where(~_blank(line))
-    # the parser ignores text behind a closed value: a surplus "]" closes the first wrapping but breaks the second, "}" the other way round
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    x = x.withColumn("_arr", F.try_variant_get(wrapped, "$", "array<variant>"))
-    closed = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
-    is_object = (F.size(F.col("_arr")) == 1) & line.rlike(r"^\s*\{") & closed
-    x = x.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
-    x = x.withColumn("_v", F.when(F.col("_ok"), F.col("_arr")[0]))
+    x = with_object(lines, line)
 
     typed_cols, reasons = [], []
     for f, path in zip(schema.fields, paths):
@@ -115,6 +111,40 @@ def parse_lines(
     return x.select(*keep, line, *typed_cols, reason.alias("_reason"))
 
 
+def with_object(lines: DataFrame, line: Column) -> DataFrame:
+    """The lines that are not blank, with ``_ok`` (exactly one JSON object) and that object, ``_v``."""
+    x = lines.where(~_blank(line))
+    # the parser ignores text behind a closed value: a surplus "]" closes the first wrapping but breaks the second, "}" the other way round
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    x = x.withColumn("_arr", F.try_variant_get(wrapped, "$", "array<variant>"))
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    is_object = (F.size(F.col("_arr")) == 1) & line.rlike(r"^\s*\{") & closed
+    x = x.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
+    return x.withColumn("_v", F.when(F.col("_ok"), F.col("_arr")[0]))
+
+
+def key_profile(lines: DataFrame, staged: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per source (first part of the object key) and top-level JSON key: the lines that have it, by kind of value.
+
+    ``staged`` tells, per source prefix, the JSON paths that staging reads.  Lines that are
+    not exactly one JSON object are left out.  Keys compare exactly.
+    """
+    read = [F.lit(source + path) for source, paths in staged.items() for path in paths]
+    values = with_object(lines, F.col("line")).where("_ok").select(
+        F.substring_index("object_key", "/", 1).alias("source"), F.explode(F.from_json("line", "map<string,variant>")).alias("key", "value")
+    )
+    kind = F.schema_of_variant("value")
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    counted = values.select("source", "key", kind.alias("_kind"), number.alias("_number")).groupBy("source", "key").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("_kind") == "VOID").alias("null_lines"),
+        F.count_if(F.col("_kind") == "STRING").alias("text_lines"),
+        F.count_if("_number").alias("number_lines"),
+    )
+    path = F.concat("source", F.lit("/$['"), "key", F.lit("']"))
+    return counted.withColumn("staged", path.isin(read))
+
+
 def strict_rows(
     parsed: DataFrame,
     schema: T.StructType,
@@ -131,7 +161,7 @@ def strict_rows(
     msg = F.concat_ws(":", *loc) if loc else F.lit("?")
     guard = F.when(
         F.col("_reason").isNotNull(),
-        F.raise_error(F.concat(F.lit("bad JSON line "), msg, F.lit(": "), F.col("_reason"))),
+        F.raise_error(F.concat(F.lit(BAD_LINE + " "), msg, F.lit(": "), F.col("_reason"))),
     ).otherwise(F.col(first))
     return parsed.select(guard.cast(schema[first].dataType).alias(first), *rest, *carry)
 

@@ -3,7 +3,8 @@
 ``log_events`` is the activity log as staged (one row per client record, with
 the key of the file it arrived in), ``song_catalog`` the staged catalogue,
 ``landing_lines`` the raw JSON lines, ``songplays_prior`` the fact as an earlier
-load left it, ``json_paths`` the positional path mapping and ``dq_checks`` the
+load left it, ``catalog_arrivals`` the notices of catalogue objects, ``player_log``
+the log of the player itself, ``json_paths`` the positional path mapping and ``dq_checks`` the
 configured quality checks.  Every reader applies an explicit schema; column
 pruning and filters reach the Parquet scan.
 """
@@ -43,6 +44,14 @@ def songplays_prior(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "songplays_prior", schemas.SONGPLAYS)
 
 
+def catalog_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "catalog_arrivals", schemas.CATALOG_ARRIVALS)
+
+
+def player_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "player_log", schemas.PLAYER_LOG)
+
+
 def json_paths(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "json_paths")
 

@@ -17,7 +17,7 @@ def as_bag(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-def duck(folder: str, sql: str, tables=("log_events", "song_catalog", "songplays_prior")):
+def duck(folder: str, sql: str, tables=("log_events", "song_catalog", "songplays_prior", "catalog_arrivals", "player_log")):
     """Run DuckDB SQL over the Parquet tables of ``folder`` registered as views."""
     import duckdb
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playstar.jobs import report_queries, star_jobs, star_queries
-from playstar.plans import reports, star
+from playstar.plans import listening, reports, star
 from tests.helpers import as_bag, duck
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (report_queries.user_session_gaps, reports.USER_SESSION_GAPS_SQL),
     (report_queries.catalogue_duplicate_objects, reports.CATALOGUE_DUPLICATE_OBJECTS_SQL),
     (report_queries.level_share_per_day, reports.LEVEL_SHARE_PER_DAY_SQL),
+    (report_queries.play_skip_rate, listening.PLAY_SKIP_RATE_SQL),
+    (report_queries.song_first_play_latency, listening.SONG_FIRST_PLAY_LATENCY_SQL),
+    (star_jobs.run_songplays_wide, listening.SONGPLAYS_WIDE_SQL),
     (star_jobs.run_load_songplays_fact, star_jobs.LOAD_SONGPLAYS_FACT_SQL),
     (star_jobs.run_fact_upsert_rerun, star_jobs.FACT_UPSERT_RERUN_SQL),
     (star_jobs.run_dimension_append, star_jobs.DIMENSION_APPEND_SQL),

@@ -60,3 +60,25 @@ def test_level_history_windows_shuffle_by_user_and_bucket(spark, sf001):
     window_keys = [s for s in shuffles if "_bucket" in s]
     assert window_keys, shuffles
     assert all("user_id" in s for s in window_keys)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_titles_are_counted_before_their_join(spark, sf001, no_broadcast):
+    plan = report_queries.unmatched_song_titles(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    anti = plan.index("LeftAnti")
+    assert "Aggregate [song" in plan[anti:] and "Aggregate [song" not in plan[:anti]
+
+
+def test_duplicate_report_shuffles_the_log_once(spark, sf001, no_broadcast):
+    report = report_queries.duplicate_event_report(spark, sf001)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
