@@ -107,7 +107,7 @@ def start_hourly_play_counts(
     wh.create(table, T.StructType([T.StructField("hour_start", T.TimestampNTZType()), T.StructField("plays", T.LongType())]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select("hour_start", "plays").write.mode("overwrite").saveAsTable(wh.qualified(table), format="parquet")
+        dimension_replace(wh, table, batch.select("hour_start", "plays"))
 
     return _start(hourly_play_updates(events), apply, checkpoint, mode="complete")
 
