@@ -36,8 +36,9 @@ from playstar.llm.words import NON_SPACE, Words, mix, run_indices, word_slices
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: 26 bands of 5 positions: a pair at similarity 0.8 shares a band with probability 0.99997.
-BANDS, BAND_ROWS = 26, 5
+#: 26 bands of 5 positions would do for a pair at similarity 0.8 (it shares a band with probability 0.99997).
+#: The others serve documents with a passage that many share: a pair of them needs a band that the passage does not fill.
+BANDS, BAND_ROWS = 40, 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -43,6 +43,17 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.with_class(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_documents_that_share_a_passage(spark):
+    rng = random.Random(11)
+    passage, texts = words(rng, 300), []
+    for _ in range(150):  # unlike each other at about 0.6; two in a row are similar
+        own = words(rng, 95)
+        texts += [passage + own, passage + own[:80] + words(rng, 15)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.with_class(docs).collect()}
+    assert all(found[i] == i - i % 2 for i in found)
+
+
 def test_signature_estimates_weighted_similarity():
     items = mix(np.arange(200, dtype=np.uint64))
     a, b = np.full(200, 3), np.where(np.arange(200) < 100, 3, 7)
