@@ -15,7 +15,12 @@ occurrences) reaches the threshold; classes are the connected groups of links.
    candidates: each is paired with the first and the last document of the band's
    group, so a group of n copies gives about 2n pairs, never n squared.
 3. Candidates are verified on their whole texts by exact multiset overlap.
-4. Verified links are joined into classes by repeated smallest-label exchange.
+4. A long passage that many documents share fills their common bands, and then both
+   ends of a group can be strangers to a similar pair inside it.  Documents of groups
+   with such strangers are therefore searched again by the shingles outside the
+   passage: all pairs that share a rare shingle and can still reach the threshold
+   are verified, and each document also meets the ends of its rarest larger group.
+5. Verified links are joined into classes by repeated smallest-label exchange.
 
 Equal texts are one node throughout.  NULL text counts as empty; documents of
 fewer than five words have one shingle of all their words; documents without
@@ -39,6 +44,11 @@ MIN_SIMILARITY = 0.8
 #: 26 bands of 5 positions would do for a pair at similarity 0.8 (it shares a band with probability 0.99997).
 #: The others serve documents with a passage that many share: a pair of them needs a band that the passage does not fill.
 BANDS, BAND_ROWS = 40, 5
+#: Candidates at least so similar, but not enough, share a passage that can fill the bands of similar texts.
+#: A shorter passage leaves a pair at similarity 0.8 enough bands of its own.
+STRANGERS_FROM = 0.5
+#: A shingle of at most so many searched texts is rare: all pairs of these texts are considered.
+RARE_TEXTS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,17 +173,68 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return pairs.where("a < b").distinct()
 
 
+def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, text) to (node, item, count), a row per distinct shingle."""
+    for batch in batches:
+        for first, w in word_slices(batch.column(1), NON_SPACE):
+            texts, items, counts = shingles(w)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(texts + first)), pa.array(items.view(np.int64)), pa.array(counts)], names=["node", "item", "count"]
+            )
+
+
+def crowded_nodes(compared: DataFrame, min_similarity: float) -> DataFrame:
+    """The nodes of all band groups that hold strangers with a long passage in common.
+
+    Each member of a group was compared with its ends, so the group's members are
+    the strangers and whatever was compared with them.
+    """
+    both = compared.select("a", "b", "similarity").union(compared.select("b", "a", "similarity"))
+    strangers = both.where((F.col("similarity") >= STRANGERS_FROM) & (F.col("similarity") < min_similarity)).select("a").distinct()
+    return both.join(strangers, "a").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def pairs_outside_passages(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Distinct (a, b) with a < b of the ``texts`` (node, text) that may be similar by what few of them hold."""
+    rows = texts.select("node", "text").mapInArrow(_shingle_batches, "node binary, item bigint, count bigint")
+    holders = rows.groupBy("item").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    rare = F.col("n") <= RARE_TEXTS
+    nodes = written(
+        rows.join(holders, "item").groupBy("node").agg(
+            F.sum("count").alias("size"),
+            F.sum(F.when(rare, 0).otherwise(F.col("count"))).alias("common"),
+            F.collect_list(F.when(rare & (F.col("n") > 1), F.struct("item", "count"))).alias("rare"),
+            F.min_by(F.struct("low", "high"), F.when(~rare, F.col("n"))).alias("ends"),
+        ),
+        "passages",
+    )
+    side = lambda k: nodes.select(F.inline("rare"), F.struct("node", "size", "common").alias(k)).withColumnRenamed("count", f"count_{k}")
+    met = side("a").join(side("b"), "item").where("a.node < b.node").groupBy("a", "b").agg(F.sum(F.least("count_a", "count_b")).alias("shared"))
+    # similarity s means that s / (1 + s) of both texts' shingles are shared; the common ones add at most the smaller number
+    needed = (F.col("a.size") + F.col("b.size")) * (min_similarity / (1 + min_similarity)) - 1e-6
+    near = met.where(F.col("shared") + F.least("a.common", "b.common") >= needed).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    ends = nodes.select(F.col("ends.low").alias("a"), F.col("node").alias("b")).union(nodes.select(F.col("node").alias("a"), F.col("ends.high").alias("b")))
+    return near.union(ends.where("a < b")).distinct()
+
+
 def similar_pairs(docs: DataFrame, nodes: DataFrame, id_column: str, text: str, min_similarity: float) -> DataFrame:
     """Verified links (a, b, similarity) between the different texts of ``docs``; ``nodes`` are its sketches."""
     pairs = written(candidate_pairs(nodes), "pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     rows = docs.select(_row_key(id_column, text_node(text)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = written(rows.join(met.select("node", _row_key("id", F.col("node")).alias("key")), "key").dropDuplicates(["key"]), "texts")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    checked = both.select("a", "b", "text_a", "text_b").mapInArrow(_similarity_batches, "a binary, b binary, similarity double")
-    return checked.where(F.col("similarity") >= min_similarity)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        checked = both.select("a", "b", "text_a", "text_b").mapInArrow(_similarity_batches, "a binary, b binary, similarity double")
+        return written(checked, "compared")
+
+    first = compared(pairs)
+    crowded = texts.join(crowded_nodes(first, min_similarity), "node")
+    second = compared(pairs_outside_passages(crowded, min_similarity).join(pairs, ["a", "b"], "left_anti"))
+    return first.union(second).where(F.col("similarity") >= min_similarity)
 
 
 def connected_labels(links: DataFrame) -> DataFrame:

@@ -54,6 +54,17 @@ def test_near_duplicates_among_documents_that_share_a_passage(spark):
     assert all(found[i] == i - i % 2 for i in found)
 
 
+def test_near_duplicates_among_documents_that_are_mostly_one_passage(spark):
+    rng = random.Random(12)
+    passage, texts = words(rng, 352), []
+    for _ in range(150):  # 88 % passage; two in a row are just similar by a few words of their own
+        own = words(rng, 12)
+        texts += [passage + own + words(rng, 36), passage + own + words(rng, 36)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.with_class(docs).collect()}
+    assert all(found[i] == i - i % 2 for i in found)
+
+
 def test_signature_estimates_weighted_similarity():
     items = mix(np.arange(200, dtype=np.uint64))
     a, b = np.full(200, 3), np.where(np.arange(200) < 100, 3, 7)
