@@ -49,6 +49,22 @@ NOT_ARTICLE = frozenset(
 COMMENTS = frozenset("comment comments disqus replies".split())
 
 
+def marks(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> set[str]:
+    """Words of an element's class, id and role that may mark it as no article text."""
+    found: set[str] = set()
+    for name, value in attrs:
+        if not value or name not in ("class", "id", "role") or name == "id" and (tag in PROSE or tag == "section"):
+            continue
+        whole, parts = value.lower().split(), re.split(r"[^a-z]+", value.lower())
+        if not in_article:
+            found.update(parts)
+        elif name == "id":
+            found.update(COMMENTS.intersection(whole))
+        else:
+            found.update(whole, COMMENTS.intersection(parts))
+    return found
+
+
 class PageParser(HTMLParser):
     """Blocks of a page and the subtrees that may be template.
 
@@ -98,11 +114,11 @@ class PageParser(HTMLParser):
                 self._close("li", within="ul ol menu")
             self._end_block()
         _, left_out, scope, comments, *_ = self.open[-1]
-        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
-        comments = comments or bool(marks & COMMENTS)
+        marked = marks(tag, attrs, scope == 2)
+        comments = comments or bool(marked & COMMENTS)
         if tag in ("article", "main") and not comments:
             left_out, scope = False, 2 if tag == "article" else max(scope, 1)
-        elif tag in NOT_TEXT or marks & NOT_ARTICLE and tag not in ("html", "body") or tag == "header" and scope < 2:
+        elif tag in NOT_TEXT or marked & NOT_ARTICLE and tag not in ("html", "body") or tag == "header" and scope < 2:
             left_out = True
         self.open.append([tag, left_out, scope, comments, len(self.blocks), hashlib.blake2b(digest_size=8), 0, 0])
 

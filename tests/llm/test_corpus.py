@@ -157,6 +157,11 @@ def test_page_text(spark):
     assert found[10] == "Head\nBody" and found[11] == ""
 
 
+def test_article_text_under_headings_with_common_words_stays():
+    html = "<article><h2 id='related-work'>Head</h2><section id='search-and-rescue'><p>Body</p></section><div class='comment-list'>No</div></article>"
+    assert page_text.article_blocks(html)[0] == ["Head", "Body"]
+
+
 def test_archives_are_an_exact_round_trip(spark, tmp_path):
     big = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(3, "http://b.example/x", big), (1, "http://a.example/", big), (2, "http://a.example/", "small"), (4, "http://a.example/ y", "small"), (5, None, None)]
