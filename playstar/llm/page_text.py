@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from playstar.llm.tables import written
 
-#: A subtree is template when it stands beside so many different articles of its host.
-MIN_ARTICLES = 5
+#: A subtree is template when it stands beside so many different articles of its host, and this share of them.
+MIN_ARTICLES, MIN_SHARE = 5, 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -190,7 +190,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", ht
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     parsed = written(rows.mapInArrow(_parse_batches, f"{kinds}, {_PARSED}"), "pages")
     seen = parsed.select("host", "article", F.explode("subtrees.hash").alias("hash")).distinct()
-    template = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_ARTICLES)
+    often = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_ARTICLES)
+    hosts = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    template = often.join(hosts, "host").where(F.col("n") >= F.col("articles") * MIN_SHARE)
     # only subtrees that cover text of the article can change it
     touching = F.filter("subtrees", lambda s: s["first"] < s["end"])
     plain = parsed.where(F.size(touching) == 0).select(id_column, url, F.array_join("blocks", "\n").alias("text"))

@@ -162,6 +162,12 @@ def test_article_text_under_headings_with_common_words_stays():
     assert page_text.article_blocks(html)[0] == ["Head", "Body"]
 
 
+def test_quotation_on_a_few_pages_of_a_large_host_stays(spark):
+    rows = [(i, "http://h.example/", f"<body><div>Menu</div><p>Text number {i}</p>" + "<div>A quotation</div>" * (i < 5)) for i in range(100)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found[3] == "Text number 3\nA quotation" and found[50] == "Text number 50"
+
+
 def test_archives_are_an_exact_round_trip(spark, tmp_path):
     big = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(3, "http://b.example/x", big), (1, "http://a.example/", big), (2, "http://a.example/", "small"), (4, "http://a.example/ y", "small"), (5, None, None)]
