@@ -9,8 +9,12 @@ times from looking like a template.
 A page's article is what its ``article`` elements hold, or else ``main``, or else the
 body.  Navigation, footers, forms, scripts, adverts, notices, reader comments and the
 like are left out by tag, role, class or id, so that hosts with few pages are clean
-too.  Running text of an article is never deleted, however often it recurs; of an
-article's own elements only lists of links can be template.
+too.  Inside an article only whole names in class and role count, since ids are often
+made from headings; what they leave open the counts decide.
+
+A subtree must stand beside a share of the host's articles, so that a quotation on a
+few pages of a large host stays.  Running text must stand beside half of them.  It
+stays on pages of which it is the larger part: that is an article in several versions.
 
 Pages are parsed once into a table in the shared folder.  NULL and empty pages, and
 pages without an article, have an empty text.
@@ -24,13 +28,15 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm.tables import written
 
 #: A subtree is template when it stands beside so many different articles of its host, and this share of them.
 MIN_ARTICLES, MIN_SHARE = 5, 0.1
+#: The share for running text: paragraphs, headings and whatever an article holds besides lists of links.
+MIN_PROSE_SHARE = 0.5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -69,13 +75,13 @@ class PageParser(HTMLParser):
     """Blocks of a page and the subtrees that may be template.
 
     ``blocks`` holds (scope, text) with scope 2 in an article, 1 in ``main``, 0 elsewhere;
-    ``subtrees`` holds (hash, first block, end block).
+    ``subtrees`` holds (hash, first block, end block, whether it is running text).
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
-        self.subtrees: list[tuple[int, int, int]] = []
+        self.subtrees: list[tuple[int, int, int, bool]] = []
         self.pieces: list[str] = []
         # open elements: tag, left out, scope, in comments, first block, digest of its text, letters, letters in links
         self.open: list[list] = [["", False, 0, False, 0, hashlib.blake2b(digest_size=8), 0, 0]]
@@ -95,8 +101,9 @@ class PageParser(HTMLParser):
         tag, left_out, scope, _, first, digest, letters, linked = self.open[-1]
         if tag not in INLINE:
             self._end_block()
-            if letters and tag not in PROSE and (scope < 2 or linked * 2 >= letters) or letters and scope == 0 and tag == "p":
-                self.subtrees.append((int.from_bytes(digest.digest(), "little", signed=True), first, len(self.blocks)))
+            if letters and tag not in ("article", "main", "body", "html"):
+                prose = tag in PROSE or scope == 2 and linked * 2 < letters
+                self.subtrees.append((int.from_bytes(digest.digest(), "little", signed=True), first, len(self.blocks), prose))
         self.open.pop()
         above = self.open[-1]
         above[5].update(tag.encode() + digest.digest())
@@ -148,17 +155,17 @@ class PageParser(HTMLParser):
             self.pieces.append(data)
 
 
-def article_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int]]]:
-    """Text blocks of the page's article, and all subtrees with the range of those blocks they cover."""
+def article_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
+    """Text blocks of the page's article, and the subtrees that hold some with the range they cover."""
     page = PageParser(html or "")
     scope = max((s for s, _ in page.blocks), default=0)
     before = [0]
     for s, _ in page.blocks:
         before.append(before[-1] + (s == scope))
-    return [t for s, t in page.blocks if s == scope], [(h, before[a], before[b]) for h, a, b in page.subtrees]
+    return [t for s, t in page.blocks if s == scope], [(h, before[a], before[b], prose) for h, a, b, prose in page.subtrees if before[a] < before[b]]
 
 
-_PARSED = "article bigint, blocks array<string>, subtrees array<struct<hash:bigint,first:bigint,end:bigint>>"
+_PARSED = "article bigint, blocks array<string>, subtrees array<struct<hash:bigint,first:bigint,end:bigint,prose:boolean>>"
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +177,10 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for html in part.column("html"):
                 texts, found = article_blocks(html.as_py())
                 blocks.append(texts)
-                subtrees.append([{"hash": h, "first": a, "end": b} for h, a, b in dict.fromkeys(found)])
+                subtrees.append([{"hash": h, "first": a, "end": b, "prose": prose} for h, a, b, prose in dict.fromkeys(found)])
                 digest = hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8)
                 articles.append(int.from_bytes(digest.digest(), "little", signed=True))
-            parts = pa.struct([("hash", pa.int64()), ("first", pa.int64()), ("end", pa.int64())])
+            parts = pa.struct([("hash", pa.int64()), ("first", pa.int64()), ("end", pa.int64()), ("prose", pa.bool_())])
             new = [pa.array(articles, pa.int64()), pa.array(blocks, pa.list_(pa.string())), pa.array(subtrees, pa.list_(parts))]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=[*part.schema.names[:-1], "article", "blocks", "subtrees"])
 
@@ -192,12 +199,16 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url: str = "url", ht
     seen = parsed.select("host", "article", F.explode("subtrees.hash").alias("hash")).distinct()
     often = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_ARTICLES)
     hosts = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
-    template = often.join(hosts, "host").where(F.col("n") >= F.col("articles") * MIN_SHARE)
-    # only subtrees that cover text of the article can change it
-    touching = F.filter("subtrees", lambda s: s["first"] < s["end"])
-    plain = parsed.where(F.size(touching) == 0).select(id_column, url, F.array_join("blocks", "\n").alias("text"))
-    mixed = parsed.where(F.size(touching) > 0)
-    parts = mixed.select("row", "host", F.explode(touching).alias("s")).select("row", "host", "s.*").distinct()
-    deleted = parts.join(template, ["host", "hash"]).groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("deleted"))
-    stays = F.filter("blocks", lambda _, k: ~F.exists(F.coalesce("deleted", F.array()), lambda d: (d["first"] <= k) & (k < d["end"])))
-    return plain.union(mixed.join(deleted, "row", "left").select(id_column, url, F.array_join(stays, "\n").alias("text")))
+    # both written first, so that a few templates and deletions do not move all pages
+    template = written(often.join(hosts, "host").where(F.col("n") >= F.col("articles") * MIN_SHARE), "template")
+    parts = parsed.select("row", "host", F.explode("subtrees").alias("s")).select("row", "host", "s.*")
+    met = parts.join(template, ["host", "hash"]).where(~F.col("prose") | (F.col("n") >= F.col("articles") * MIN_PROSE_SHARE))
+    deleted = written(met.groupBy("row").agg(F.collect_set(F.struct("first", "end", "prose")).alias("deleted")), "deletions")
+
+    def without(ranges: Column) -> Column:
+        return F.array_join(F.filter("blocks", lambda _, k: ~F.exists(ranges, lambda d: (d["first"] <= k) & (k < d["end"]))), "\n")
+
+    ranges = F.coalesce("deleted", F.array())
+    clean, cautious = without(ranges), without(F.filter(ranges, lambda d: ~d["prose"]))
+    text = F.when(F.col("deleted").isNull(), F.array_join("blocks", "\n")).when(F.length(clean) * 2 >= F.length(cautious), clean).otherwise(cautious)
+    return parsed.join(deleted, "row", "left").select(id_column, url, text.alias("text"))

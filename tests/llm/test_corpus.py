@@ -162,6 +162,22 @@ def test_article_text_under_headings_with_common_words_stays():
     assert page_text.article_blocks(html)[0] == ["Head", "Body"]
 
 
+def test_template_inside_articles(spark):
+    rng = random.Random(9)
+    article = "<article><h2 id='related-work'>Related work {0}</h2><section id='search-and-rescue'><p>{1}</p></section>{2}<div>Read our app {3}</div></article>"
+    rows, texts = [], []
+    for i in range(60):
+        own, quoted = " ".join(words(rng, 30)), "<p>A quotation</p>" if i < 6 else ""
+        rows.append((i, "http://h.example/", article.format(i, own, quoted, "now")))
+        texts.append(f"Related work {i}\n{own}" + "\nA quotation" * (i < 6))
+    long = [" ".join(words(rng, 40)) for _ in range(3)]
+    for i in range(60, 68):  # one article in several versions
+        rows.append((i, "http://v.example/", "<article>" + "".join(f"<p>{t}</p>" for t in [*long, f"version {i}"]) + "</article>"))
+        texts.append("\n".join([*long, f"version {i}"]))
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert [found[i] for i in range(68)] == texts
+
+
 def test_quotation_on_a_few_pages_of_a_large_host_stays(spark):
     rows = [(i, "http://h.example/", f"<body><div>Menu</div><p>Text number {i}</p>" + "<div>A quotation</div>" * (i < 5)) for i in range(100)]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
