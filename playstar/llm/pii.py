@@ -3,10 +3,12 @@
 Mail addresses, IP addresses, card numbers and phone numbers of regular form are found
 by rule.  They then seed a search for identifiers in irregular form ("call 555 01 99"):
 
-* an occurrence is a token with a digit or ``@``; its pattern is the two words before it;
+* an occurrence is a known entity or another token with a digit or ``@``, where
+  neighbouring groups of digits are one token; its pattern is the two words before it;
 * patterns and the tokens they precede form a weighted graph.  A pattern is as reliable
   as the tokens it was seen with, a token as the patterns it was seen behind.  The known
-  entities start as certain, and the scores are passed to and fro a few times;
+  entities start as certain, and the scores are passed to and fro a few times.  What
+  has become certain leads to new patterns in the next pass;
 * tokens behind reliable patterns are reported with the pattern's kind.
 
 Spans count characters, ends excluded.  NULL text counts as empty.
@@ -27,9 +29,10 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_TOKEN = r"(?<!\S)(?:\+[0-9][\x20().0-9-]+[0-9]|[^\s0-9@]*+[0-9@])\S*+"
+#: Neighbouring groups of digits are one token.
+_TOKEN = r"(?<!\S)(?:\+[0-9][\x20().0-9-]+[0-9]\S*+|\(?[0-9][().0-9-]*+(?:\x20\(?[0-9][().0-9-]*+(?=[\s,;:!?]|$))++|[^\s0-9@]*+[0-9@]\S*+)"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-ROUNDS, MIN_SEEDS, MIN_SCORE = 3, 3, 0.8
+ROUNDS, MIN_SEEDS, MIN_SCORE, MIN_LENGTH = 3, 3, 0.8, 6
 
 
 def _digits(match: Column) -> Column:
@@ -83,17 +86,16 @@ def regular_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def _occurrences(text: Column) -> Column:
-    """(start, match, before) of every token with a digit or ``@``; before are the two words in front of it."""
-    found = F.transform(
-        _located(text, _TOKEN),
-        lambda m: F.struct(
-            m["start"].alias("start"),
-            F.regexp_replace(m["match"], r"[^\p{L}\p{N})]+$", "").alias("match"),
-            F.regexp_extract(F.substring(text, F.greatest(m["start"] - 59, F.lit(1)), F.least(m["start"], F.lit(60))), r"(\S+\s+\S+)\s*$", 1).alias("before"),
-        ),
-    )
-    return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast("array<struct<start:int,match:string,before:string>>"))
+def _occurrences(text: Column, regular: Column) -> Column:
+    """(start, match, before, kind) of every regular entity and every other token; before are the two words in front of it."""
+    def occurrence(start: Column, match: Column, kind: Column) -> Column:
+        ahead = F.substring(text, F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60)))
+        return F.struct(start.alias("start"), match.alias("match"), F.regexp_extract(ahead, r"(\S+\s+\S+)\s*$", 1).alias("before"), kind.alias("kind"))
+
+    known = F.transform(regular, lambda s: occurrence(s["start"], F.substring(text, s["start"] + 1, s["end"] - s["start"]), s["kind"]))
+    apart = F.filter(_located(text, _TOKEN), lambda m: ~F.exists(regular, lambda s: (s["start"] < m["start"] + F.length(m["match"])) & (m["start"] < s["end"])))
+    others = F.transform(apart, lambda m: occurrence(m["start"], F.regexp_replace(m["match"], r"[^\p{L}\p{N})]+$", ""), F.lit(None).cast("int")))
+    return F.when(text.rlike("[0-9@]"), F.concat(known, others)).otherwise(F.array().cast("array<struct<start:int,match:string,before:string,kind:int>>"))
 
 
 def reliable_patterns(occurrences: DataFrame) -> DataFrame:
@@ -101,19 +103,22 @@ def reliable_patterns(occurrences: DataFrame) -> DataFrame:
 
     ``occurrences`` has (before, match, kind), kind NULL where the match is not known.
     """
-    edges = written(occurrences.where("before != '' and match != ''").groupBy("before", "match", "kind").agg(F.count("*").alias("n")), "contexts")
-    seeds = edges.where("kind is not null").select("match", "kind").distinct().withColumn("score", F.lit(1.0))
-    kinds = edges.where("kind is not null").groupBy("before", "kind").agg(F.count_distinct("match").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    # only patterns that some known entities follow can become reliable
-    links = written(edges.groupBy("before", "match").agg(F.sum("n").alias("n")).join(kinds, "before"), "contexts")
-    known = links.join(seeds, ["match", "kind"], "left").withColumn("seed", F.col("score")).fillna(0.0, ["score"])
-    for _ in range(ROUNDS):
-        patterns = known.groupBy("before", "kind").agg((F.sum("score") / F.count("*")).alias("trust"))
-        matches = known.join(patterns, ["before", "kind"]).groupBy("match", "kind").agg((F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("learned"))
-        scored = known.join(matches, ["match", "kind"]).select("before", "match", "kind", "n", "seed", F.coalesce("seed", "learned").alias("score"))
-        known = written(scored, "contexts")
-    trust = known.groupBy("before", "kind").agg((F.sum("score") / F.count("*")).alias("trust")).where(F.col("trust") >= MIN_SCORE)
-    return trust.groupBy("before").agg(F.max_by("kind", "trust").alias("kind"))
+    grouped = occurrences.where("before != '' and match != ''").groupBy("before", "match").agg(F.count("*").alias("n"), F.max("kind").alias("known"))
+    edges = written(grouped, "contexts")
+    sizes = edges.groupBy("before").agg(F.count("*").alias("matches")).where(F.col("matches") >= MIN_SEEDS)
+    seeds = edges.where("known is not null").select("match", F.col("known").alias("kind")).distinct().withColumn("score", F.lit(1.0))
+    scores = seeds
+    for k in range(ROUNDS + 1):
+        # a match that is certain by now induces patterns like a known one, unless it is so short that it stands for anything
+        certain = (F.col("score") >= MIN_SCORE) & (F.length("match") >= MIN_LENGTH)
+        behind = edges.join(scores, "match").groupBy("before", "kind").agg(F.sum("score").alias("sum"), F.count_if(certain).alias("certain"))
+        trust = (F.col("sum") / F.col("matches")).alias("trust")
+        patterns = written(behind.where(F.col("certain") >= MIN_SEEDS).join(sizes, "before").select("before", "kind", trust), "patterns")
+        if k < ROUNDS:
+            learned = edges.where("known is null").join(patterns, "before").groupBy("match", "kind")
+            means = learned.agg((F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score"))
+            scores = written(seeds.union(means.join(seeds, ["match", "kind"], "left_anti")), "matches")
+    return patterns.where(F.col("trust") >= MIN_SCORE).groupBy("before").agg(F.max_by("kind", "trust").alias("kind"))
 
 
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -124,12 +129,9 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     rest = [c for c in docs.columns if c not in (text, "regular", "spans")]
     full = F.coalesce(F.col(text), F.lit(""))
     row = F.md5(F.concat_ws("\n", F.to_json(F.struct(*rest)), full))
-    found = docs.select(*rest, row.alias("_row"), regular_spans(full).alias("regular"), _occurrences(full).alias("_tokens"))
-    found = written(found, "entities")
-    tokens = found.select("_row", "regular", F.explode("_tokens").alias("t")).select("_row", "regular", "t.*")
-    tokens = tokens.withColumn("end", F.col("start") + F.length("match"))
-    inside = F.filter("regular", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
-    tokens = tokens.withColumn("kind", F.get(inside, F.lit(0))["kind"]).drop("regular")
+    found = docs.select(*rest, row.alias("_row"), full.alias("_text"), regular_spans(full).alias("regular"))
+    found = written(found.withColumn("_tokens", _occurrences(F.col("_text"), F.col("regular"))).drop("_text"), "entities")
+    tokens = found.select("_row", F.explode("_tokens").alias("t")).select("_row", "t.*").withColumn("end", F.col("start") + F.length("match"))
     patterns = reliable_patterns(tokens.select("before", "match", "kind"))
     new = tokens.where("kind is null").drop("kind").join(patterns, "before")
     more = new.distinct().groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("_more"))

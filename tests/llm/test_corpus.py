@@ -98,6 +98,18 @@ def test_personal_data(spark):
     assert clean[14] == "call [PHONE], pay [CARD]" and clean[16] is None
 
 
+def test_personal_data_in_groups_of_digits_and_in_contexts_without_regular_forms(spark):
+    # all numbers are made up
+    texts = [f"please phone +1 017 555 77{i} today" for i in range(10, 40)]
+    texts += [f"please phone 555 01 9{i} today" for i in range(5)] + [f"reach me 555 01 9{i}, thanks" for i in range(5)]
+    texts += ["now reach me 444 02 77", "we counted 12 15 birds"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {r.doc_id: r.text for r in pii.without_personal_data(docs).collect()}
+    assert {clean[i] for i in range(35)} == {"please phone [PHONE] today"}
+    assert {clean[i] for i in range(35, 40)} == {"reach me [PHONE], thanks"}
+    assert clean[40] == "now reach me [PHONE]" and clean[41] == texts[41]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     tokenizer = tokenizer_json()
     rng = random.Random(1)
