@@ -2,7 +2,8 @@
 
 The terms of a text are its distinct words and the beginnings of its longer words
 (inflected and compound words share evidence that way), hashed to ``2**TERM_BITS``
-numbers.  Terms that toxic labels clearly favour or avoid are kept.  For these the
+numbers.  Terms that toxic labels clearly favour or avoid are kept, and so are terms
+that do so only among the texts with some kept term.  For these the
 machine learns a weight and a short vector each; the product of two terms' vectors
 is the weight of their meeting in one text, so an insult beside the mention of a
 group can count for more than both alone.
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.llm.tables import written
-from playstar.llm.words import LETTERS, Words, mix, span_hashes, word_slices
+from playstar.llm.words import LETTERS, Words, mix, run_indices, span_hashes, word_slices
 
 TERM_BITS = 22
 #: Bytes of a longer word's beginning that are terms of their own.
@@ -30,6 +31,8 @@ PREFIXES = (4, 5, 6, 7, 8)
 MAX_TRAINING_TEXTS = 20_000
 #: Texts that must hold a term, and the standard deviations its toxic share must lie from the mean, to keep it.
 MIN_TEXTS, MIN_DEVIATION = 4, 5.0
+#: Meetings of terms that a task counts at once.
+PAIRS_AT_ONCE = 1 << 18
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 4, 30, 64, 0.2, 1e-3
 
 
@@ -110,6 +113,31 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n_texts[term]), pa.array(n_toxic[term])], names=["term", "n_texts", "n_toxic"])
 
 
+def _pair_batches(slots, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(label, text) to (pair, n_texts, n_toxic) of the texts that hold a kept and a frequent term; pair is slot and term in one number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = np.asarray(batch.column(0), np.int64)
+            for first, w in word_slices(batch.column(1), LETTERS):
+                texts, term = distinct(*hashed_terms(w))
+                on = frequent.value[term]
+                texts, term = texts[on], term[on]
+                holders, slot = kept(slots.value, w)
+                start, end = np.searchsorted(texts, holders), np.searchsorted(texts, holders, "right")
+                n = end - start
+                total = np.cumsum(n)
+                cuts = np.searchsorted(total, np.arange(PAIRS_AT_ONCE, total[-1] if len(n) else 0, PAIRS_AT_ONCE))
+                for part in np.split(np.arange(len(n)), cuts):
+                    beside = np.repeat(start[part], n[part]) + run_indices(n[part])
+                    pair, group = np.unique(np.repeat(slot[part], n[part]) << TERM_BITS | term[beside], return_inverse=True)
+                    n_toxic = np.bincount(group, labels[texts[beside] + first] == 1, len(pair)).astype(np.int64)
+                    n_texts = np.bincount(group, minlength=len(pair))
+                    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n_texts), pa.array(n_toxic)], names=["pair", "n_texts", "n_toxic"])
+
+    return run
+
+
 def _kept_batches(slots) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(label, text) to (label, slots of the kept terms)."""
 
@@ -133,6 +161,13 @@ def kept(slots: np.ndarray, w: Words) -> tuple[np.ndarray, np.ndarray]:
     return distinct(texts[on], slot[on].astype(np.int64))
 
 
+def _slots(terms: np.ndarray) -> np.ndarray:
+    """The place of each hashed term in ``terms``, or -1."""
+    slots = np.full(1 << TERM_BITS, -1, np.int32)
+    slots[terms] = np.arange(len(terms))
+    return slots
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
     """The machine fitted on labelled texts; rows without an id, label or text teach nothing."""
     rated = labels.where(F.col(label).isNotNull()).groupBy(id_column).agg(F.max(label).cast("int").alias("label"))
@@ -143,12 +178,23 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     size = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     mean = min(max(size.toxic / max(1, size.n), 1e-3), 1 - 1e-3)
     counted = sample.mapInArrow(_count_batches, "term bigint, n_texts bigint, n_toxic bigint").groupBy("term")
-    seen = counted.agg(F.sum("n_texts").alias("n"), F.sum("n_toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
-    far = F.abs(F.col("toxic") - F.col("n") * mean) >= MIN_DEVIATION * F.sqrt(F.col("n") * mean * (1 - mean))
-    slots = np.full(1 << TERM_BITS, -1, np.int32)
-    terms = sorted(r.term for r in seen.where(far).select("term").collect())  # fewer than 2**TERM_BITS
-    slots[terms] = np.arange(len(terms))
-    shared = docs.sparkSession.sparkContext.broadcast(slots)
+    seen = counted.agg(F.sum("n_texts").alias("n"), F.sum("n_toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS).toArrow()  # fewer than 2**TERM_BITS
+    term, n, toxic = (np.asarray(seen.column(k), np.int64) for k in ("term", "n", "toxic"))
+    far = np.abs(toxic - n * mean) >= MIN_DEVIATION * np.sqrt(n * mean * (1 - mean))
+    context = docs.sparkSession.sparkContext
+    alone = np.sort(term[far])
+    frequent = np.zeros(1 << TERM_BITS, bool)
+    frequent[term] = True
+    # the toxic share among the texts of each kept term
+    share_of = ((toxic + 1) / (n + 2))[far][np.argsort(term[far])]
+    shares = docs.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(alone)), "mean": share_of}))
+    pairs = sample.mapInArrow(_pair_batches(context.broadcast(_slots(alone)), context.broadcast(frequent)), "pair bigint, n_texts bigint, n_toxic bigint")
+    met = pairs.groupBy("pair").agg(F.sum("n_texts").alias("n"), F.sum("n_toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
+    met = met.withColumn("slot", F.shiftright("pair", TERM_BITS)).join(F.broadcast(shares), "slot")  # a row per kept term
+    apart = F.abs(F.col("toxic") - F.col("n") * F.col("mean")) >= MIN_DEVIATION * F.sqrt(F.col("n") * F.col("mean") * (1 - F.col("mean")))
+    beside = met.where(apart).select((F.col("pair") % (1 << TERM_BITS)).alias("term")).distinct().toArrow()  # fewer than 2**TERM_BITS
+    slots = _slots(np.union1d(alone, np.asarray(beside.column("term"), np.int64)))
+    shared = context.broadcast(slots)
     found = sample.mapInArrow(_kept_batches(shared), "label int, slots array<int>").toArrow()
     order = [np.asarray(x.values, np.int64) for x in found.column("slots")] if found.num_rows else []
     return fit(slots, order, np.asarray(found.column("label"), np.float64))

@@ -225,6 +225,18 @@ def test_lists_as_of_the_fetch_time(spark):
     assert found == {4: None, 5: "bad.example", 8: "bad.example", 9: "example", 0: None}
 
 
+def test_toxicity_of_a_word_that_is_neutral_alone(spark):
+    rng = random.Random(10)
+    rows = []
+    for i in range(2400):  # toxic only where both words meet; "groupname" alone says nothing
+        own = [["ambiguous", "groupname"], ["ambiguous"], ["ambiguous"]][i % 12] if i % 12 < 3 else ["groupname"]
+        rows.append((i, " ".join(words(rng, 20) + own), int(i % 12 == 0)))
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.where("doc_id < 1800").select("doc_id", "toxic"))
+    found = table.where("doc_id >= 1800").select("toxic", toxicity.toxicity_score(model, spark)("text").alias("score")).collect()
+    assert sum((r.score >= 0.5) == r.toxic for r in found) >= 0.98 * len(found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, 50) + (["nastyword"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
