@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.llm import decontamination, near_duplicates, packing, page_text, pii, quality, sharding, toxicity, warc
+from playstar.llm import decontamination, near_duplicates, packing, page_text, pii, quality, secrets, sharding, toxicity, warc
 from playstar.session import run_dir
 from playstar.sources.tables import read_table
 
@@ -87,6 +87,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and spans of known form, and all spans."""
+    found = read_table(spark, folder, "documents").select("doc_id", secrets.secrets("text").alias("found")).select("doc_id", "found.*")
+    count = lambda k: F.size(F.filter("regular", lambda s: s["kind"] == k)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secrets.span_list("regular").cast("binary"), 256).alias("base_sha256"), secrets.span_list("spans").alias("spans"),
+    )
+
+
 def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The capture history read back from WARC files that hold every page."""
     path = run_dir(spark, "archives")
