@@ -2,9 +2,10 @@
 
 The terms of a text are its distinct words and the beginnings of its longer words
 (inflected and compound words share evidence that way), hashed to ``2**TERM_BITS``
-numbers.  Terms that toxic labels clearly favour or avoid are kept, and so are terms
-that do so only among the texts with some kept term.  For these the
-machine learns a weight and a short vector each; the product of two terms' vectors
+numbers.  Terms that toxic labels clearly favour or avoid are kept.  A first machine over
+these scores the training texts, and terms whose texts are clearly more or less toxic than it
+expects are kept too: they say little alone, but much beside the others.  For each term the
+machine learns a weight and a short vector; the product of two terms' vectors
 is the weight of their meeting in one text, so an insult beside the mention of a
 group can count for more than both alone.
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.llm.tables import written
-from playstar.llm.words import LETTERS, Words, mix, run_indices, span_hashes, word_slices
+from playstar.llm.words import LETTERS, Words, mix, span_hashes, word_slices
 
 TERM_BITS = 22
 #: Bytes of a longer word's beginning that are terms of their own.
@@ -31,8 +32,10 @@ PREFIXES = (4, 5, 6, 7, 8)
 MAX_TRAINING_TEXTS = 20_000
 #: Texts that must hold a term, and the standard deviations its toxic share must lie from the mean, to keep it.
 MIN_TEXTS, MIN_DEVIATION = 4, 5.0
-#: Meetings of terms that a task counts at once.
-PAIRS_AT_ONCE = 1 << 18
+#: A machine is never taken to be surer of its own training texts than this; else one odd text would make all its terms stand out.
+MIN_DOUBT = 0.02
+#: The first pass keeps terms that say something alone, the second those that do so beside them.
+PASSES = 2
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 4, 30, 64, 0.2, 1e-3
 
 
@@ -100,40 +103,25 @@ def fit(slots: np.ndarray, lists: list[np.ndarray], labels: np.ndarray, seed: in
     return model
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(label, text) to (term, number of texts, number of toxic texts), a row per term and task."""
-    n_texts, n_toxic = np.zeros(1 << TERM_BITS, np.int64), np.zeros(1 << TERM_BITS, np.int64)
-    for batch in batches:
-        labels = np.asarray(batch.column(0), np.int64)
-        for first, w in word_slices(batch.column(1), LETTERS):
-            texts, term = distinct(*hashed_terms(w))
-            n_texts += np.bincount(term, minlength=1 << TERM_BITS)
-            n_toxic += np.bincount(term[labels[texts + first] == 1], minlength=1 << TERM_BITS)
-    term = np.flatnonzero(n_texts)
-    yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n_texts[term]), pa.array(n_toxic[term])], names=["term", "n_texts", "n_toxic"])
+def _surprise_batches(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(label, text) to (term, n_texts, excess, variance), a row per term and task.
 
-
-def _pair_batches(slots, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(label, text) to (pair, n_texts, n_toxic) of the texts that hold a kept and a frequent term; pair is slot and term in one number."""
+    ``excess`` is by how many more texts with the term are toxic than ``model`` expects, ``variance`` that of the expectation.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_texts, excess, variance = np.zeros(1 << TERM_BITS, np.int64), np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
         for batch in batches:
-            labels = np.asarray(batch.column(0), np.int64)
+            labels = np.asarray(batch.column(0), np.float64)
             for first, w in word_slices(batch.column(1), LETTERS):
+                n = len(w.offsets) - 1
+                expected = logistic(raw_scores(model.value, *kept(model.value.slots, w), n)[0]).clip(MIN_DOUBT, 1 - MIN_DOUBT)
                 texts, term = distinct(*hashed_terms(w))
-                on = frequent.value[term]
-                texts, term = texts[on], term[on]
-                holders, slot = kept(slots.value, w)
-                start, end = np.searchsorted(texts, holders), np.searchsorted(texts, holders, "right")
-                n = end - start
-                total = np.cumsum(n)
-                cuts = np.searchsorted(total, np.arange(PAIRS_AT_ONCE, total[-1] if len(n) else 0, PAIRS_AT_ONCE))
-                for part in np.split(np.arange(len(n)), cuts):
-                    beside = np.repeat(start[part], n[part]) + run_indices(n[part])
-                    pair, group = np.unique(np.repeat(slot[part], n[part]) << TERM_BITS | term[beside], return_inverse=True)
-                    n_toxic = np.bincount(group, labels[texts[beside] + first] == 1, len(pair)).astype(np.int64)
-                    n_texts = np.bincount(group, minlength=len(pair))
-                    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n_texts), pa.array(n_toxic)], names=["pair", "n_texts", "n_toxic"])
+                np.add.at(n_texts, term, 1)
+                np.add.at(excess, term, (labels[first : first + n] - expected)[texts])
+                np.add.at(variance, term, (expected * (1 - expected))[texts])
+        term = np.flatnonzero(n_texts)
+        yield pa.RecordBatch.from_arrays([pa.array(x[term] if k else term) for k, x in enumerate((term, n_texts, excess, variance))], names=["term", "n_texts", "excess", "variance"])
 
     return run
 
@@ -168,6 +156,25 @@ def _slots(terms: np.ndarray) -> np.ndarray:
     return slots
 
 
+def surprising_terms(sample: DataFrame, model: Model) -> np.ndarray:
+    """The hashed terms whose texts are clearly more or less toxic than ``model`` expects of them."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+    counted = sample.mapInArrow(_surprise_batches(shared), "term bigint, n_texts bigint, excess double, variance double").groupBy("term")
+    sums = counted.agg(F.sum("n_texts").alias("n"), F.sum("excess").alias("excess"), F.sum("variance").alias("variance"))
+    far = F.abs("excess") >= MIN_DEVIATION * F.sqrt("variance")
+    found = sums.where((F.col("n") >= MIN_TEXTS) & far).select("term").toArrow()  # fewer than 2**TERM_BITS
+    shared.unpersist()
+    return np.sort(np.asarray(found.column("term"), np.int64))
+
+
+def fitted(sample: DataFrame, terms: np.ndarray) -> Model:
+    """The machine over these terms, fitted on ``sample`` (label, text)."""
+    slots = _slots(terms)
+    found = sample.mapInArrow(_kept_batches(sample.sparkSession.sparkContext.broadcast(slots)), "label int, slots array<int>").toArrow()
+    lists = [np.asarray(x.values, np.int64) for x in found.column("slots")] if found.num_rows else []
+    return fit(slots, lists, np.asarray(found.column("label"), np.float64))
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
     """The machine fitted on labelled texts; rows without an id, label or text teach nothing."""
     rated = labels.where(F.col(label).isNotNull()).groupBy(id_column).agg(F.max(label).cast("int").alias("label"))
@@ -175,29 +182,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     chosen = rated.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = docs.select(id_column, text).where(F.col(text).isNotNull())
     sample = written(rows.join(F.broadcast(chosen), id_column).select("label", text), "labelled")  # about MAX_TRAINING_TEXTS rows
-    size = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
-    mean = min(max(size.toxic / max(1, size.n), 1e-3), 1 - 1e-3)
-    counted = sample.mapInArrow(_count_batches, "term bigint, n_texts bigint, n_toxic bigint").groupBy("term")
-    seen = counted.agg(F.sum("n_texts").alias("n"), F.sum("n_toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS).toArrow()  # fewer than 2**TERM_BITS
-    term, n, toxic = (np.asarray(seen.column(k), np.int64) for k in ("term", "n", "toxic"))
-    far = np.abs(toxic - n * mean) >= MIN_DEVIATION * np.sqrt(n * mean * (1 - mean))
-    context = docs.sparkSession.sparkContext
-    alone = np.sort(term[far])
-    frequent = np.zeros(1 << TERM_BITS, bool)
-    frequent[term] = True
-    # the toxic share among the texts of each kept term
-    share_of = ((toxic + 1) / (n + 2))[far][np.argsort(term[far])]
-    shares = docs.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(alone)), "mean": share_of}))
-    pairs = sample.mapInArrow(_pair_batches(context.broadcast(_slots(alone)), context.broadcast(frequent)), "pair bigint, n_texts bigint, n_toxic bigint")
-    met = pairs.groupBy("pair").agg(F.sum("n_texts").alias("n"), F.sum("n_toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
-    met = met.withColumn("slot", F.shiftright("pair", TERM_BITS)).join(F.broadcast(shares), "slot")  # a row per kept term
-    apart = F.abs(F.col("toxic") - F.col("n") * F.col("mean")) >= MIN_DEVIATION * F.sqrt(F.col("n") * F.col("mean") * (1 - F.col("mean")))
-    beside = met.where(apart).select((F.col("pair") % (1 << TERM_BITS)).alias("term")).distinct().toArrow()  # fewer than 2**TERM_BITS
-    slots = _slots(np.union1d(alone, np.asarray(beside.column("term"), np.int64)))
-    shared = context.broadcast(slots)
-    found = sample.mapInArrow(_kept_batches(shared), "label int, slots array<int>").toArrow()
-    order = [np.asarray(x.values, np.int64) for x in found.column("slots")] if found.num_rows else []
-    return fit(slots, order, np.asarray(found.column("label"), np.float64))
+    terms = np.empty(0, np.int64)
+    model = fitted(sample, terms)  # expects the mean everywhere
+    for _ in range(PASSES):
+        terms = np.union1d(terms, surprising_terms(sample, model))
+        model = fitted(sample, terms)
+    return model
 
 
 def toxicity_score(model: Model, spark: SparkSession) -> Callable[[str], Column]:
