@@ -8,9 +8,12 @@ UTC part whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_MS = 86_400_000
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -30,6 +33,26 @@ def utc_date(ms: Column | str) -> Column:
     return F.to_date(epoch_ms_to_timestamp(ms))
 
 
+def day_number(ms: Column | str) -> Column:
+    """Days from the epoch to an epoch-millisecond value, rounded down."""
+    return F.call_function("div", _col(ms) - F.pmod(_col(ms), F.lit(DAY_MS)), F.lit(DAY_MS))
+
+
+def in_days(ms: Column | str, days: Iterable[int | None]) -> Column:
+    """True for values within the days of these numbers; None stands for NULL values.
+
+    Days in a row make one range, which scans can skip files by.
+    """
+    days = set(days)
+    known = sorted(days - {None})
+    found = _col(ms).isNull() if None in days else F.lit(False)
+    starts = [d for d in known if d - 1 not in days]
+    ends = [d for d in known if d + 1 not in days]
+    for start, end in zip(starts, ends):
+        found = found | ((_col(ms) >= start * DAY_MS) & (_col(ms) < (end + 1) * DAY_MS))
+    return found
+
+
 def utc_hour_start(ms: Column | str) -> Column:
     """UTC hour of an epoch-millisecond value, as a zone-free timestamp."""
     seconds = F.call_function("div", _col(ms).cast("bigint"), F.lit(1000))

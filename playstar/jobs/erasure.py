@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from playstar.jobs.star_jobs import LOAD_SONGPLAYS_FACT_SQL
 from playstar.plans import star
 from playstar.schemas import STAGING_EVENTS
+from playstar.sinks import staged_log
 from playstar.sinks.fact import PARTITION, create_fact_table, fact_upsert, read_fact
 from playstar.sinks.loads import dimension_replace, staging_append
-from playstar.sinks.partitioned import merge_into_partitions
+from playstar.sinks.partitioned import delete_rows
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources import tables
+from playstar.streaming.star_stream import USERS_STATE
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 
@@ -25,22 +27,25 @@ def cancelled_users(events: DataFrame) -> DataFrame:
 def erase_users(wh: Warehouse, users: DataFrame) -> None:
     """Remove all rows of ``users`` (user_id) from songplays, users and staging_events; rows without a user stay.
 
-    Only the fact's partitions that hold such rows are rewritten.  The staged log, which names
+    Only the partitions that hold such rows are rewritten.  A recurring load also remembers the users, so that no
+    later load of the same log files brings them back.  The staged log, which may name
     the users to erase, comes last, so a run that stopped can be repeated.
     """
     ids = wh.scratch_name("erased")
     try:
         users.write.saveAsTable(wh.qualified(ids), format="parquet")
         erased = wh.read(ids)
-        rows = wh.read("songplays").join(erased, "user_id", "left_semi")
-        merge_into_partitions(wh, "songplays", rows, PARTITION, lambda current, _: current.join(erased, "user_id", "left_anti"))
-        # an overwrite leaves a partition alone for which it has no rows: nobody else played on these dates
-        for day in [r[0] for r in wh.read("songplays").join(erased, "user_id", "left_semi").select(PARTITION).distinct().collect()]:
-            value = "null" if day is None else f"DATE'{day}'"
-            wh.spark.sql(f"ALTER TABLE {wh.qualified('songplays')} DROP PARTITION ({PARTITION} = {value})")
-        for table in ("users", "staging_events"):
+        recurring = wh.exists(staged_log.OBJECTS)
+        if recurring:
+            new = erased.select(F.col("user_id").cast("int")).join(wh.read(staged_log.ERASED), "user_id", "left_anti")
+            new.write.insertInto(wh.qualified(staged_log.ERASED))
+            wh.drop(USERS_STATE)  # the next load builds it from the events that stay
+        delete_rows(wh, "songplays", PARTITION, erased, "user_id")
+        for table in ("users",) if recurring else ("users", "staging_events"):
             kept = wh.read(table)
             dimension_replace(wh, table, kept.join(erased, "user_id", "left_anti").select(*kept.columns))
+        if recurring:
+            delete_rows(wh, staged_log.EVENTS, "load_id", erased, "user_id")
     finally:
         wh.drop(ids)
 

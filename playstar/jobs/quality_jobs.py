@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstar import quality
 from playstar.plans import star
+from playstar.sinks.loads import dimension_replace
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources import tables
 
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 def quality_check_job(wh: Warehouse, checks: list[quality.SqlCheck], report_table: str = "dq_report") -> DataFrame:
     """Run every SQL check over the warehouse's tables, write the report to ``report_table``, then raise if any check failed."""
     report = quality.run_sql_checks(wh.spark, checks, wh.query)
-    report.write.mode("overwrite").saveAsTable(wh.qualified(report_table), format="parquet")
+    dimension_replace(wh, report_table, report)
     written = wh.read(report_table)
     quality.enforce(written)
     return written
@@ -33,9 +34,7 @@ def quality_check_job(wh: Warehouse, checks: list[quality.SqlCheck], report_tabl
 def null_check_job(wh: Warehouse, star_tables: dict[str, DataFrame], report_table: str = "null_check_report") -> DataFrame:
     """Run the five NULL checks (one aggregate per table), write the report, raise on any NULL."""
     results = quality.null_checks(star_tables)
-    quality.null_check_report(wh.spark, results).write.mode("overwrite").saveAsTable(
-        wh.qualified(report_table), format="parquet"
-    )
+    dimension_replace(wh, report_table, quality.null_check_report(wh.spark, results))
     quality.enforce_null_checks(results)
     return wh.read(report_table)
 
@@ -60,7 +59,7 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     checks = quality.checks_from_table(tables.quality_checks(spark, folder))
     wh = Warehouse.fresh(spark, "quality_checks")
     for name, rows in star_tables.items():
-        rows.write.saveAsTable(wh.qualified(name), format="parquet")
+        dimension_replace(wh, name, rows)
     return _gated(quality_check_job, wh, "dq_report", checks)
 
 

@@ -23,12 +23,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playstar import quality
+from playstar.jobs import catalogue
 from playstar.jobs.staging import (
     DEFAULT_LOG_PREFIXES,
     hour_prefixes,
-    load_staging_events,
     load_staging_songs,
 )
 from playstar.plans import listening, star
@@ -39,14 +40,19 @@ from playstar.schemas import (
     TIME_SPEC,
     USERS_SPEC,
 )
+from playstar.sinks import staged_log
 from playstar.sinks.fact import create_fact_table, fact_upsert, read_fact
 from playstar.sinks.loads import LoadResult, create_typed_tables, dimension_replace, table_reset
-from playstar.sinks.warehouse import Warehouse, partitioned_by
+from playstar.sinks.warehouse import Warehouse
 from playstar.sources import tables
 from playstar.sources.json_staging import parse_lines, paths_from_table, strict_rows
 from playstar.sources.landing import LOG_KEY_TEMPLATE, SONG_PREFIX, render_key, select_objects
+from playstar.streaming import star_stream
 
-STAR_TABLES = ("songplays", "users", "songs", "artists", "time", "staging_events", "staging_songs")
+STAR_TABLES = (
+    "songplays", "users", "songs", "artists", "time", "staging_events", "staging_songs",
+    staged_log.OBJECTS, staged_log.PUBLISHED, catalogue.MATCHED, star_stream.USERS_STATE,
+)
 DIMENSION_SPECS = {"users": USERS_SPEC, "songs": SONGS_SPEC, "artists": ARTISTS_SPEC, "time": TIME_SPEC}
 
 
@@ -82,14 +88,11 @@ def star_null_checks(wh: Warehouse) -> list[tuple]:
     return quality.null_checks({t: wh.read(t) for t in ("users", "artists", "songs", "time")})
 
 
-def publish_star(
-    wh: Warehouse, typed: bool = False, events: DataFrame | None = None
-) -> dict[str, LoadResult]:
-    """Upsert the fact from all staged events and rebuild the dimensions, then gate on the NULL checks.
+def update_star(wh: Warehouse, typed: bool = False, events: DataFrame | None = None) -> dict[str, LoadResult]:
+    """Upsert the fact from all staged events and rebuild the dimensions.
 
     ``events`` defaults to the staging_events table.  The dimensions read only
-    staging, not the fact, so the upsert and the dimension loads run side by
-    side; the checks run once all are written.
+    staging, not the fact, so the upsert and the dimension loads run side by side.
     """
     events = events if events is not None else wh.read("staging_events")
     songs = wh.read("staging_songs")
@@ -97,7 +100,6 @@ def publish_star(
         fact = pool.submit(fact_upsert, wh, star.songplays(events, songs))
         loads = refresh_dimensions(wh, events, songs, typed)
         fact.result()
-    quality.enforce_null_checks(star_null_checks(wh))
     return loads
 
 
@@ -108,10 +110,18 @@ def star_refresh(
     paths: Sequence[str],
     typed: bool = False,
 ) -> dict[str, LoadResult]:
-    """One full run: re-stage events and songs (staging emptied first), upsert, rebuild, check."""
-    load_staging_events(wh, log_lines, paths, replace=True)
+    """One full run: re-stage events and songs in place of what was staged, upsert, rebuild, check.
+
+    Incremental runs can follow on the same tables, and stage only what this one did not.
+    """
+    staged_log.stage_log(wh, log_lines, paths, full=True)
     load_staging_songs(wh, song_lines, replace=True)
-    return publish_star(wh, typed)
+    wh.drop(star_stream.USERS_STATE)  # the next incremental run builds it from the new events
+    loads = update_star(wh, typed)
+    staged_log.mark_published(wh, staged_log.newest(wh))
+    catalogue.remember_matched(wh, wh.read("staging_songs"))
+    quality.enforce_null_checks(star_null_checks(wh))
+    return loads
 
 
 def hourly_backfill(
@@ -152,15 +162,12 @@ def hourly_backfill(
     parsed = parse_lines(sliced, STAGING_EVENTS, paths)
     staged = strict_rows(parsed, STAGING_EVENTS, carry=("run_hour",))
     hourly = "staging_events_hourly"
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.qualified(hourly)} "
-        f"({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in STAGING_EVENTS.fields)}, run_hour string) "
-        f"USING parquet{partitioned_by('run_hour')}"
-    )
+    wh.create(hourly, T.StructType([*STAGING_EVENTS.fields, T.StructField("run_hour", T.StringType())]), ("run_hour",))
     staged.hint("rebalance", "run_hour").write.insertInto(wh.qualified(hourly), overwrite=True)
     loaded = sorted(r[0] for r in wh.read(hourly).select("run_hour").distinct().collect())
     load_staging_songs(wh, song_lines, replace=True)
-    publish_star(wh, events=wh.read(hourly).select(*STAGING_EVENTS.fieldNames()))
+    update_star(wh, events=wh.read(hourly).select(*STAGING_EVENTS.fieldNames()))
+    quality.enforce_null_checks(star_null_checks(wh))
     return [k for k in loaded if k in set(keys)]
 
 
@@ -247,7 +254,7 @@ def run_songplays_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact with its dimensions' attributes as one flat table for dashboards."""
     wh = Warehouse.fresh(spark, "songplays_wide")
     rows = listening.songplays_wide(tables.log_events(spark, folder), tables.song_catalog(spark, folder))
-    rows.write.saveAsTable(wh.qualified("songplays_wide"), format="parquet")
+    dimension_replace(wh, "songplays_wide", rows)
     return wh.read("songplays_wide")
 
 

@@ -1,18 +1,18 @@
 """Loads into the star: staging appends, dimension replace and append, typed loads, resets.
 
 Dimension loads never touch the target until the new rows are fully computed:
-they are first written to a scratch table in the same database (which also
-cuts the lineage, so a lost executor recomputes from that copy, not from the
-raw log), optionally validated there with one aggregate, and only then copied
-over the target.  Inserts bind by position, like ``INSERT INTO t SELECT``.
+they are first written to a folder of their own, optionally validated there with one aggregate, and
+only then take the old rows' place.  Inserts bind by position, like ``INSERT INTO t SELECT``, and
+convert each value to the target's type; one that does not convert fails the load.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playstar.operators.align import align_to_target
 from playstar.schemas import DIMENSION_SPECS, TableSpec
@@ -23,12 +23,23 @@ def _rows(wh: Warehouse, source: DataFrame | str) -> DataFrame:
     return wh.query(source) if isinstance(source, str) else source
 
 
+def _converted(column: str, source: T.DataType, target: T.StructField) -> Column:
+    """The column in the target's type; a value that does not convert raises."""
+    value = F.col(column)
+    if source == target.dataType:
+        return value.alias(target.name)
+    typed = value.try_cast(target.dataType)
+    message = F.concat(F.lit(f"{target.name}: no {target.dataType.simpleString()}: "), value.cast("string"))
+    return F.when(value.isNotNull() & typed.isNull(), F.raise_error(message).cast(target.dataType)).otherwise(typed).alias(target.name)
+
+
 def _by_position(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
-    """Rename ``df``'s columns to the target's, position by position (widths must agree)."""
-    target_cols = wh.read(table).columns
-    if len(target_cols) != len(df.columns):
-        raise ValueError(f"{table}: {len(df.columns)} columns for a table of {len(target_cols)}")
-    return df.toDF(*target_cols)
+    """``df`` in the target's columns and types, position by position (widths must agree)."""
+    target = wh.read(table).schema.fields
+    if len(target) != len(df.columns):
+        raise ValueError(f"{table}: {len(df.columns)} columns for a table of {len(target)}")
+    numbered = df.toDF(*[f"_{i}" for i in range(len(target))])
+    return numbered.select(*[_converted(f"_{i}", f.dataType, t) for i, (f, t) in enumerate(zip(df.schema.fields, target))])
 
 
 def staging_append(wh: Warehouse, table: str, rows: DataFrame, schema) -> None:
@@ -70,9 +81,8 @@ def dimension_replace(
 ) -> LoadResult:
     """Replace a dimension's rows by ``rows`` (bound by position), or by those of a SQL text over the warehouse.
 
-    ``rows`` are written to a new table; if ``spec`` is given, its rule
-    violations are counted there and any keeps the old table.  The new table
-    then takes the old one's name.  A failure at any step leaves the old rows.
+    The table keeps its columns, types and NOT NULL rules.  If ``spec`` is given, violations of its
+    rules are counted and any keeps the old rows, as does a failure at any step.
     """
     rows = _rows(wh, rows)
     if not wh.exists(table):
@@ -81,22 +91,14 @@ def dimension_replace(
         else:
             wh.create(table, rows.schema)
     rows = _by_position(rows, wh, table)
-    scratch = wh.scratch_name(table)
-    try:
-        # NULLs are counted before the table that forbids them takes over
-        rows.write.saveAsTable(wh.qualified(scratch), format="parquet")
-        violations = rule_violations(wh.read(scratch), spec) if spec is not None else []
-        ok = all(n == 0 for _, _, n in violations)
-        if ok and spec is not None:  # the new table forbids NULLs like the old one
-            fresh = wh.scratch_name(table)
-            wh.create(fresh, spec.schema, not_null=spec.not_null)
-            wh.read(scratch).write.insertInto(wh.qualified(fresh))
-            wh.swap(fresh, table)
-        elif ok:
-            wh.swap(scratch, table)
-        return LoadResult(table, violations, ok)
-    finally:
-        wh.drop(scratch)
+    violations: list[tuple[str, str, int]] = []
+
+    def keeps_rules(new: DataFrame) -> bool:
+        violations.extend(rule_violations(new, spec))
+        return all(n == 0 for _, _, n in violations)
+
+    loaded = wh.replace(table, rows, keeps_rules if spec is not None else None)
+    return LoadResult(table, violations, loaded)
 
 
 def dimension_append(wh: Warehouse, table: str, rows: DataFrame | str) -> None:

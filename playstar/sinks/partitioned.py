@@ -56,3 +56,22 @@ def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition
         return values
     finally:
         wh.drop(batch_scratch)
+
+
+def clear_partition(wh: Warehouse, table: str, column: str, value: object) -> None:
+    """Remove all rows of one partition, files included."""
+    literal = "null" if value is None else f"'{value}'"
+    target = f"{wh.qualified(table)} PARTITION (`{column}` = {literal})"
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in wh.read(table).schema.fields if f.name != column)
+    # dropping the partition alone would leave its files behind
+    wh.spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} WHERE false")
+    wh.spark.sql(f"ALTER TABLE {wh.qualified(table)} DROP IF EXISTS PARTITION (`{column}` = {literal})")
+
+
+def delete_rows(wh: Warehouse, table: str, partition_col: str, gone: DataFrame, key: str) -> None:
+    """Remove the rows whose ``key`` is in ``gone``; only partitions that hold such rows are rewritten."""
+    rows = wh.read(table).join(gone, key, "left_semi")
+    merge_into_partitions(wh, table, rows, partition_col, lambda current, _: current.join(gone, key, "left_anti"))
+    # an overwrite leaves a partition alone for which it has no rows: it held nothing else
+    for (value,) in wh.read(table).join(gone, key, "left_semi").select(partition_col).distinct().collect():
+        clear_partition(wh, table, partition_col, value)

@@ -15,7 +15,7 @@ with built-in JVM expressions (no Python per row):
 * strings are kept exactly, with JSON escapes decoded and no trimming;
 * absent key, JSON null, or ``""`` in a non-string column gives NULL;
 * integer columns accept numbers and numeric text with a zero fraction
-  (``"1547337600000.0"``); text such as ``"x"``, a non-zero fraction or an
+  (``"1547337600000.0"``, ``1.5473376e12``); text such as ``"x"``, a non-zero fraction or an
   out-of-range value does not convert;
 * doubles accept numbers and numeric text.
 
@@ -70,16 +70,22 @@ def _blank(line: Column) -> Column:
     return line.isNull() | (F.regexp_replace(line, r"\s", "") == F.lit(""))
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether the text of a number has no fraction once its exponent is applied; its digits decide, however small they make it."""
+    part = lambda k: F.regexp_extract(number, r"^\s*[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$", k)
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_replace(digits, "0+$", "")
+    behind_point = F.length(part(2)) - F.coalesce(part(3).try_cast("int"), F.lit(0)) - F.length(digits) + F.length(significant)
+    return ~number.rlike("[.eE]") | (significant == "") | (behind_point <= 0)
+
+
 def _convert(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, does-not-convert flag) for the text of one JSON value."""
     if isinstance(dtype, T.StringType):
         return raw, F.lit(False)
     empty = raw.isNull() | (raw == F.lit(""))
     if isinstance(dtype, _INTEGRAL):
-        dec = raw.try_cast("decimal(38,9)")
-        whole = dec == F.floor(dec)
-        fraction = raw.rlike(r"^[^eE]*\.[0-9]*[1-9]")  # also one too small for the decimal
-        typed = F.when(whole & ~fraction, dec.try_cast(dtype))
+        typed = F.when(_is_whole(raw), raw.try_cast("decimal(38,9)").try_cast(dtype))
     elif isinstance(dtype, _FRACTIONAL):
         typed = F.when(raw.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), raw.try_cast(dtype))
     else:

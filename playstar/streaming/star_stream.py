@@ -9,8 +9,8 @@ re-run after a failure:
 * new time rows are those whose ``start_time`` is not yet present (idempotent);
 * users rows carry the batch that brought them and a merge replaces its own
   batch's rows (idempotent);
-* the fact upsert records each applied batch id in a commit table and skips a
-  batch already applied.
+* the whole star is updated from the loads of the staged log that it lacks, and each
+  log object is staged once whatever the checkpoint says (:mod:`playstar.sinks.staged_log`).
 """
 
 from __future__ import annotations
@@ -24,37 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from playstar.functions.calendar import utc_date, utc_hour_start
+from playstar.functions.calendar import day_number, in_days, utc_hour_start
+from playstar.jobs import catalogue
 from playstar.operators.filters import filter_plays
 from playstar.operators.joins import latest_per_key
 from playstar.plans import star
-from playstar.schemas import STAGING_EVENTS, USERS
-from playstar.sinks.fact import fact_upsert
+from playstar.schemas import TIME, USERS
+from playstar.sinks import staged_log
+from playstar.sinks.fact import create_fact_table, fact_upsert
 from playstar.sinks.loads import dimension_replace
-from playstar.sinks.partitioned import merge_into_partitions, partition_filter
-from playstar.sinks.warehouse import Warehouse, partitioned_by
-from playstar.sources.json_staging import parse_lines, strict_rows
+from playstar.sinks.partitioned import merge_into_partitions
+from playstar.sinks.warehouse import Warehouse
 
 USER_BUCKETS = 16
-COMMITS = "_stream_commits"
-
 
 # ------------------------------------------------------------------ batch bookkeeping
 
 
-def _applied(wh: Warehouse, sink: str, batch_id: int) -> bool:
-    if not wh.exists(COMMITS):
-        return False
-    return bool(wh.read(COMMITS).where((F.col("sink") == sink) & (F.col("batch_id") == batch_id)).limit(1).collect())
-
-
-def _mark_applied(wh: Warehouse, sink: str, batch_id: int) -> None:
-    wh.create(COMMITS, T.StructType([T.StructField("sink", T.StringType()), T.StructField("batch_id", T.LongType())]))
-    wh.spark.createDataFrame([(sink, batch_id)], "sink string, batch_id bigint").write.insertInto(
-        wh.qualified(COMMITS)
-    )
-
-
 def _batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
     """A batch's number across checkpoints: batch ids start at 0 again with every new checkpoint, the stream's id does not."""
     stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
@@ -124,11 +110,8 @@ def _user_bucket(buckets: int):
 
 
 def create_users_state(wh: Warehouse, table: str = USERS_STATE) -> None:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in USERS.fields)
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, ts bigint, src_batch bigint, user_bucket int) "
-        f"USING parquet{partitioned_by('user_bucket')}"
-    )
+    state = [T.StructField("ts", T.LongType()), T.StructField("src_batch", T.LongType()), T.StructField("user_bucket", T.IntegerType())]
+    wh.create(table, T.StructType([*USERS.fields, *state]), ("user_bucket",))
 
 
 def merge_users(wh: Warehouse, events: DataFrame, batch_id: int, table: str = USERS_STATE, buckets: int = USER_BUCKETS) -> None:
@@ -171,147 +154,101 @@ def start_users_latest(wh: Warehouse, events: DataFrame, checkpoint: str, table:
 TIME_TABLE = "time_incremental"
 
 
-def create_time_table(wh: Warehouse, table: str = TIME_TABLE) -> None:
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} (start_time bigint, hour smallint, day smallint, "
-        "week smallint, month smallint, year smallint, weekday smallint, start_date date) "
-        f"USING parquet{partitioned_by('start_date')}"
-    )
-
-
 def append_new_times(wh: Warehouse, events: DataFrame, table: str = TIME_TABLE) -> None:
     """Append time rows only for ts values not yet in the table (a NULL ts at most once).
 
     The batch's distinct ts are anti-joined (NULL-safe) with the stored rows of
-    the dates they fall on, read with a partition filter.
+    the days they fall on; files of other days are skipped by their value ranges.
     """
-    create_time_table(wh, table)
-    new = events.select(F.col("ts").alias("start_time")).distinct().withColumn("start_date", utc_date("start_time"))
-    dates = [r[0] for r in new.select("start_date").distinct().collect()]
-    if not dates:
+    wh.create(table, TIME)
+    new = events.select(F.col("ts").alias("start_time")).distinct()
+    days = [r[0] for r in new.select(day_number("start_time")).distinct().collect()]
+    if not days:
         return
-    existing = wh.read(table).where(partition_filter("start_date", dates)).select("start_time")
+    existing = wh.read(table).where(in_days("start_time", days)).select("start_time")
     fresh = new.join(existing, new["start_time"].eqNullSafe(existing["start_time"]), "left_anti")
-    rows = star.time_rows(fresh).withColumn("start_date", utc_date("start_time"))
     # The new rows are materialized before the append: they are computed from
     # the table itself, which must not change while they are.
     scratch = wh.scratch_name(table)
     try:
-        rows.write.saveAsTable(wh.qualified(scratch), format="parquet")
+        star.time_rows(fresh).write.saveAsTable(wh.qualified(scratch), format="parquet")
         wh.read(scratch).write.insertInto(wh.qualified(table))
     finally:
         wh.drop(scratch)
 
 
 def read_time(wh: Warehouse, table: str = TIME_TABLE) -> DataFrame:
-    return wh.read(table).drop("start_date")
+    return wh.read(table)
 
 
 def start_time_dim_incremental(wh: Warehouse, events: DataFrame, checkpoint: str, table: str = TIME_TABLE) -> StreamingQuery:
     """Keep the time rows current as log files arrive, appending unseen timestamps only."""
-    create_time_table(wh, table)
+    wh.create(table, TIME)
     return _start(events, lambda b, i: append_new_times(wh, b, table), checkpoint)
 
 
 # ------------------------------------------------------------------ the whole star
 
 
-STREAM_STAGING = "staging_events_stream"
-#: Fingerprint of the catalogue that the fact was last matched with.
-MATCHED = "_matched_catalogue"
-
-
-def create_stream_staging(wh: Warehouse, table: str = STREAM_STAGING) -> None:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_EVENTS.fields)
-    wh.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, event_date date, batch_id bigint) "
-        f"USING parquet{partitioned_by('event_date', 'batch_id')}"
-    )
-
+def publish_new_loads(wh: Warehouse) -> None:
+    """Bring fact, users and time up to date with the loads of the staged log that they lack.
 
-def refresh_batch(wh: Warehouse, lines: DataFrame, batch_id: int, paths: Sequence[str]) -> None:
-    """Stage one batch of landed lines and bring the star up to date for the dates it touches.
-
-    1. The lines are staged into ``(event_date, batch_id)`` partitions with a
-       dynamic overwrite, so re-running a batch replaces its own rows.
-    2. The touched dates are the event dates of the batch's rows.  The fact
-       batch is the songplays of *all* staged events of those dates, so
-       replayed and late records from earlier files are re-inserted with the
-       new ones, and the fact equals one load of all staged events.
-    3. The users rows merge the batch; new timestamps are appended.
-
-    The fact upsert, the users merge and the time append touch different
-    tables, so they run as concurrent Spark jobs.  A restart re-runs a batch
-    whose commit was not recorded, which redoes the dates it staged but did
-    not publish.
+    A fact key is replaced as a whole, so the plays of the new loads are joined by the other staged plays with
+    the same keys, and the fact equals one load of all staged events.  The three tables
+    are written by concurrent Spark jobs.  A run that stopped before its loads counted as
+    published is repeated by the next one.
     """
-    create_stream_staging(wh)
-    rows = strict_rows(parse_lines(lines, STAGING_EVENTS, paths), STAGING_EVENTS)
-    rows = rows.withColumn("event_date", utc_date("ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows.hint("rebalance", "event_date").write.insertInto(wh.qualified(STREAM_STAGING), overwrite=True)
-    staged = wh.read(STREAM_STAGING)
-    this_batch = staged.where(F.col("batch_id") == batch_id)
-    dates = [r[0] for r in this_batch.select("event_date").distinct().collect()]
-    if not dates:
+    done, last = staged_log.published(wh), staged_log.newest(wh)
+    if last <= done:
         return
-    events = staged.where(partition_filter("event_date", dates)).select(*STAGING_EVENTS.fieldNames())
-    batch_events = this_batch.select(*STAGING_EVENTS.fieldNames())
+    new, events, songs = staged_log.staged_events(wh, done), staged_log.staged_events(wh), wh.read("staging_songs")
 
     def publish_fact() -> None:
-        if not _applied(wh, "songplays", batch_id):
-            fact_upsert(wh, star.songplays(events, wh.read("staging_songs")))
-            _mark_applied(wh, "songplays", batch_id)
+        keyed = F.col("session_id").isNotNull() & F.col("ts").isNotNull()
+        plays = filter_plays(new)
+        keys = plays.where(keyed).select("session_id", "ts").distinct()
+        days = [r[0] for r in keys.select(day_number("ts")).distinct().collect()]
+        same = filter_plays(events).where(keyed & in_days("ts", days)).join(keys, ["session_id", "ts"], "left_semi")
+        fact_upsert(wh, star.songplays(same.unionByName(plays.where(~keyed)), songs))
+
+    def publish_users() -> None:
+        merge_users(wh, new if wh.exists(USERS_STATE) else events, last)
+        dimension_replace(wh, "users", read_users(wh))
 
     with ThreadPoolExecutor(max_workers=3) as pool:
-        steps = [
-            pool.submit(publish_fact),
-            pool.submit(merge_users, wh, batch_events, batch_id, "users"),
-            pool.submit(append_new_times, wh, batch_events, "time"),
-        ]
+        steps = [pool.submit(publish_fact), pool.submit(publish_users), pool.submit(append_new_times, wh, new, "time")]
         for step in steps:
             step.result()
+    staged_log.mark_published(wh, last)
 
 
-def _fingerprint(df: DataFrame) -> tuple:
-    """Order-free content fingerprint of a table: row count and a sum of row hashes (one aggregate)."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return (row["n"], row["h"])
+def refresh_batch(wh: Warehouse, lines: DataFrame, paths: Sequence[str]) -> int:
+    """Stage the log objects that are new among ``lines`` and update the star; returns how many were new."""
+    count = staged_log.stage_log(wh, lines, paths)
+    publish_new_loads(wh)
+    return count
 
 
 def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> bool:
-    """Stage the catalogue and load the songs and artists dimensions from it.
-
-    When the staged catalogue differs from the one the fact was last matched
-    with (and events were already staged), every staged date is re-matched:
-    the fact is upserted with the songplays of all staged events, so plays
-    whose song arrived later get their ids.  The catalogue counts as matched
-    only after that, so a run that stops in between is made up for by the
-    next.  Returns whether the catalogue changed.
+    """Stage the catalogue, load the songs and artists dimensions, and match published plays with it again.
+
+    Returns whether the ids of titles had changed since the fact was last matched.
     """
     from playstar.jobs.staging import load_staging_songs
 
+    staged_log.create_staged_log(wh)
+    create_fact_table(wh)
     load_staging_songs(wh, song_lines, replace=True)
     songs = wh.read("staging_songs")
-    now = [(n, str(h)) for n, h in [_fingerprint(songs)]]
-    matched = wh.exists(MATCHED) and [tuple(r) for r in wh.read(MATCHED).collect()] == now
-    changed = not matched and wh.exists(STREAM_STAGING)
     dimension_replace(wh, "songs", star.songs_dim(songs))
     dimension_replace(wh, "artists", star.artists_dim(songs))
-    create_users_state(wh, "users")
-    create_time_table(wh, "time")
-    if changed:
-        events = wh.read(STREAM_STAGING).select(*STAGING_EVENTS.fieldNames())
-        fact_upsert(wh, star.songplays(events, songs))
-    if not matched:
-        dimension_replace(wh, MATCHED, wh.spark.createDataFrame(now, "n bigint, hash string"))
-    return changed
+    wh.create("users", USERS)
+    wh.create("time", TIME)
+    return catalogue.rematch_fact(wh, staged_log.staged_events(wh), songs)
 
 
 def start_incremental_refresh(
     wh: Warehouse, lines: DataFrame, paths: Sequence[str], checkpoint: str
 ) -> StreamingQuery:
     """Stage newly arrived log files and update the star, batch by batch (see :func:`refresh_batch`)."""
-    return _start(lines, lambda b, i: refresh_batch(wh, b, _batch_key(wh.spark, checkpoint, i), paths), checkpoint)
+    return _start(lines, lambda b, _: refresh_batch(wh, b, paths), checkpoint)

@@ -30,6 +30,13 @@ SCHEMA = T.StructType([T.StructField("user_id", T.IntegerType()), T.StructField(
         ('{"user_id":"39.0"}', True),
         ('{"user_id":"39.0000000001"}', False),
         ('{"length":"2.5e2"}', True),
+        ('{"ts":1.5473376e12}', True),
+        ('{"ts":"150e-1"}', True),
+        ('{"ts":"0.00e-5"}', True),
+        ('{"ts":15e-1}', False),
+        ('{"ts":"1e-10"}', False),
+        ('{"ts":"1e30"}', False),
+        ('{"ts":"."}', False),
         ('{"length":"200.5d"}', False),
         ('{"length":"0x1p3"}', False),
     ],
@@ -52,36 +59,75 @@ def test_failed_replace_keeps_the_old_rows(spark, monkeypatch):
     with pytest.raises(Exception):
         dimension_replace(wh, "songs", new.select(F.raise_error(F.lit("broken source")).cast("string").alias("song_id")))
     assert wh.read("songs").count() == 2
-    scratch_name = wh.scratch_name
-    names = iter(["_scratch_new", "_scratch_old"])
-    monkeypatch.setattr(wh, "scratch_name", lambda table: next(names))
-    qualified = wh.qualified
-    monkeypatch.setattr(wh, "qualified", lambda table: "`missing`.`table`" if table == "_scratch_new" and wh.exists("_scratch_old") else qualified(table))
-    with pytest.raises(Exception):
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(wh, "_remember", stop)  # all rows are written, but the table does not point to them yet
+    with pytest.raises(OSError):
         dimension_replace(wh, "songs", new)
     monkeypatch.undo()
-    assert wh.read("songs").count() == 2 and scratch_name("songs") != scratch_name("songs")
+    assert wh.read("songs").count() == 2
+    dimension_replace(wh, "songs", new)
+    assert wh.read("songs").count() == 1
+
+
+def test_replaced_tables_keep_types_and_rules(spark):
+    wh = Warehouse.fresh(spark, "t_types")
+    wh.create("songs", T.StructType([T.StructField("song_id", T.StringType()), T.StructField("year", T.ShortType())]), not_null=("song_id",))
+    text = "song_id string, year string"
+    dimension_replace(wh, "songs", spark.createDataFrame([("a", "1999"), ("b", None)], text))
+    for bad in [("c", "abc"), ("c", "99999"), (None, "2000")]:
+        with pytest.raises(Exception):
+            dimension_replace(wh, "songs", spark.createDataFrame([bad], text))
+        assert dict(wh.read("songs").dtypes)["year"] == "smallint"
+        assert sorted(map(tuple, wh.read("songs").collect())) == [("a", 1999), ("b", None)]
+
+
+def test_a_warehouse_is_opened_from_its_folder(spark):
+    first = Warehouse.fresh(spark, "t_reopened")
+    day = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("day", T.DateType())])
+    first.create("plain", T.StructType([T.StructField("n", T.IntegerType())]))
+    first.create("dated", day, ("day",))
+    first.create("dropped", day)
+    first.drop("dropped")
+    dimension_replace(first, "plain", spark.range(3))
+    spark.sql("SELECT 1 AS n, DATE'2019-01-01' AS day UNION ALL SELECT 2, NULL").write.insertInto(first.qualified("dated"))
+    # another database at the same place knows nothing of the first one, like a new process
+    second = Warehouse(spark, f"again_{uuid.uuid4().hex[:8]}", first.location)
+    assert second.read("plain").count() == 3 and second.read("dated").where("day = DATE'2019-01-01'").count() == 1
+    assert second.read("dated").count() == 2 and not second.exists("dropped")
+    dimension_replace(second, "plain", spark.range(5))
+    assert Warehouse(spark, f"again_{uuid.uuid4().hex[:8]}", first.location).read("plain").count() == 5
+    assert len(second.unused_folders()) == 1  # the second run did not make the first one's folder
 
 
 def test_a_catalogue_is_matched_again_until_that_is_done(spark, monkeypatch):
     """A run that stops between loading the catalogue and matching the plays with it is made up for by the next."""
-    from playstar.sinks.fact import create_fact_table
+    from playstar.jobs import catalogue
+    from playstar.sinks.fact import create_fact_table, read_fact
+    from playstar.sources.json_staging import auto_paths
+    from playstar.schemas import STAGING_EVENTS
     from playstar.streaming import star_stream
 
-    wh = Warehouse(spark, f"safety_{uuid.uuid4().hex[:8]}")
+    wh = Warehouse.fresh(spark, "t_safety")
     create_fact_table(wh)
     song = '{{"song_id":"{}","title":"T{}","artist_id":"A","artist_name":"N","duration":1.0}}'
     lines = lambda n: spark.createDataFrame([(f"song_data/{i}.json", 1, song.format(i, i)) for i in range(n)], "object_key string, line_no int, line string")
-    assert not star_stream.prepare_incremental_star(wh, lines(1))
-    star_stream.create_stream_staging(wh)
-    upserts = []
+    star_stream.prepare_incremental_star(wh, lines(1))
+    play = '{{"ts":{0},"session_id":{0},"page":"NextSong","song":"T{0}"}}'
+    log = spark.createDataFrame([("log_data/a", i, play.format(i)) for i in range(3)], "object_key string, line_no int, line string")
+    assert star_stream.refresh_batch(wh, log, auto_paths(STAGING_EVENTS)) == 1
+    ids = lambda: {r.session_id: r.song_id for r in read_fact(wh).collect()}
+    assert ids() == {0: "0", 1: None, 2: None}
 
     def stop(*args):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(star_stream, "fact_upsert", stop)
+    monkeypatch.setattr(catalogue, "fact_upsert", stop)
     with pytest.raises(RuntimeError):
         star_stream.prepare_incremental_star(wh, lines(2))
-    monkeypatch.setattr(star_stream, "fact_upsert", lambda *args: upserts.append(1))
-    assert star_stream.prepare_incremental_star(wh, lines(2)) and upserts == [1]
-    assert not star_stream.prepare_incremental_star(wh, lines(2)) and upserts == [1]
+    monkeypatch.undo()
+    assert star_stream.prepare_incremental_star(wh, lines(2)) and ids() == {0: "0", 1: "1", 2: None}
+    assert [tuple(r)[:2] + (r.song_id,) for r in wh.read(catalogue.CHANGES).orderBy("change").collect()] == [("added", 1, "1"), ("removed", 1, None)]
+    assert not star_stream.prepare_incremental_star(wh, lines(2))

@@ -145,7 +145,7 @@ def test_changed_catalogue_rematches_staged_dates(spark, sf001):
     wh = Warehouse.fresh(spark, "t_catalogue")
     create_fact_table(wh)
     # First run with no songs at all: every play is unmatched.
-    assert not star_stream.prepare_incremental_star(wh, songs.limit(0))
+    star_stream.prepare_incremental_star(wh, songs.limit(0))
     landing, chk = tempfile.mkdtemp(prefix="landed-"), wh.side_path("chk")
     select_objects(lines, day).coalesce(1).write.mode("append").parquet(landing)
     star_stream.run_to_end(
