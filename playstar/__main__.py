@@ -18,10 +18,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from playstar.schemas import STAGING_EVENTS
+from playstar.schemas import LANDING_LINES, STAGING_EVENTS
 from playstar.sinks.warehouse import Warehouse
 from playstar.sources.json_staging import paths_from_mapping_file, paths_from_table
-from playstar.sources.landing import LOG_KEY_TEMPLATE, LOG_PREFIX, SONG_PREFIX, hour_values, read_json_lines_files, render_key
+from playstar.sources.landing import LOG_KEY_TEMPLATE, LOG_PREFIX, SONG_PREFIX, hour_values, read_json_lines_files, render_key, select_objects
 
 
 def _paths(spark: SparkSession, where: str) -> list[str]:
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="playstar")
     p.add_argument("command", choices=["refresh", "backfill", "incremental", "stage", "checks"])
     p.add_argument("--landing", help="root folder of landed objects")
+    p.add_argument("--lines", help="Parquet table of landed lines (object_key, line_no, line) to update from, instead of --landing (incremental)")
     p.add_argument("--database", required=True)
     p.add_argument("--location", help="folder of the database (created if missing)")
     p.add_argument("--paths", help="path mapping: a .json mapping file or a Parquet (position, json_path) table")
@@ -65,6 +66,13 @@ def main(argv: list[str] | None = None) -> None:
         key = render_key(a.template, hour | dict(v.split("=", 1) for v in a.value))
         load_staging_events(wh, read_json_lines_files(spark, a.landing, [key]), paths)
         return
+    if a.command == "incremental" and a.lines:
+        from playstar.streaming import star_stream
+
+        lines = spark.read.schema(LANDING_LINES).parquet(a.lines)
+        star_stream.prepare_incremental_star(wh, select_objects(lines, [SONG_PREFIX]))
+        star_stream.refresh_batch(wh, select_objects(lines, a.prefix or [LOG_PREFIX]), paths)
+        return
     songs = read_json_lines_files(spark, a.landing, [SONG_PREFIX])
     if a.command == "incremental":
         from playstar.streaming import star_stream

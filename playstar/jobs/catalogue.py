@@ -8,7 +8,7 @@ The memory changes last, so a run that stops in between is made up for by the ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from playstar.schemas import SONGPLAYS
 from playstar.sinks.fact import fact_upsert, read_fact
 from playstar.sinks.loads import dimension_replace
 from playstar.sinks.warehouse import Warehouse
+from playstar.sources import tables
 
 MATCHED = "matched_songs"
 CHANGES = "fact_changes"
@@ -75,3 +76,29 @@ def rematch_fact(wh: Warehouse, events: DataFrame, songs: DataFrame) -> bool:
     finally:
         wh.drop(scratch)
         wh.drop(keys)
+
+
+#: Songs that reach the catalogue from this time on are new (2019-01-12 00:00 UTC).
+NEW_SONGS_FROM = 1547251200000
+
+
+def run_catalogue_rematch(spark: SparkSession, folder: str, since: int = NEW_SONGS_FROM) -> DataFrame:
+    """Match the fact with the catalogue of old songs, then with that of all songs; returns the rows that the second changes."""
+    events, songs = tables.log_events(spark, folder), tables.song_catalog(spark, folder)
+    arrivals = tables.catalog_arrivals(spark, folder).groupBy(F.col("object_key").alias("src_key")).agg(F.min("arrived_at").alias("arrived_at"))
+    old = songs.join(arrivals.where(F.col("arrived_at") >= since), "src_key", "left_anti")
+    wh = Warehouse.fresh(spark, "catalogue")
+    fact_upsert(wh, star.songplays(events.where("session_id IS NOT NULL AND ts IS NOT NULL"), old))
+    remember_matched(wh, old)
+    rematch_fact(wh, events, songs)
+    return wh.read(CHANGES)
+
+
+CATALOGUE_REMATCH_SQL = f"""
+WITH late AS (SELECT object_key FROM catalog_arrivals GROUP BY 1 HAVING min(arrived_at) >= {NEW_SONGS_FROM}),
+after_all AS (SELECT * FROM ({star.SONGPLAYS_SQL}) WHERE session_id IS NOT NULL AND start_time IS NOT NULL),
+old AS (SELECT * FROM song_catalog WHERE src_key NOT IN (SELECT object_key FROM late)),
+before_new AS (SELECT * FROM ({star.SONGPLAYS_SQL.replace("song_catalog", "old")}) WHERE session_id IS NOT NULL AND start_time IS NOT NULL)
+SELECT 'removed' AS change, * FROM (SELECT * FROM before_new EXCEPT ALL SELECT * FROM after_all)
+UNION ALL SELECT 'added', * FROM (SELECT * FROM after_all EXCEPT ALL SELECT * FROM before_new)
+"""

@@ -194,3 +194,8 @@ def song_first_play_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Time from each song's arrival in the catalogue to its first play."""
     songs, arrivals = tables.song_catalog(spark, folder), tables.catalog_arrivals(spark, folder)
     return listening.song_first_play_latency(songs, arrivals, tables.log_events(spark, folder))
+
+
+def songs_heard_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each song, the ten songs most often played in the same sessions, ties kept."""
+    return listening.songs_heard_together(tables.log_events(spark, folder))

@@ -243,9 +243,10 @@ def run_load_time_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_dimension_from_sql(spark: SparkSession, folder: str, text: str = listening.LOCATIONS_SQL) -> DataFrame:
-    """Replace a table of listeners' locations by the rows of a query text over the staged events."""
+    """Replace a table of listeners' locations by the rows of a query text over the staged events and songs."""
     wh = Warehouse.fresh(spark, "load_locations")
     wh.link("staging_events", tables.table_path(folder, "log_events"))
+    wh.link("staging_songs", tables.table_path(folder, "song_catalog"))
     dimension_replace(wh, "locations", text)
     return wh.read("locations")
 

@@ -5,7 +5,7 @@ Each ``*_SQL`` constant states the result in DuckDB SQL over the tables' names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import calendar_parts, epoch_ms_to_timestamp, utc_date
@@ -115,3 +115,37 @@ LOCATIONS_SQL = """
 SELECT location, COUNT(DISTINCT user_id) AS users, MAX(ts) AS last_ts
 FROM staging_events WHERE location IS NOT NULL GROUP BY location
 """
+
+
+#: Songs of one session that a task pairs with each other at most, about.
+SONGS_AT_ONCE = 1000
+
+
+def songs_heard_together(events: DataFrame, most: int = 10) -> DataFrame:
+    """For each song the songs that share the most sessions with it, two at least; ties share a rank and stay.
+
+    A song counts once a session, and songs of a single session pair with none.  The songs of a very long session
+    are dealt into blocks, and each two blocks are paired by themselves, so no session is one task.
+    """
+    plays = filter_plays(events).where("song IS NOT NULL AND session_id IS NOT NULL").select("session_id", "song").distinct()
+    shared = plays.groupBy("song").count().where("count > 1").select("song")
+    plays = plays.join(shared, "song", "left_semi")
+    blocks = plays.groupBy("session_id").agg(F.ceil(F.count("*") / SONGS_AT_ONCE).cast("int").alias("blocks"))
+    dealt = plays.join(blocks, "session_id").withColumn("own", F.pmod(F.xxhash64("song"), F.col("blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select("session_id", F.col("song").alias("a"), F.col("own").alias("i"), every.alias("j"))
+    right = dealt.select("session_id", F.col("song").alias("b"), every.alias("i"), F.col("own").alias("j"))
+    pairs = left.join(right, ["session_id", "i", "j"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions")).where("sessions > 1")
+    both = F.explode(F.array(F.struct(F.col("a").alias("song"), F.col("b").alias("other_song")), F.struct(F.col("b").alias("song"), F.col("a").alias("other_song"))))
+    ways = pairs.select(both.alias("way"), "sessions").select("way.*", "sessions")
+    ranked = ways.withColumn("rank", F.rank().over(Window.partitionBy("song").orderBy(F.desc("sessions"))))
+    return ranked.where(F.col("rank") <= most)
+
+
+SONGS_HEARD_TOGETHER_SQL = """
+WITH p AS (SELECT DISTINCT session_id, song FROM log_events WHERE page = 'NextSong' AND song IS NOT NULL AND session_id IS NOT NULL),
+pairs AS (SELECT x.song, y.song AS other_song, count(*) AS sessions FROM p x JOIN p y ON x.session_id = y.session_id AND x.song <> y.song
+  GROUP BY ALL HAVING count(*) > 1)
+SELECT song, other_song, sessions, CAST(rank() OVER (PARTITION BY song ORDER BY sessions DESC) AS INTEGER) AS rank
+FROM pairs QUALIFY rank <= 10
+"""

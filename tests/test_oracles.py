@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from playstar.jobs import report_queries, star_jobs, star_queries
+from playstar.jobs import catalogue, report_queries, star_jobs, star_queries
 from playstar.plans import listening, reports, star
 from tests.helpers import as_bag, duck
 
@@ -19,7 +21,6 @@ CASES = [
     (star_queries.users_distinct, star.USERS_DISTINCT_SQL),
     (star_queries.songs_distinct, star.SONGS_DISTINCT_SQL),
     (star_queries.artists_distinct, star.ARTISTS_DISTINCT_SQL),
-    (star_queries.time_from_fact, star.TIME_FROM_FACT_SQL),
     (report_queries.align_events_to_staging, report_queries.ALIGN_TO_STAGING_SQL),
     (report_queries.user_last_event_ts, reports.USER_LAST_EVENT_TS_SQL),
     (report_queries.null_key_rows, reports.NULL_KEY_ROWS_SQL),
@@ -51,6 +52,8 @@ CASES = [
     (report_queries.play_skip_rate, listening.PLAY_SKIP_RATE_SQL),
     (report_queries.song_first_play_latency, listening.SONG_FIRST_PLAY_LATENCY_SQL),
     (star_jobs.run_songplays_wide, listening.SONGPLAYS_WIDE_SQL),
+    (report_queries.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL),
+    (catalogue.run_catalogue_rematch, catalogue.CATALOGUE_REMATCH_SQL),
     (star_jobs.run_load_songplays_fact, star_jobs.LOAD_SONGPLAYS_FACT_SQL),
     (star_jobs.run_fact_upsert_rerun, star_jobs.FACT_UPSERT_RERUN_SQL),
     (star_jobs.run_dimension_append, star_jobs.DIMENSION_APPEND_SQL),
@@ -105,6 +108,27 @@ def test_strict_plays_match_on_title_artist_and_length(spark, request, which):
     assert row.songplay_id == hashlib.md5(key.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_calendar_parts_of_each_strict_play(spark, request, which):
+    folder = request.getfixturevalue(which)
+    copies = Counter((s["title"], s["artist_name"], s["duration"]) for s in table(folder, "song_catalog"))
+    expected = []
+    for e in table(folder, "log_events"):
+        if e["page"] == "NextSong":
+            t = None if e["ts"] is None else datetime(1970, 1, 1) + timedelta(seconds=e["ts"] // 1000)
+            parts = (None,) * 6 if t is None else (t.hour, t.day, t.isocalendar().week, t.month, t.year, t.isoweekday() % 7)
+            key = (e["song"], e["artist"], e["length"])
+            expected += [(t, *parts)] * max(1, 0 if None in key else copies[key])
+    assert as_bag(star_queries.time_from_fact(spark, folder).collect()) == as_bag(expected)
+
+
+def test_a_long_session_is_dealt_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(listening, "SONGS_AT_ONCE", 7)
+    plays = [(s, f"song {i}", "NextSong") for s in (1, 2) for i in range(60)] + [(3, "song 1", "NextSong"), (3, "song 2", "NextSong"), (3, "alone", "NextSong")]
+    found = listening.songs_heard_together(spark.createDataFrame(plays, "session_id int, song string, page string")).collect()
+    assert len(found) == 60 * 59 and {(r.song, r.other_song) for r in found if r.sessions == 3} == {("song 1", "song 2"), ("song 2", "song 1")}
+
+
 def test_output_columns(spark, sf001):
     df = star_queries.time_dim(spark, sf001)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint"] + ["smallint"] * 6

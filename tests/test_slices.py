@@ -61,6 +61,8 @@ def test_dimension_from_query_text(spark, request, which):
     folder = request.getfixturevalue(which)
     sql = "SELECT location, count(DISTINCT user_id), max(ts) FROM log_events WHERE location IS NOT NULL GROUP BY 1"
     assert as_bag(star_jobs.run_load_dimension_from_sql(spark, folder).collect()) == as_bag(duck(folder, sql))
+    titles = star_jobs.run_load_dimension_from_sql(spark, folder, "SELECT title, count(*) AS n FROM staging_songs GROUP BY 1")
+    assert as_bag(titles.collect()) == as_bag(duck(folder, "SELECT title, count(*) FROM song_catalog GROUP BY 1"))
 
 
 def test_failing_query_text_keeps_the_table(spark):
