@@ -12,14 +12,17 @@ occurrences) reaches the threshold; classes are the connected groups of links.
    which keeps the earliest.  Points later than any position still needs are
    never generated.
 2. The signature is cut into bands.  Documents that agree on a band become
-   candidates: each is paired with the first and the last document of the band's
-   group, so a group of n copies gives about 2n pairs, never n squared.
+   candidates: each is paired with the group's centre, its first document in one order
+   for all groups.  So the centres of a document's groups are mostly the same few, and n copies
+   give a few times n pairs, never n squared.
 3. Candidates are verified on their whole texts by exact multiset overlap.
-4. A long passage that many documents share fills their common bands, and then both
-   ends of a group can be strangers to a similar pair inside it.  Documents of groups
-   with such strangers are therefore searched again by the shingles outside the
-   passage: all pairs that share a rare shingle and can still reach the threshold
-   are verified, and each document also meets the ends of its rarest larger group.
+4. A long passage that many documents share fills their common bands, and then the
+   centre of a group can be a stranger to a similar pair inside it.  Documents of groups
+   with such strangers are therefore searched again.  All pairs that share a rare shingle and can
+   still reach the threshold are verified.  Documents put together from passages that are all
+   common are told apart by combinations: those that share a passage are grouped by a second
+   one, and so on, until a group is small enough to verify all its pairs.  A group with no further
+   passage has them all in common, and its documents meet its ends.
 5. Verified links are joined into classes by repeated smallest-label exchange.
 
 Equal texts are one node throughout.  NULL text counts as empty; documents of
@@ -30,6 +33,7 @@ words are alike only if their texts are equal.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +51,10 @@ BANDS, BAND_ROWS = 40, 5
 #: Candidates at least so similar, but not enough, share a passage that can fill the bands of similar texts.
 #: A shorter passage leaves a pair at similarity 0.8 enough bands of its own.
 STRANGERS_FROM = 0.5
-#: A shingle of at most so many searched texts is rare: all pairs of these texts are considered.
+#: All pairs of the searched texts that share a shingle, or several passages, are considered if these texts are no more than so many.
 RARE_TEXTS = 16
+#: Part of a text's shingles that a passage has at least to be combined with others.
+PASSAGE_SHARE = 0.04
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -165,12 +171,10 @@ def sketches(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct (a, b) with a < b of the nodes that some band pairs; ``nodes`` has (node, bands)."""
+    """Distinct (a, b) with a < b, where a is the centre of a band's group and b another node in it; ``nodes`` has (node, bands)."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = bands.join(ends, "band")
-    pairs = met.select(F.col("low").alias("a"), F.col("node").alias("b")).union(met.select(F.col("node").alias("a"), F.col("high").alias("b")))
-    return pairs.where("a < b").distinct()
+    centres = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
+    return bands.join(centres, "band").select("a", F.col("node").alias("b")).where("a < b").distinct()
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,27 +188,56 @@ def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def crowded_nodes(compared: DataFrame, min_similarity: float) -> DataFrame:
-    """The nodes of all band groups that hold strangers with a long passage in common.
+    """The nodes of all groups whose centre (a) has a long passage in common with a stranger."""
+    strangers = (F.col("similarity") >= STRANGERS_FROM) & (F.col("similarity") < min_similarity)
+    centres = compared.where(strangers).select("a").distinct()
+    return compared.join(centres, "a").select(F.col("b").alias("node")).union(centres).distinct()
 
-    Each member of a group was compared with its ends, so the group's members are
-    the strangers and whatever was compared with them.
+
+def pairs_by_passages(passages: DataFrame) -> DataFrame:
+    """(a, b) of the nodes that may be alike by what they have in common; ``passages`` has (node, passages), a sorted array.
+
+    Nodes with the same passages so far are a group.  All pairs of a small group are returned; the
+    nodes of a larger one are grouped again by each further passage.  Where they have none, they are paired with the group's ends.
     """
-    both = compared.select("a", "b", "similarity").union(compared.select("b", "a", "similarity"))
-    strangers = both.where((F.col("similarity") >= STRANGERS_FROM) & (F.col("similarity") < min_similarity)).select("a").distinct()
-    return both.join(strangers, "a").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = []
+
+    def further(groups: DataFrame, key: Column, at: Column) -> DataFrame:
+        rest = F.slice("passages", at + 1, F.size("passages"))
+        keys = F.transform(rest, lambda p, i: F.struct(F.xxhash64(key, p).alias("key"), (i + at + 1).alias("at")))
+        return groups.select("node", "passages", F.explode(keys).alias("g")).select("node", "passages", "g.*")
+
+    groups = further(passages, F.lit(0), F.lit(0))
+    while True:
+        groups = written(groups, "groups")
+        sizes = groups.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("n > 1")
+        small = groups.join(sizes.where(F.col("n") <= RARE_TEXTS), "key").select("key", "node")
+        found.append(small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b"))
+        large = groups.join(sizes.where(F.col("n") > RARE_TEXTS), "key")
+        last = large.where(F.col("at") == F.size("passages"))
+        found += [last.select(F.col("low").alias("a"), F.col("node").alias("b")).where("a < b"), last.select(F.col("node").alias("a"), F.col("high").alias("b")).where("a < b")]
+        groups = further(large, F.col("key"), F.col("at"))
+        if groups.isEmpty():
+            return reduce(DataFrame.union, found)
 
 
 def pairs_outside_passages(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Distinct (a, b) with a < b of the ``texts`` (node, text) that may be similar by what few of them hold."""
-    rows = texts.select("node", "text").mapInArrow(_shingle_batches, "node binary, item bigint, count bigint")
+    """Distinct (a, b) with a < b of the ``texts`` (node, text) that may be similar by what few of them hold, or hold together."""
+    rows = written(texts.select("node", "text").mapInArrow(_shingle_batches, "node binary, item bigint, count bigint"), "shingles")
     holders = rows.groupBy("item").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
     rare = F.col("n") <= RARE_TEXTS
+    held = rows.join(holders, "item")
+    # common shingles with equal holders, as far as these tell, are one passage
+    passage = F.when(~rare, F.xxhash64("n", "low", "high"))
+    parts = held.withColumn("passage", passage).groupBy("node", "passage").agg(
+        F.sum("count").alias("size"), F.collect_list(F.when(rare & (F.col("n") > 1), F.struct("item", "count"))).alias("rare")
+    )
     nodes = written(
-        rows.join(holders, "item").groupBy("node").agg(
-            F.sum("count").alias("size"),
-            F.sum(F.when(rare, 0).otherwise(F.col("count"))).alias("common"),
-            F.collect_list(F.when(rare & (F.col("n") > 1), F.struct("item", "count"))).alias("rare"),
-            F.min_by(F.struct("low", "high"), F.when(~rare, F.col("n"))).alias("ends"),
+        parts.groupBy("node").agg(
+            F.sum("size").alias("size"),
+            F.sum(F.when(F.col("passage").isNull(), 0).otherwise(F.col("size"))).alias("common"),
+            F.flatten(F.collect_list("rare")).alias("rare"),
+            F.collect_list(F.when(F.col("passage").isNotNull(), F.struct("passage", "size"))).alias("parts"),
         ),
         "passages",
     )
@@ -213,14 +246,15 @@ def pairs_outside_passages(texts: DataFrame, min_similarity: float) -> DataFrame
     # similarity s means that s / (1 + s) of both texts' shingles are shared; the common ones add at most the smaller number
     needed = (F.col("a.size") + F.col("b.size")) * (min_similarity / (1 + min_similarity)) - 1e-6
     near = met.where(F.col("shared") + F.least("a.common", "b.common") >= needed).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    ends = nodes.select(F.col("ends.low").alias("a"), F.col("node").alias("b")).union(nodes.select(F.col("node").alias("a"), F.col("ends.high").alias("b")))
-    return near.union(ends.where("a < b")).distinct()
+    long = F.filter("parts", lambda p: p["size"] >= PASSAGE_SHARE * F.col("size"))
+    together = pairs_by_passages(nodes.select("node", F.array_sort(F.transform(long, lambda p: p["passage"])).alias("passages")))
+    return near.union(together).distinct()
 
 
 def similar_pairs(docs: DataFrame, nodes: DataFrame, id_column: str, text: str, min_similarity: float) -> DataFrame:
     """Verified links (a, b, similarity) between the different texts of ``docs``; ``nodes`` are its sketches."""
     pairs = written(candidate_pairs(nodes), "pairs")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    met = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node")
     rows = docs.select(_row_key(id_column, text_node(text)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = written(rows.join(met.select("node", _row_key("id", F.col("node")).alias("key")), "key").dropDuplicates(["key"]), "texts")
 

@@ -65,6 +65,16 @@ def test_near_duplicates_among_documents_that_are_mostly_one_passage(spark):
     assert all(found[i] == i - i % 2 for i in found)
 
 
+def test_near_duplicates_among_documents_put_together_from_common_passages(spark):
+    rng = random.Random(13)
+    frame, cities, services = words(rng, 200), [words(rng, 60) for _ in range(20)], [words(rng, 60) for _ in range(20)]
+    # no passage has fewer than 40 holders; only documents of the same city and service are similar
+    texts = [frame + city + service + words(rng, 25) for city in cities for service in services for _ in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.with_class(docs).collect()}
+    assert all(found[i] == i - i % 2 for i in found)
+
+
 def test_signature_estimates_weighted_similarity():
     items = mix(np.arange(200, dtype=np.uint64))
     a, b = np.full(200, 3), np.where(np.arange(200) < 100, 3, 7)
