@@ -53,8 +53,8 @@ BANDS, BAND_ROWS = 40, 5
 STRANGERS_FROM = 0.5
 #: All pairs of the searched texts that share a shingle, or several passages, are considered if these texts are no more than so many.
 RARE_TEXTS = 16
-#: Part of a text's shingles that a passage has at least to be combined with others.
-PASSAGE_SHARE = 0.04
+#: Part of a text's shingles that a passage has at least to be combined with others: ten passages at most, of which two can be left out.
+PASSAGE_SHARE = 0.1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -194,29 +194,38 @@ def crowded_nodes(compared: DataFrame, min_similarity: float) -> DataFrame:
     return compared.join(centres, "a").select(F.col("b").alias("node")).union(centres).distinct()
 
 
-def pairs_by_passages(passages: DataFrame) -> DataFrame:
-    """(a, b) of the nodes that may be alike by what they have in common; ``passages`` has (node, passages), a sorted array.
+def pairs_by_passages(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b) of the nodes that may be alike by what they have in common; ``texts`` has (node, passages).
 
-    Nodes with the same passages so far are a group.  All pairs of a small group are returned; the
-    nodes of a larger one are grouped again by each further passage.  Where they have none, they are paired with the group's ends.
+    ``passages`` is an array of (passage, share of the text) in one order for all texts.  Nodes with the same passages
+    so far are a group.  All pairs of a small group are returned; the nodes of a larger one are grouped again by each
+    further passage.  A similar text has nearly all of them too, so the shares of those left out in between may add up to
+    ``1 - min_similarity`` only.  Where the rest could be left out, a larger group's nodes are paired with its ends.
     """
     found = []
-
-    def further(groups: DataFrame, key: Column, at: Column) -> DataFrame:
-        rest = F.slice("passages", at + 1, F.size("passages"))
-        keys = F.transform(rest, lambda p, i: F.struct(F.xxhash64(key, p).alias("key"), (i + at + 1).alias("at")))
-        return groups.select("node", "passages", F.explode(keys).alias("g")).select("node", "passages", "g.*")
-
-    groups = further(passages, F.lit(0), F.lit(0))
+    spare = 1 - min_similarity + 1e-6
+    shares = F.transform(F.sequence(F.lit(0), F.size("passages")), lambda i: F.aggregate(F.slice("passages", 1, i), F.lit(0.0), lambda x, p: x + p["share"]))
+    # before: the shares of the passages in front of each one, and of all
+    start = texts.select("node", "passages", shares.alias("before"), F.lit(0).cast("long").alias("key"), F.lit(0).alias("at"), F.lit(0.0).alias("without"))
+
+    def further(groups: DataFrame) -> DataFrame:
+        without = lambda i: F.col("without") + F.get("before", i) - F.get("before", F.col("at"))
+        steps = F.transform("passages", lambda p, i: F.struct(F.xxhash64("key", p["passage"]).alias("key"), (i + 1).alias("at"), without(i).alias("without"), i.alias("i")))
+        steps = F.filter(steps, lambda s: (s["i"] >= F.col("at")) & (s["without"] <= spare))
+        return groups.select("node", "passages", "before", F.explode(steps).alias("s")).select("node", "passages", "before", "s.key", "s.at", "s.without")
+
+    groups = further(start)
     while True:
         groups = written(groups, "groups")
         sizes = groups.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high")).where("n > 1")
-        small = groups.join(sizes.where(F.col("n") <= RARE_TEXTS), "key").select("key", "node")
-        found.append(small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b"))
-        large = groups.join(sizes.where(F.col("n") > RARE_TEXTS), "key")
-        last = large.where(F.col("at") == F.size("passages"))
-        found += [last.select(F.col("low").alias("a"), F.col("node").alias("b")).where("a < b"), last.select(F.col("node").alias("a"), F.col("high").alias("b")).where("a < b")]
-        groups = further(large, F.col("key"), F.col("at"))
+        sized = written(groups.join(sizes, "key"), "sized")
+        small = sized.where(F.col("n") <= RARE_TEXTS).select("key", "node")
+        large = sized.where(F.col("n") > RARE_TEXTS)
+        last = large.where(F.col("without") + F.element_at("before", -1) - F.get("before", F.col("at")) <= spare)
+        pairs = small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), "key").select("a", "b")
+        pairs = pairs.union(last.select("low", "node")).union(last.select("node", "high")).where("a < b").distinct()
+        found.append(written(pairs, "together"))
+        groups = further(large)
         if groups.isEmpty():
             return reduce(DataFrame.union, found)
 
@@ -247,7 +256,8 @@ def pairs_outside_passages(texts: DataFrame, min_similarity: float) -> DataFrame
     needed = (F.col("a.size") + F.col("b.size")) * (min_similarity / (1 + min_similarity)) - 1e-6
     near = met.where(F.col("shared") + F.least("a.common", "b.common") >= needed).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     long = F.filter("parts", lambda p: p["size"] >= PASSAGE_SHARE * F.col("size"))
-    together = pairs_by_passages(nodes.select("node", F.array_sort(F.transform(long, lambda p: p["passage"])).alias("passages")))
+    shares = F.transform(long, lambda p: F.struct(p["passage"].alias("passage"), (p["size"] / F.col("size")).alias("share")))
+    together = pairs_by_passages(nodes.select("node", F.array_sort(shares).alias("passages")), min_similarity)
     return near.union(together).distinct()
 
 
