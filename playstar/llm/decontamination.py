@@ -182,6 +182,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage, unchanged."""
+    """The rows of ``docs`` whose text holds no benchmark passage, unchanged.
+
+    An item of fewer than ten words can be a common phrase.  Such items count only in documents that are mostly made of them.
+    """
     found = benchmark_hits(docs.select(F.struct("*").alias("row"), F.col(text)), benchmark)
-    return found.where(F.size("hits") == 0).select("row.*")
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
+    passage = F.exists("hits", lambda h: h["end"] - h["start"] >= WINDOW_WORDS)
+    return found.where(~passage & (n_hit * 2 <= F.col("n_words"))).select("row.*")

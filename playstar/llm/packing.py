@@ -41,7 +41,8 @@ CACHED_WORDS = 500_000
 def plain_word(word: str) -> str:
     """``word`` without closing punctuation and, if that leaves only a capitalised ASCII word, in lower case."""
     core = word.rstrip(string.punctuation)
-    if not core[-1:].isalpha() or "<|" in word:  # the tokenizer's special tokens stay whole
+    # the tokenizer's special tokens stay whole, and so do words whose last letter gets a mark in lower case, as it joins the punctuation
+    if not core[-1:].isalpha() or len(core[-1].lower()) > 1 or "<|" in word:
         core = word
     return core.lower() if core.isascii() and core[:1].isupper() and core[1:].islower() else core
 

@@ -9,7 +9,7 @@ times from looking like a template.
 A page's article is what its ``article`` elements hold, or else ``main``, or else the
 body.  Navigation, footers, forms, scripts, adverts, notices, reader comments and the
 like are left out by tag, role, class or id, so that hosts with few pages are clean
-too.  Inside an article only whole names in class and role count, since ids are often
+too.  A form that holds half of a page's text is around the page and stays.  Inside an article only whole names in class and role count, since ids are often
 made from headings; what they leave open the counts decide.
 
 A subtree must stand beside a share of the host's articles, so that a quotation on a
@@ -44,7 +44,7 @@ INLINE = frozenset(
 )
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre article main body html li dd dt td th tr tbody figcaption".split())
 NOT_TEXT = frozenset(
-    "script style noscript template head title nav menu footer aside form button select textarea iframe object svg canvas audio video dialog".split()
+    "script style noscript template head title nav menu footer aside button select textarea iframe object svg canvas audio video dialog".split()
 )
 #: Words of class, id and role that mark what is not article text.
 NOT_ARTICLE = frozenset(
@@ -53,6 +53,16 @@ NOT_ARTICLE = frozenset(
     related recommended comment comments disqus replies pagination pager widget complementary contentinfo search""".split()
 )
 COMMENTS = frozenset("comment comments disqus replies".split())
+#: Words that say where or how big something is, not what: ``site-footer`` is a footer, ``social-science`` is not social.
+NEUTRAL = frozenset("site page main top bottom left right header box bar area block wrapper wrap container content inner outer list links item items global".split())
+#: What may stand in a head; anything else ends it.
+HEAD = frozenset("title meta link script style base noscript template".split())
+#: Elements whose end tag may be left out, by the tags that end them, and what these are looked for within.
+ENDED_BY = {
+    "li": (("li",), "ul ol menu"),
+    "td": (("td", "th"), "table"), "th": (("td", "th"), "table"), "tr": (("tr",), "table"), "tbody": (("thead", "tbody"), "table"),
+    "dt": (("dt", "dd"), "dl"), "dd": (("dt", "dd"), "dl"),
+}
 
 
 def marks(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> set[str]:
@@ -63,7 +73,11 @@ def marks(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> se
             continue
         whole, parts = value.lower().split(), re.split(r"[^a-z]+", value.lower())
         if not in_article:
-            found.update(parts)
+            found.update(whole)
+            for token in whole:
+                named = [p for p in re.split(r"[^a-z]+", token) if p and p not in NEUTRAL]
+                if NOT_ARTICLE.issuperset(named):
+                    found.update(named)
         elif name == "id":
             found.update(COMMENTS.intersection(whole))
         else:
@@ -74,7 +88,7 @@ def marks(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> se
 class PageParser(HTMLParser):
     """Blocks of a page and the subtrees that may be template.
 
-    ``blocks`` holds (scope, text) with scope 2 in an article, 1 in ``main``, 0 elsewhere;
+    ``blocks`` holds (scope, text) with scope 2 in an article, 1 in ``main``, 0 elsewhere, -1 in forms;
     ``subtrees`` holds (hash, first block, end block, whether it is running text).
     """
 
@@ -82,6 +96,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str]] = []
         self.subtrees: list[tuple[int, int, int, bool]] = []
+        self.forms: list[tuple[int, int]] = []
         self.pieces: list[str] = []
         # open elements: tag, left out, scope, in comments, first block, digest of its text, letters, letters in links
         self.open: list[list] = [["", False, 0, False, 0, hashlib.blake2b(digest_size=8), 0, 0]]
@@ -90,6 +105,10 @@ class PageParser(HTMLParser):
         while len(self.open) > 1:
             self._pop()
         self._end_block()
+        letters = sum(len(text) for _, text in self.blocks)
+        for first, end in self.forms:
+            if 2 * sum(len(text) for _, text in self.blocks[first:end]) < letters:  # else the form is around the page
+                self.blocks[first:end] = [(-1, text) for _, text in self.blocks[first:end]]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -101,6 +120,8 @@ class PageParser(HTMLParser):
         tag, left_out, scope, _, first, digest, letters, linked = self.open[-1]
         if tag not in INLINE:
             self._end_block()
+            if tag == "form":
+                self.forms.append((first, len(self.blocks)))
             if letters and tag not in ("article", "main", "body", "html"):
                 prose = tag in PROSE or scope == 2 and linked * 2 < letters
                 self.subtrees.append((int.from_bytes(digest.digest(), "little", signed=True), first, len(self.blocks), prose))
@@ -111,14 +132,16 @@ class PageParser(HTMLParser):
         above[7] += letters if tag == "a" else linked
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD and any(e[0] == "head" for e in self.open[1:4]):
+            self._close("head")
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.pieces.append(" ")
             return
         if tag not in INLINE:
             self._close("p", within="article main body div section td li blockquote")
-            if tag == "li":
-                self._close("li", within="ul ol menu")
+            for ended in ENDED_BY.get(tag, ((), ""))[0]:
+                self._close(ended, within=ENDED_BY[tag][1])
             self._end_block()
         _, left_out, scope, comments, *_ = self.open[-1]
         marked = marks(tag, attrs, scope == 2)
@@ -158,7 +181,7 @@ class PageParser(HTMLParser):
 def article_blocks(html: str | None) -> tuple[list[str], list[tuple[int, int, int, bool]]]:
     """Text blocks of the page's article, and the subtrees that hold some with the range they cover."""
     page = PageParser(html or "")
-    scope = max((s for s, _ in page.blocks), default=0)
+    scope = max((s for s, _ in page.blocks if s >= 0), default=0)
     before = [0]
     for s, _ in page.blocks:
         before.append(before[-1] + (s == scope))

@@ -93,6 +93,8 @@ def test_benchmark_passages(spark):
     assert [(h.start, h.end) for h in found[2].hits] == [(0, 6)] and found[2].item_ids == ["2"]
     assert not found[1].hits and not found[3].hits and found[9].n_words == 0
     assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == {1, 3, 4, 9}
+    common = spark.createDataFrame([(7, "a few words, then tiny item here and a few more")], "doc_id int, text string")
+    assert decontamination.without_benchmark_passages(common, benchmark).count() == 1
 
 
 def test_personal_data(spark):
@@ -136,6 +138,14 @@ def test_packing_is_an_exact_round_trip(spark):
     assert max(lengths.values()) <= 4096
 
 
+def test_word_ids_equal_the_tokenizer():
+    ids = packing.WordIds(tokenizer_json())
+    rng = random.Random(14)
+    letters = "aZ\u0130\u0131\u00df\u1e9e\u00e9\u01c5\u03a3k\u0307.,'!-9 \n"
+    for text in ["\u0130. Y\u0131lmaz", "HALKEVLER\u0130."] + ["".join(rng.choice(letters) for _ in range(rng.randrange(12))) for _ in range(4000)]:
+        assert np.frombuffer(ids.of_text(text), "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(2)
     for _ in range(50):
@@ -184,6 +194,16 @@ def test_article_text_under_headings_with_common_words_stays():
     assert page_text.article_blocks(html)[0] == ["Head", "Body"]
 
 
+def test_pages_of_ordinary_html_keep_their_text():
+    text = lambda html: page_text.article_blocks(html)[0]
+    assert text("<head><title>T</title><body><p>Hello</p>") == ["Hello"]
+    assert text("<table><tr><td class=sidebar>Menu<td>Main content</table>") == ["Main content"]
+    assert text("<body><form action=/><h1>Head</h1><p>All of the page</p><form><input></form></form>") == ["Head", "All of the page"]
+    assert text("<body><div class='social-science'>Text</div><div class='site-footer'>No</div>") == ["Text"]
+    assert text("<body><p>Enough text to read</p><form><p>Your name</p><button>Send</button></form>") == ["Enough text to read"]
+    assert text("<dl><dt>Word<dd class=ad>No<dd>Meaning</dl>") == ["Word", "Meaning"]
+
+
 def test_template_inside_articles(spark):
     rng = random.Random(9)
     article = "<article><h2 id='related-work'>Related work {0}</h2><section id='search-and-rescue'><p>{1}</p></section>{2}<div>Read our app {3}</div></article>"
