@@ -5,7 +5,12 @@ share of repeated lines, share of words in repeated five-word windows).  For eve
 language and source the minimum-covariance-determinant estimate finds the centre and
 spread of the tightest three quarters of the documents; a document whose Mahalanobis
 distance from them is beyond ``MAX_DISTANCE`` is rejected.  Each concentration step
-keeps the three quarters that are nearest to the last estimate and estimates anew.
+keeps the three quarters that are nearest to the last estimate and estimates anew; of
+two starts the one that ends with the smaller determinant counts.
+
+A source's estimate is averaged with its language's, and that with the one of all
+documents, as if ``PRIOR`` documents of the wider group were among its own.  So a
+source of three documents is judged nearly like its language, and a large one by itself.
 
 Words are separated by space, \\t, \\n, \\v, \\f and \\r.  NULL text counts as empty and
 fails the fixed limits; NULL languages and sources are groups of their own.
@@ -25,11 +30,13 @@ CORE_TO_ALL = 1.485
 STEPS = 4
 #: Squared distance that one in 100,000 documents of a 4-dimensional normal sample exceeds.
 MAX_DISTANCE = 28.5
-#: Sources with fewer documents are estimated together with the language's other small ones.
-MIN_GROUP = 100
+#: Documents of the wider group that each estimate counts besides its own.
+PRIOR = 100
 #: Statistics with the standard deviation that is added to each, the differences that never matter.
 RESOLUTION = {"length": 0.12, "symbols": 0.05, "lines": 0.15, "repeats": 0.05}
 _DIM = range(len(RESOLUTION))
+_PAIRS = [(i, j) for i in _DIM for j in range(i + 1)]
+_MOMENTS = [*[f"m{i}" for i in _DIM], *[f"c{i}{j}" for i, j in _PAIRS]]
 _GROUP = ["lang_key", "source_key"]
 
 
@@ -83,7 +90,7 @@ def _distance() -> Column:
 
 
 def _factored(groups: DataFrame) -> DataFrame:
-    """Covariances c00, c10, c11.. replaced by their Cholesky factor l00, l10, l11.."""
+    """Adds the Cholesky factor l00, l10, l11.. of the covariances c00, c10, c11.."""
     added = list(RESOLUTION.values())
     for i in _DIM:
         for j in range(i + 1):
@@ -91,38 +98,64 @@ def _factored(groups: DataFrame) -> DataFrame:
             # rounding can't take a variance below the resolution that was added to it
             value = F.sqrt(F.greatest(left, F.lit(0.0)) + added[i] ** 2) if i == j else left / F.col(f"l{j}{j}")
             groups = groups.withColumn(f"l{i}{j}", value)
-    return groups.drop(*[f"c{i}{j}" for i in _DIM for j in range(i + 1)])
+    return groups
 
 
 def core_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the spread of each group's densest ``CORE_SHARE``."""
-    quartiles = vectors.groupBy(*_GROUP).agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in _DIM])
-    start = [F.col(f"q{i}")[1].alias(f"m{i}") for i in _DIM]
-    spread = [(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in _DIM for j in range(i + 1)]
-    model = written(_factored(quartiles.select(*_GROUP, *start, *spread)), "estimates")
+    """Centre m0.. and covariances c00.. of each group's densest ``CORE_SHARE``, and its number of documents n."""
+    plain = [F.avg(f"x{i}").alias(f"m{i}") for i in _DIM]
+    plain += [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in _PAIRS]
+    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in _DIM]
+    first = written(vectors.groupBy(*_GROUP).agg(*plain, *quartiles), "starts")
+    middle = [F.col(f"q{i}")[1].alias(f"m{i}") for i in _DIM]
+    middle += [(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in _PAIRS]
+    means = first.select(*_GROUP, F.lit("means").alias("start"), *[c for c in first.columns if c[0] in "mc"])
+    model = written(_factored(means.union(first.select(*_GROUP, F.lit("medians"), *middle))), "estimates")
     for _ in range(STEPS):
-        near = vectors.join(model, _GROUP).select(*_GROUP, *[f"x{i}" for i in _DIM], _distance().alias("distance"))
-        limit = near.groupBy(*_GROUP).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = near.join(limit, _GROUP).where("distance <= limit").groupBy(*_GROUP)
+        # the estimates and limits are written, so that Spark knows their size and joins small ones without moving a large source to one task
+        near = vectors.join(model, _GROUP).select(*_GROUP, "start", *[f"x{i}" for i in _DIM], _distance().alias("distance"))
+        limits = near.groupBy(*_GROUP, "start").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"), F.count("*").alias("n"))
+        core = near.join(written(limits, "limits"), [*_GROUP, "start"]).where("distance <= limit").groupBy(*_GROUP, "start")
         moments = [F.avg(f"x{i}").alias(f"m{i}") for i in _DIM]
-        moments += [(F.covar_pop(f"x{i}", f"x{j}") * CORE_TO_ALL).alias(f"c{i}{j}") for i in _DIM for j in range(i + 1)]
-        model = written(_factored(core.agg(*moments)), "estimates")
-    return model
+        moments += [(F.covar_pop(f"x{i}", f"x{j}") * CORE_TO_ALL).alias(f"c{i}{j}") for i, j in _PAIRS]
+        model = written(_factored(core.agg(*moments, F.max("n").alias("n"))), "estimates")
+    determinant = sum((F.log(f"l{i}{i}") for i in _DIM), F.lit(0.0))
+    values = ["n", *_MOMENTS]
+    return model.groupBy(*_GROUP).agg(F.min_by(F.struct(*values), F.struct(determinant, "start")).alias("best")).select(*_GROUP, "best.*")
+
+
+def _averaged(groups: DataFrame, wider: DataFrame, key: str) -> DataFrame:
+    """Estimates of ``groups`` with ``PRIOR`` documents of the wider group of the same ``key`` counted in."""
+    both = groups.join(wider.select(key, F.struct(*_MOMENTS).alias("wider")), key)
+    return both.select(*_GROUP, "n", *[((F.col("n") * F.col(c) + PRIOR * F.col(f"wider.{c}")) / (F.col("n") + PRIOR)).alias(c) for c in _MOMENTS])
+
+
+def group_models(vectors: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor of the spread by which each language's and source's documents are judged."""
+    of_all, of_lang = F.struct(F.lit("").alias("lang_key"), F.lit("").alias("source_key")), F.struct("lang_key", F.lit("").alias("source_key"))
+    every = vectors.select(F.explode(F.array(of_all, of_lang, F.struct(*_GROUP))).alias("group"), *[f"x{i}" for i in _DIM])
+    found = written(core_estimates(every.select("group.*", *[f"x{i}" for i in _DIM])), "cores")
+    languages = _averaged(found.where("lang_key != '' and source_key = ''"), found.where("lang_key = ''"), "source_key")
+    return written(_factored(_averaged(found.where("source_key != ''"), languages, "lang_key")), "models")
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """``docs`` without the text but with its statistics, base_failed, distance (NULL if base_failed) and kept."""
+    """``docs`` without the text but with its statistics, base_failed, distance (NULL if base_failed) and kept.
+
+    Columns of ``docs`` that have the name of a result column are left out.
+    """
+    made = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"}
+    rest = [c for c in docs.columns if c != text and c not in made]
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_row"), F.to_json(F.struct(F.col(lang).alias("k"))).alias("lang_key"),
+                       F.to_json(F.struct(F.col(source).alias("k"))).alias("source_key"), F.col(text).alias("text"))
     n = F.greatest("n_words", F.lit(1))
     vector = [F.log(F.greatest("word_chars", F.lit(1)) / n), F.col("n_symbols") / n, F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), F.col("n_repeat_words") / n]
-    rows = text_statistics(docs, text).select("*", base_failed().alias("base_failed"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
-    rows = written(rows.withColumn("lang_key", F.to_json(F.struct(F.col(lang)))).withColumn("own_key", F.to_json(F.struct(F.col(source)))), "statistics")
-    sizes = rows.where(~F.col("base_failed")).groupBy("lang_key", "own_key").agg(F.count("*").alias("n_group"))
-    grouped = rows.join(sizes, ["lang_key", "own_key"], "left").withColumn("source_key", F.when(F.col("n_group") >= MIN_GROUP, F.col("own_key")).otherwise(""))
-    grouped = grouped.drop("own_key", "n_group")
-    model = core_estimates(grouped.where(~F.col("base_failed")).select(*_GROUP, *[f"x{i}" for i in _DIM]))
-    measured = grouped.join(model, _GROUP, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
-    names = [c for c in rows.columns if c not in ("lang_key", "own_key", *[f"x{i}" for i in _DIM])]
-    return measured.select(*names, "distance", (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"))
+    rows = text_statistics(docs).select("*", base_failed().alias("base_failed"), *[v.alias(f"x{i}") for i, v in enumerate(vector)])
+    rows = written(rows, "statistics")
+    models = group_models(rows.where(~F.col("base_failed")).select(*_GROUP, *[f"x{i}" for i in _DIM]))
+    measured = rows.join(models.drop("n"), _GROUP, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    names = [c for c in rows.columns if c not in ("_row", *_GROUP, *[f"x{i}" for i in _DIM])]
+    return measured.select("_row.*", *names, "distance", (~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)).alias("kept"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

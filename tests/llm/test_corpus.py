@@ -179,6 +179,19 @@ def test_quality(spark):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_quality_of_small_sources(spark):
+    rng = random.Random(5)
+    junk = lambda n: " ".join(w + "$$$" for w in words(rng, n))
+    rows = [(i, " ".join(words(rng, 80)), "en", f"s{i % 40}", 0) for i in range(400)]
+    rows += [(1000, junk(80), "en", "own", 0), (1001, junk(80), "xx", None, 0), (1002, " ".join(words(rng, 80)), None, "own", 0)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("kept", F.lit("other")).withColumn("n_words", F.lit(None))
+    found = {r.doc_id: r.kept for r in quality.judged(docs).collect()}
+    assert not found[1000] and not found[1001] and found[1002] and sum(found[i] for i in range(400)) >= 397
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns and kept.count() == sum(found.values())
+    assert quality.keep_good(docs.limit(0)).count() == 0
+
+
 def test_page_text(spark):
     menu = '<div class="x"><a href="/">Start</a> and more</div>'
     page = "<body>{}<p>Text &amp; number {}\n<b>bold<p>Second</p><script>var a='</p>'</script></body>"
