@@ -12,6 +12,9 @@ by rule.  They then seed a search for identifiers in irregular form ("call 555 0
 * tokens behind reliable patterns are reported with the pattern's kind.
 
 Spans count characters, ends excluded.  NULL text counts as empty.
+
+Texts are searched in pieces of about ``PIECE`` characters, cut where nothing can be
+found across the cut, so the time for a text grows with its length only.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ PATTERNS = {
 #: Neighbouring groups of digits are one token.
 _TOKEN = r"(?<!\S)(?:\+[0-9][\x20().0-9-]+[0-9]\S*+|\(?[0-9][().0-9-]*+(?:\x20\(?[0-9][().0-9-]*+(?=[\s,;:!?]|$))++|[^\s0-9@]*+[0-9@]\S*+)"
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Characters of a piece, and how much of the text before a piece its first patterns may need.
+PIECE, AHEAD = 2000, 60
+#: White space ends a piece; a space that digits, brackets, dots or hyphens precede may be within a number.
+_PIECES = r"(?s).{%d,}?(?:[\t\n\x0B\f\r]|(?<=[^\x20().0-9-])\x20)|.+" % PIECE
 ROUNDS, MIN_SEEDS, MIN_SCORE, MIN_LENGTH = 3, 3, 0.8, 6
 
 
@@ -86,11 +93,30 @@ def regular_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def _occurrences(text: Column, regular: Column) -> Column:
-    """(start, match, before, kind) of every regular entity and every other token; before are the two words in front of it."""
+def _pieces(text: Column) -> Column:
+    """(at, text) of the text's pieces in order; at is where a piece starts."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,text:string>>").alias("done"))
+
+    def step(state: Column, piece: Column) -> Column:
+        done = F.concat(state["done"], F.array(F.struct(state["at"].alias("at"), piece.alias("text"))))
+        return F.struct((state["at"] + F.length(piece)).alias("at"), done.alias("done"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECES), F.lit(0)), start, step, lambda state: state["done"])
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end")))
+
+
+def _occurrences(text: Column, regular: Column, at: Column, earlier: Column) -> Column:
+    """(start, match, before, kind) of every regular entity and every other token of a piece; before are the two words in front of it.
+
+    The piece starts ``at`` this place of the whole text, and ``earlier`` is the text before it.
+    """
     def occurrence(start: Column, match: Column, kind: Column) -> Column:
-        ahead = F.substring(text, F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60)))
-        return F.struct(start.alias("start"), match.alias("match"), F.regexp_extract(ahead, r"(\S+\s+\S+)\s*$", 1).alias("before"), kind.alias("kind"))
+        ahead = F.substring(text, F.greatest(start - AHEAD + 1, F.lit(1)), F.least(start, F.lit(AHEAD)))
+        ahead = F.when(start < AHEAD, F.concat(F.right(earlier, AHEAD - start), ahead)).otherwise(ahead)
+        return F.struct((start + at).alias("start"), match.alias("match"), F.regexp_extract(ahead, r"(\S+\s+\S+)\s*$", 1).alias("before"), kind.alias("kind"))
 
     known = F.transform(regular, lambda s: occurrence(s["start"], F.substring(text, s["start"] + 1, s["end"] - s["start"]), s["kind"]))
     apart = F.filter(_located(text, _TOKEN), lambda m: ~F.exists(regular, lambda s: (s["start"] < m["start"] + F.length(m["match"])) & (m["start"] < s["end"])))
@@ -129,8 +155,12 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     rest = [c for c in docs.columns if c not in (text, "regular", "spans")]
     full = F.coalesce(F.col(text), F.lit(""))
     row = F.md5(F.concat_ws("\n", F.to_json(F.struct(*rest)), full))
-    found = docs.select(*rest, row.alias("_row"), full.alias("_text"), regular_spans(full).alias("regular"))
-    found = written(found.withColumn("_tokens", _occurrences(F.col("_text"), F.col("regular"))).drop("_text"), "entities")
+    found = docs.select(*rest, row.alias("_row"), _pieces(full).alias("_pieces"))
+    found = found.withColumn("_found", F.transform("_pieces", lambda p: regular_spans(p["text"])))
+    part = lambda p, i: _occurrences(p["text"], F.get("_found", i), p["at"], F.coalesce(F.get("_pieces", i - 1)["text"], F.lit("")))
+    regular = F.flatten(F.transform("_pieces", lambda p, i: _moved(F.get("_found", i), p["at"])))
+    found = found.select(*rest, "_row", regular.alias("regular"), F.flatten(F.transform("_pieces", part)).alias("_tokens"))
+    found = written(found, "entities")
     tokens = found.select("_row", F.explode("_tokens").alias("t")).select("_row", "t.*").withColumn("end", F.col("start") + F.length("match"))
     patterns = reliable_patterns(tokens.select("before", "match", "kind"))
     new = tokens.where("kind is null").drop("kind").join(patterns, "before")
@@ -145,8 +175,7 @@ def span_list(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; of spans that overlap the first names the kind."""
+def _redacted_piece(text: Column, spans: Column) -> Column:
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -156,7 +185,16 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.alias("parts"))
 
     end = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    return F.aggregate(spans, start, step, end)
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by its kind in brackets; of spans that overlap the first names the kind."""
+    def piece(p: Column) -> Column:
+        here = F.filter(spans, lambda s: (s["start"] >= p["at"]) & (s["start"] < p["at"] + F.length(p["text"])))
+        return _redacted_piece(p["text"], _moved(here, -p["at"]))
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(_pieces(text), piece), "")).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

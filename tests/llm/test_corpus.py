@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,31 @@ def test_personal_data(spark):
     assert clean[14] == "call [PHONE], pay [CARD]" and clean[16] is None
 
 
+def plain_spans(text):
+    """Entities of regular form by one plain search per kind."""
+    def luhn(m):
+        d = [int(c) for c in m if c.isdigit()][::-1]
+        return 12 <= len(d) <= 19 and sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(d)) % 10 == 0
+
+    rules = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", luhn),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= sum(c.isdigit() for c in m) <= 15),
+    ]
+    return sorted((m.start(), k, m.end()) for k, (rule, valid) in enumerate(rules) for m in re.finditer(rule, text) if valid(m.group()))
+
+
+def test_personal_data_of_regular_form_in_texts_of_many_pieces(spark):
+    rng = random.Random(8)
+    # made-up numbers and addresses between words, spaces, line ends and characters beyond the basic plane
+    bits = ["4111 1111 1111 1111", "+1 (017) 555-7713", "10.0.0.7", "a.b@c.example", "x", "é", "\U0001F600", "12", "-", ".", "+", "@", " ", " ", "\n", ", ", "word "]
+    texts = ["".join(rng.choices(bits, k=n)) for n in [5, 50, 500] * 30 + [9000] * 4] + ["4111 1111 1111 1111 " * 400, "7 " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in pii.personal_data(docs).select("doc_id", "regular").collect():
+        assert [tuple(s) for s in r.regular] == plain_spans(texts[r.doc_id])
+
+
 def test_personal_data_in_groups_of_digits_and_in_contexts_without_regular_forms(spark):
     # all numbers are made up
     texts = [f"please phone +1 017 555 77{i} today" for i in range(10, 40)]
