@@ -199,3 +199,8 @@ def song_first_play_latency(spark: SparkSession, folder: str) -> DataFrame:
 def songs_heard_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each song, the ten songs most often played in the same sessions, ties kept."""
     return listening.songs_heard_together(tables.log_events(spark, folder))
+
+
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who look at the upgrade page, submit it and then listen as paying users, per day."""
+    return listening.upgrade_funnel(tables.log_events(spark, folder))

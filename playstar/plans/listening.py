@@ -149,3 +149,36 @@ pairs AS (SELECT x.song, y.song AS other_song, count(*) AS sessions FROM p x JOI
 SELECT song, other_song, sessions, CAST(rank() OVER (PARTITION BY song ORDER BY sessions DESC) AS INTEGER) AS rank
 FROM pairs QUALIFY rank <= 10
 """
+
+
+#: Steps of the upgrade funnel count if they follow within so many milliseconds.
+FUNNEL_MS = 7 * 86_400_000
+
+
+def upgrade_funnel(events: DataFrame, within_ms: int = FUNNEL_MS) -> DataFrame:
+    """Per UTC date of a user's first look at the upgrade page: users who looked, who then submitted it, and who then listened as paying users."""
+    rows = events.where("user_id IS NOT NULL AND ts IS NOT NULL")
+
+    def first_after(found: DataFrame, earlier: DataFrame, since: str, name: str) -> DataFrame:
+        later = found.select("user_id", "ts").join(earlier, "user_id").where(F.col("ts") >= F.col(since))
+        return later.groupBy("user_id").agg(F.min("ts").alias(name))
+
+    viewed = rows.where("page = 'Upgrade'").groupBy("user_id").agg(F.min("ts").alias("viewed"))
+    submitted = first_after(rows.where("page = 'Submit Upgrade'"), viewed, "viewed", "submitted")
+    listened = first_after(filter_plays(rows).where("level = 'paid'"), submitted, "submitted", "listened")
+    steps = viewed.join(submitted, "user_id", "left").join(listened, "user_id", "left")
+    in_time = lambda c: F.coalesce(F.col(c) - F.col("viewed") <= within_ms, F.lit(False))
+    return steps.groupBy(utc_date("viewed").alias("date")).agg(
+        F.count("*").alias("viewers"), F.count_if(in_time("submitted")).alias("submitters"), F.count_if(in_time("listened")).alias("listeners")
+    )
+
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH e AS (SELECT * FROM log_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT user_id, min(ts) AS ts FROM e WHERE page = 'Upgrade' GROUP BY 1),
+s AS (SELECT user_id, min(e.ts) AS submitted FROM e JOIN v USING (user_id) WHERE page = 'Submit Upgrade' AND e.ts >= v.ts GROUP BY 1),
+l AS (SELECT user_id, min(ts) AS listened FROM e JOIN s USING (user_id) WHERE page = 'NextSong' AND level = 'paid' AND ts >= submitted GROUP BY 1)
+SELECT {DUCK_DATE} AS date, count(*) AS viewers, count(*) FILTER (WHERE submitted - ts <= {FUNNEL_MS}) AS submitters,
+       count(*) FILTER (WHERE listened - ts <= {FUNNEL_MS}) AS listeners
+FROM v LEFT JOIN s USING (user_id) LEFT JOIN l USING (user_id) GROUP BY 1
+"""

@@ -53,6 +53,7 @@ CASES = [
     (report_queries.song_first_play_latency, listening.SONG_FIRST_PLAY_LATENCY_SQL),
     (star_jobs.run_songplays_wide, listening.SONGPLAYS_WIDE_SQL),
     (report_queries.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL),
+    (report_queries.upgrade_funnel, listening.UPGRADE_FUNNEL_SQL),
     (catalogue.run_catalogue_rematch, catalogue.CATALOGUE_REMATCH_SQL),
     (star_jobs.run_load_songplays_fact, star_jobs.LOAD_SONGPLAYS_FACT_SQL),
     (star_jobs.run_fact_upsert_rerun, star_jobs.FACT_UPSERT_RERUN_SQL),
