@@ -4,10 +4,11 @@ Captures with equal payloads are stored once: the one with the smallest id is a
 ``response`` record, the others are ``revisit`` records that refer to it.  Payloads
 under ``MIN_REVISIT_BYTES`` are always stored.
 
-Reading an archive file gives a run of index entries sorted by URL key and time.  The
-runs are dealt to tasks by ranges of (URL key, time, id); each task merges its share of
+Each task that reads archive files sorts their index entries by URL key, time and id into
+a run.  The runs are dealt to tasks by ranges of this order; each task merges its share of
 every run with a loser tree, so the tasks' results in order are the whole history in
-order.  A URL with very many captures is spread over several ranges.
+order.  A URL with very many captures is spread over several ranges, and the number of
+ranges grows with the number of archives, so a range fits in memory at any size.
 
 Files are written and read by Spark's own sources, wherever the folder lies.
 """
@@ -16,15 +17,22 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_REVISIT_BYTES = 100
 #: Captures in one archive file; a task that reads a file holds it in memory.
 FILE_RECORDS = 5_000
+#: Index entries that a merging task holds, as Arrow columns.
+RANGE_RECORDS = 250_000
+#: Entries of one run that the merge unpacks at a time, and entries in one batch of its result.
+READ_RECORDS, BATCH_RECORDS = 1_000, 10_000
 _END = "\r\n"
 _URN = "urn:capture:"
 INDEX = (
@@ -43,8 +51,8 @@ def url_key(url: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, captured_at: Column) -> None:
     """Writes a WARC record per row of ``pages`` (page_id, url, html) to gzip files in ``path``.
 
-    ``captured_at`` is the fetch time as UTC text (``2024-01-31T00:00:00Z``).  NULL html is an
-    empty payload.  Rows that repeat an id and a payload are stored alike.
+    ``captured_at`` is the fetch time as UTC text (``2024-01-31T00:00:00Z``); where it is NULL the
+    record has an empty date and precedes the URL's others.  NULL html is an empty payload.  Rows that repeat an id and a payload are stored alike.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
@@ -61,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column) -> None:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(stored, "response").otherwise("revisit")),
         F.concat(F.lit(f"WARC-Record-ID: <{_URN}"), text(F.col("id")), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), "at"),
+        F.concat(F.lit("WARC-Date: "), text(F.col("at"))),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
         F.when(~stored, F.concat(F.lit(f"WARC-Refers-To: <{_URN}"), "first", F.lit(">"))),
@@ -122,10 +130,13 @@ class LoserTree:
     """Merges sorted runs: each inner node keeps the loser of its match, the overall winner comes out.
 
     After a run's head is taken only the matches on its way to the root are played again.
+    Runs are iterated, so only their heads are held; no entry may be None.
     """
 
-    def __init__(self, runs: list[list]):
-        self.runs, self.at, k = runs, [0] * len(runs), len(runs)
+    def __init__(self, runs: Iterable[Iterable]):
+        self.runs = [iter(run) for run in runs]
+        self.heads = [next(run, None) for run in self.runs]
+        k = len(self.runs)
         self.losers = [0] * max(1, k)
         winners = [0] * k + list(range(k))
         for node in range(k - 1, 0, -1):
@@ -134,16 +145,16 @@ class LoserTree:
         self.winner = winners[1] if k > 1 else 0
 
     def _before(self, a: int, b: int) -> bool:
-        i, j = self.at[a], self.at[b]
-        if i == len(self.runs[a]) or j == len(self.runs[b]):
-            return i < len(self.runs[a])
-        return self.runs[a][i] < self.runs[b][j]
+        """Whether run ``a`` has the smaller head; a run at its end comes last."""
+        if self.heads[a] is None or self.heads[b] is None:
+            return self.heads[a] is not None
+        return self.heads[a] < self.heads[b]
 
     def __iter__(self) -> Iterator:
-        for _ in range(sum(map(len, self.runs))):
+        while self.runs and self.heads[self.winner] is not None:
             run = self.winner
-            yield self.runs[run][self.at[run]]
-            self.at[run] += 1
+            yield self.heads[run]
+            self.heads[run] = next(self.runs[run], None)
             node = (run + len(self.runs)) // 2
             while node:
                 if self._before(self.losers[node], run):
@@ -152,25 +163,44 @@ class LoserTree:
             self.winner = run
 
 
+def _run_starts(keys: list[pa.Array]) -> list[int]:
+    """Where a row is smaller than the row before it by ``keys``, and 0: each run ends where the next one starts."""
+    smaller, equal = False, True
+    for key in keys:
+        before, after = key[:-1], key[1:]
+        smaller = pc.or_(smaller, pc.and_(equal, pc.less(after, before)))
+        equal = pc.and_(equal, pc.equal(after, before))
+    return [0, *(np.flatnonzero(smaller.to_numpy(zero_copy_only=False)) + 1).tolist()]
+
+
+def _entries(keys: list[pa.Array], start: int, end: int) -> Iterator[tuple]:
+    """(keys, row number) of the rows from ``start`` to ``end``."""
+    for at in range(start, end, READ_RECORDS):
+        to = min(at + READ_RECORDS, end)
+        yield from zip(*(key[at:to].to_pylist() for key in keys), range(at, to))
+
+
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One range of all runs to its entries in order."""
-    batches = list(batches)
+    """One range of all runs to its entries in order; an entry without an id precedes others of its URL and time."""
+    batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
-    rows = pa.Table.from_batches(batches)
-    runs: dict[str, list] = {}
-    keys = zip(*(rows.column(c).to_pylist() for c in ("archive", "url_key", "captured_at", "page_id")))
-    for k, (archive, key, at, page) in enumerate(keys):
-        runs.setdefault(archive, []).append((key, at, page is None, page or 0, k))
-    for run in runs.values():
-        run.sort()  # a run that arrives in order costs one pass
-    yield from rows.take(pa.array([entry[-1] for entry in LoserTree(list(runs.values()))])).to_batches(max_chunksize=10_000)
+    rows = pa.concat_batches(batches)
+    del batches
+    keys = [rows.column("url_key"), rows.column("captured_at"), pc.fill_null(rows.column("page_id"), -(2**63))]
+    starts = _run_starts(keys)
+    merged = iter(LoserTree(_entries(keys, a, b) for a, b in zip(starts, [*starts[1:], rows.num_rows])))
+    while numbers := [entry[-1] for entry in islice(merged, BATCH_RECORDS)]:
+        yield rows.take(pa.array(numbers))
 
 
 def capture_history(spark: SparkSession, path: str) -> DataFrame:
     """The index entries of all archives in ``path``, ordered by URL key, capture time and id over all partitions."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
-    entries = files.mapInArrow(_index_batches, INDEX.removeprefix("url_key string, "))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    entries = files.select("path", "content").mapInArrow(_index_batches, INDEX.removeprefix("url_key string, "))
     order = ["url_key", "captured_at", "page_id"]
-    runs = entries.select(url_key(F.col("url")).alias("url_key"), "*").sortWithinPartitions("archive", *order)
-    return runs.repartitionByRange(*order, "archive", "position").mapInArrow(_merge_batches, INDEX)
+    runs = entries.select(url_key(F.col("url")).alias("url_key"), "*").sortWithinPartitions(*order)
+    ranges = -(-files.select("path").count() * FILE_RECORDS // RANGE_RECORDS)
+    # Spark's own number of partitions, which it may lower for few rows, does until a range would be too large
+    number = [ranges] if ranges > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    return runs.repartitionByRange(*number, *order, "archive", "position").mapInArrow(_merge_batches, INDEX)

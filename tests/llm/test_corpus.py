@@ -276,6 +276,33 @@ def test_archives_are_an_exact_round_trip(spark, tmp_path):
     assert {r.page_id: r.payload_bytes for r in found} == {i: len((h or "").encode()) for i, _, h in rows}
 
 
+def test_capture_history_is_in_order_of_time(spark, tmp_path, monkeypatch):
+    """Captures of few URLs at many times, a third of one URL, in many small archives: read back as a plain sort orders them."""
+    monkeypatch.setattr(warc, "FILE_RECORDS", 20)
+    monkeypatch.setattr(warc, "RANGE_RECORDS", 40)  # more ranges than Spark's own number
+    monkeypatch.setattr(warc, "READ_RECORDS", 7)
+    monkeypatch.setattr(warc, "BATCH_RECORDS", 11)
+    rng = random.Random(12)
+    rows = []
+    for i in range(600):
+        url = "http://a.example/" if i % 3 == 0 else f"http://{rng.choice('abc')}.example/{rng.randrange(4)}"
+        rows.append((i if i % 50 else None, url, f"<p>{i % 40}</p>", None if i % 90 == 7 else f"2024-01-{rng.randrange(1, 29):02d}T00:00:00Z"))
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, fetched string")
+    path = os.path.join(tmp_path, "archives")
+    warc.write_archives(pages, path, F.col("fetched"))
+    history = warc.capture_history(spark, path)
+    assert history.rdd.getNumPartitions() >= 15
+    key = lambda url: f"example,{url[7]}){url[16:]}" if url[7:8] else ""
+    expected = sorted((key(url), at or "", -1 if i is None else i) for i, url, _, at in rows)
+    assert [(r.url_key, r.captured_at, -1 if r.page_id is None else r.page_id) for r in history.collect()] == expected
+
+
+def test_captures_of_an_empty_table(spark, tmp_path):
+    path = os.path.join(tmp_path, "archives")
+    warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path, F.lit("2024-01-01T00:00:00Z"))
+    assert warc.capture_history(spark, path).collect() == []
+
+
 def test_loser_tree_merges():
     rng = random.Random(6)
     for k in range(1, 9):
