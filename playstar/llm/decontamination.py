@@ -14,8 +14,8 @@ a few vector steps per stretch rather than an interpreter step per word.
 
 Words are runs of letters, digits and characters beyond ASCII; A-Z count as a-z.
 NULL and empty texts have no words and no hits.  The benchmark is held in memory by
-every task in blocks of at most ``BLOCK_CHARS`` characters; a larger benchmark is
-searched block by block, each in a pass of its own.
+every task, and by the driver, in blocks of at most ``BLOCK_CHARS`` characters; a larger
+benchmark is searched block by block, each in a pass of its own.
 """
 
 from __future__ import annotations
@@ -153,17 +153,20 @@ def _scan(block) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
     return run
 
 
-def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[tuple[list, list]]:
-    """(item ids, texts) of the benchmark in blocks of at most ``BLOCK_CHARS`` characters (a longer item is a block)."""
-    blocks, room = [], 0
+def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[tuple[list, list]]:
+    """(item ids, texts) of the benchmark in blocks of at most ``BLOCK_CHARS`` characters (a longer item is a block).
+
+    Items are fetched as blocks are asked for.  A benchmark without texts is one empty block.
+    """
+    ids, texts, room = [], [], BLOCK_CHARS
     for i, t in benchmark.select(item_id, text).where(F.length(text) > 0).toLocalIterator():
-        if len(t) > room:
-            blocks.append(([], []))
-            room = BLOCK_CHARS
+        if texts and len(t) > room:
+            yield ids, texts
+            ids, texts, room = [], [], BLOCK_CHARS
         room -= len(t)
-        blocks[-1][0].append(i)
-        blocks[-1][1].append(t)
-    return blocks or [([], [])]
+        ids.append(i)
+        texts.append(t)
+    yield ids, texts
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -175,9 +178,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
     new = ("n_words", "hits", "item_ids")
     empty = {"n_words": F.lit(0).cast("bigint"), "hits": F.array().cast("array<struct<start:bigint,end:bigint>>"), "item_ids": F.array().cast("array<string>")}
     rows = docs.select(*[c for c in docs.columns if c not in new], F.col(text).alias("__text"), *[c.alias(k) for k, c in empty.items()])
-    context = docs.sparkSession.sparkContext
-    for k, block in enumerate(benchmark_blocks(benchmark)):
-        rows = (written(rows, "decontamination") if k else rows).mapInArrow(_scan(context.broadcast(block)), rows.schema)
+    # a block leaves the driver's Python memory once it is broadcast, before the next one is fetched
+    blocks = map(docs.sparkSession.sparkContext.broadcast, benchmark_blocks(benchmark))
+    for k, block in enumerate(blocks):
+        rows = (written(rows, "decontamination") if k else rows).mapInArrow(_scan(block), rows.schema)
     return rows.drop("__text")
 
 

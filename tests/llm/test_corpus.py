@@ -276,6 +276,20 @@ def test_archives_are_an_exact_round_trip(spark, tmp_path):
     assert {r.page_id: r.payload_bytes for r in found} == {i: len((h or "").encode()) for i, _, h in rows}
 
 
+def test_benchmark_in_many_blocks_gives_the_same_hits(spark, monkeypatch):
+    rng = random.Random(14)
+    items = [(f"i{k}", " ".join(words(rng, 15))) for k in range(6)] + [("none", None), ("empty", "")]
+    docs = [(k, " ".join(words(rng, 30) + items[k % 6][1].split()[k % 4 :] + words(rng, 9))) for k in range(24)] + [(24, None), (25, "")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    table = spark.createDataFrame(docs, "doc_id int, text string")
+    whole = {r.doc_id: r for r in decontamination.benchmark_hits(table, benchmark).collect()}
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 2 * max(len(t or "") for _, t in items))
+    assert len(list(decontamination.benchmark_blocks(benchmark))) >= 3
+    assert {r.doc_id: r for r in decontamination.benchmark_hits(table, benchmark).collect()} == whole
+    assert all(f"i{k % 6}" in whole[k].item_ids for k in range(24))
+    assert not whole[24].hits and not whole[25].hits
+
+
 def test_capture_history_is_in_order_of_time(spark, tmp_path, monkeypatch):
     """Captures of few URLs at many times, a third of one URL, in many small archives: read back as a plain sort orders them."""
     monkeypatch.setattr(warc, "FILE_RECORDS", 20)
