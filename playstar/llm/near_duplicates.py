@@ -12,10 +12,12 @@ occurrences) reaches the threshold; classes are the connected groups of links.
    which keeps the earliest.  Points later than any position still needs are
    never generated.
 2. The signature is cut into bands.  Documents that agree on a band become
-   candidates: each is paired with the group's centre, its first document in one order
-   for all groups.  So the centres of a document's groups are mostly the same few, and n copies
+   candidates: each is paired with the group's centre, the document that meets the most others
+   in all its groups.  Edited copies of one text are each nearer to it than to each other, and it
+   meets the most of them.  The centres of a document's groups are mostly the same few, so n copies
    give a few times n pairs, never n squared.
 3. Candidates are verified on their whole texts by exact multiset overlap.
+   A document that is not similar enough to its centre also meets what is most similar to the centre.
 4. A long passage that many documents share fills their common bands, and then the
    centre of a group can be a stranger to a similar pair inside it.  Documents of groups
    with such strangers are therefore searched again.  All pairs that share a rare shingle and can
@@ -171,10 +173,18 @@ def sketches(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct (a, b) with a < b, where a is the centre of a band's group and b another node in it; ``nodes`` has (node, bands)."""
+    """Distinct (a, b), where a is the centre of a band's group and b another node in it; ``nodes`` has (node, bands).
+
+    Centres are chosen by one order for all groups, so no pair is returned in both directions: first come
+    the nodes that meet the most others, counted in all their groups.
+    """
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    centres = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    return bands.join(centres, "band").select("a", F.col("node").alias("b")).where("a < b").distinct()
+    sizes = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(bands.join(sizes, "band"), "shared")
+    met = shared.groupBy("node").agg(F.struct(-F.sum("n"), "node").alias("place"))
+    placed = written(shared.select("node", "band").join(met, "node").select("band", "place"), "placed")
+    centres = placed.groupBy("band").agg(F.min("place").alias("first"))
+    return placed.join(centres, "band").where("place != first").select(F.col("first.node").alias("a"), F.col("place.node").alias("b")).distinct()
 
 
 def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +204,20 @@ def crowded_nodes(compared: DataFrame, min_similarity: float) -> DataFrame:
     return compared.join(centres, "a").select(F.col("b").alias("node")).union(centres).distinct()
 
 
+def next_centres(compared: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b) with a < b of nodes that are not similar enough to their centre, and what that centre is similar to.
+
+    These are the centre's own centres and the nearest node of its group.  The nearest may be the text that all are
+    copies of, which a hardly edited copy can keep from being a centre.
+    """
+    similar = F.col("similarity") >= min_similarity
+    linked = compared.where(similar)
+    nearest = linked.groupBy("a").agg(F.max(F.struct("similarity", "b"))["b"].alias("next"))
+    beyond = nearest.union(linked.select("b", "a"))
+    met = compared.where(~similar).select("a", "b").join(beyond, "a")
+    return met.select(F.least("next", "b").alias("a"), F.greatest("next", "b").alias("b")).where("a < b")
+
+
 def pairs_by_passages(texts: DataFrame, min_similarity: float) -> DataFrame:
     """(a, b) of the nodes that may be alike by what they have in common; ``texts`` has (node, passages).
 
@@ -277,7 +301,9 @@ def similar_pairs(docs: DataFrame, nodes: DataFrame, id_column: str, text: str,
 
     first = compared(pairs)
     crowded = texts.join(crowded_nodes(first, min_similarity), "node")
-    second = compared(pairs_outside_passages(crowded, min_similarity).join(pairs, ["a", "b"], "left_anti"))
+    known = pairs.union(pairs.select("b", "a"))
+    further = pairs_outside_passages(crowded, min_similarity).union(next_centres(first, min_similarity)).distinct()
+    second = compared(further.join(known, ["a", "b"], "left_anti"))
     return first.union(second).where(F.col("similarity") >= min_similarity)
 
 

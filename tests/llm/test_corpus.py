@@ -76,6 +76,19 @@ def test_near_duplicates_among_documents_put_together_from_common_passages(spark
     assert all(found[i] == i - i % 2 for i in found)
 
 
+def test_near_duplicates_among_many_edited_copies_of_one_text(spark):
+    rng = random.Random(14)
+    base = words(rng, 300)
+    texts = [base]
+    for i in range(300):  # each similar to the base at 0.83 or more, but to most others at less than 0.8
+        copy, new = list(base), words(rng, 5)
+        for at, word in zip(rng.sample(range(0, 300, 6), 5), new):
+            copy[at] = word
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    assert {r.class_id for r in near_duplicates.with_class(docs).collect()} == {0}
+
+
 def test_signature_estimates_weighted_similarity():
     items = mix(np.arange(200, dtype=np.uint64))
     a, b = np.full(200, 3), np.where(np.arange(200) < 100, 3, 7)
