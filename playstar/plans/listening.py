@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import calendar_parts, epoch_ms_to_timestamp, utc_date
+from playstar.llm.tables import written
 from playstar.operators.filters import filter_plays
 from playstar.operators.sequences import with_neighbor
 from playstar.plans import star
@@ -117,29 +118,35 @@ FROM staging_events WHERE location IS NOT NULL GROUP BY location
 """
 
 
-#: Songs of one session that a task pairs with each other at most, about.
+#: Songs of one session that a row holds at most, about.
 SONGS_AT_ONCE = 1000
 
 
 def songs_heard_together(events: DataFrame, most: int = 10) -> DataFrame:
     """For each song the songs that share the most sessions with it, two at least; ties share a rank and stay.
 
-    A song counts once a session, and songs of a single session pair with none.  The songs of a very long session
-    are dealt into blocks, and each two blocks are paired by themselves, so no session is one task.
+    A song counts once a session, and songs of a single session pair with none.  Songs are numbered from the rarest to
+    the most played, and each one counts the songs of its sessions with higher numbers.  So pairs move as lists of
+    numbers, and a song of very many sessions has few songs to count.  The songs of a very long session are dealt into
+    blocks, so no session is one row.
     """
     plays = filter_plays(events).where("song IS NOT NULL AND session_id IS NOT NULL").select("session_id", "song").distinct()
-    shared = plays.groupBy("song").count().where("count > 1").select("song")
-    plays = plays.join(shared, "song", "left_semi")
-    blocks = plays.groupBy("session_id").agg(F.ceil(F.count("*") / SONGS_AT_ONCE).cast("int").alias("blocks"))
-    dealt = plays.join(blocks, "session_id").withColumn("own", F.pmod(F.xxhash64("song"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = dealt.select("session_id", F.col("song").alias("a"), F.col("own").alias("i"), every.alias("j"))
-    right = dealt.select("session_id", F.col("song").alias("b"), every.alias("i"), F.col("own").alias("j"))
-    pairs = left.join(right, ["session_id", "i", "j"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions")).where("sessions > 1")
-    both = F.explode(F.array(F.struct(F.col("a").alias("song"), F.col("b").alias("other_song")), F.struct(F.col("b").alias("song"), F.col("a").alias("other_song"))))
+    shared = plays.groupBy("song").count().where("count > 1").orderBy("count", "song")
+    numbered = written(shared.select("song", F.monotonically_increasing_id().alias("id")), "songs")
+    heard = written(plays.join(numbered, "song").select("session_id", "id"), "heard")
+    blocks = heard.groupBy("session_id").agg(F.ceil(F.count("*") / SONGS_AT_ONCE).cast("int").alias("blocks"))
+    dealt = heard.join(blocks, "session_id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    lists = dealt.groupBy("session_id", "block").agg(F.sort_array(F.collect_list("id")).alias("songs"))
+    every = dealt.select("session_id", F.col("id").alias("a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    met = every.join(lists, ["session_id", "block"]).select("a", F.filter("songs", lambda b: b > F.col("a")).alias("others"))
+    # all lists of a song are in one place before they are opened, so pairs are counted where they are
+    pairs = met.where(F.size("others") > 0).repartition("a").select("a", F.explode("others").alias("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("sessions")).where("sessions > 1")
+    both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other"))))
     ways = pairs.select(both.alias("way"), "sessions").select("way.*", "sessions")
-    ranked = ways.withColumn("rank", F.rank().over(Window.partitionBy("song").orderBy(F.desc("sessions"))))
-    return ranked.where(F.col("rank") <= most)
+    ranked = ways.withColumn("rank", F.rank().over(Window.partitionBy("id").orderBy(F.desc("sessions")))).where(F.col("rank") <= most)
+    others = numbered.select(F.col("id").alias("other"), F.col("song").alias("other_song"))
+    return ranked.join(numbered, "id").join(others, "other").select("song", "other_song", "sessions", "rank")
 
 
 SONGS_HEARD_TOGETHER_SQL = """

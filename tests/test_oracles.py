@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -136,3 +137,9 @@ def test_output_columns(spark, sf001):
     df = report_queries.top_songs(spark, sf001)
     assert df.columns == ["song_id", "plays", "rank"]
     assert df.schema["rank"].dataType.simpleString() == "int"
+
+
+def test_songs_heard_together_counts_pairs_where_their_lists_are(spark, sf01):
+    plan = report_queries.songs_heard_together(spark, sf01)._jdf.queryExecution().toString()
+    assert "hashpartitioning(a#" in plan
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)
