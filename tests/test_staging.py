@@ -181,3 +181,20 @@ def test_strict_rows_pass_good_lines(spark):
     df = spark.createDataFrame([("k", 1, '{"song_id": "S1", "year": "1999"}')], "object_key string, line_no int, line string")
     rows = strict_rows(parse_lines(df, STAGING_SONGS), STAGING_SONGS).collect()
     assert rows[0]["song_id"] == "S1" and rows[0]["year"] == 1999
+
+
+def test_quarantine_reads_each_line_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # made-up lines, the last two bad on purpose
+    rows = [("log_data/a", 1, '{"ts": 1}'), ("log_data/a", 2, "{"), ("log_data/a", 3, '{"ts": "x"}')]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "object_key string, line_no int, line string")
+    wh = Warehouse.fresh(spark, "test_quarantine_once")
+    staging.load_staging_events_quarantined(wh, lines, [f"$['{c}']" for c in STAGING_EVENTS.fieldNames()])
+    assert read.value == 3
+    assert wh.read("staging_events").count() == 1
+    assert sorted((r.line_no, r.line) for r in wh.read("staging_events_quarantine").collect()) == [(2, "{"), (3, '{"ts": "x"}')]
