@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_by_title(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def join_by_title(plays: DataFrame, songs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Left outer join of plays to catalogue rows on ``song = title`` exactly.
 
     Unmatched plays keep one row with NULL ``song_id``/``artist_id``; shared
-    titles and repeated catalogue rows multiply a play.  Adds ``song_id`` and
-    ``artist_id`` to the play columns.
+    titles and repeated catalogue rows multiply a play.  Adds ``song_id``,
+    ``artist_id`` and the catalogue's ``carry`` columns to the play columns.
     """
     cat = songs.select(
-        F.col("title").alias("_title"), F.col("song_id"), F.col("artist_id")
+        F.col("title").alias("_title"), F.col("song_id"), F.col("artist_id"), *carry
     ).where(F.col("_title").isNotNull())
     return plays.join(cat, plays["song"] == cat["_title"], "left").drop("_title")
 

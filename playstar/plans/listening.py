@@ -85,19 +85,17 @@ def _one_row_per(key: str, dim: DataFrame, **attributes: str) -> DataFrame:
 def songplays_wide(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Every fact row with the attributes of its user, song, artist and time; what is not in a dimension is NULL.
 
-    Where a dimension holds several rows of an id, each attribute is the greatest among them.
+    Where a dimension holds several rows of an id, each attribute is the greatest among them.  Plays get their user's
+    attributes, and catalogue rows those of their song and artist, before they meet: shared titles multiply the plays then.
     """
-    fact = star.songplays(events, songs)
+    users = _one_row_per("user_id", star.users_latest(events), first_name="first_name", last_name="last_name", gender="gender")
+    plays = filter_plays(events).drop("first_name", "last_name", "gender").join(users, "user_id", "left")
+    by_song = _one_row_per("song_id", star.songs_dim(songs), song_title="title", year="year", duration="duration")
+    by_artist = _one_row_per("artist_id", star.artists_dim(songs), artist_name="name")
+    catalogue = songs.select("title", "song_id", "artist_id").join(by_song, "song_id", "left").join(by_artist, "artist_id", "left")
     time = calendar_parts(epoch_ms_to_timestamp("start_time"))
-    return (
-        fact.join(_one_row_per("user_id", star.users_latest(events), first_name="first_name", last_name="last_name", gender="gender"), "user_id", "left")
-        .join(_one_row_per("song_id", star.songs_dim(songs), title="title", year="year", duration="duration"), "song_id", "left")
-        .join(_one_row_per("artist_id", star.artists_dim(songs), artist_name="name"), "artist_id", "left")
-        .select(
-            *fact.columns, "first_name", "last_name", "gender", "title", "year", "duration", "artist_name",
-            time["hour"].alias("hour"), time["weekday"].alias("weekday"),
-        )
-    )
+    fact = star.songplays(plays, catalogue, ("first_name", "last_name", "gender"), ("song_title", "year", "duration", "artist_name"))
+    return fact.withColumnRenamed("song_title", "title").select("*", time["hour"].alias("hour"), time["weekday"].alias("weekday"))
 
 
 SONGPLAYS_WIDE_SQL = f"""

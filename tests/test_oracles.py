@@ -143,3 +143,9 @@ def test_songs_heard_together_counts_pairs_where_their_lists_are(spark, sf01):
     plan = report_queries.songs_heard_together(spark, sf01)._jdf.queryExecution().toString()
     assert "hashpartitioning(a#" in plan
     assert not re.search(r"hashpartitioning\(a#\d+L?, b#", plan)
+
+
+def test_wide_plays_are_multiplied_last(spark, sf01):
+    rows = listening.songplays_wide(spark.read.parquet(f"{sf01}/log_events.parquet"), spark.read.parquet(f"{sf01}/song_catalog.parquet"))
+    joins = re.findall(r"Join LeftOuter, .*", rows._jdf.queryExecution().optimizedPlan().toString())
+    assert len(joins) == 4 and "_title#" in joins[0]
