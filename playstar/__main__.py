@@ -58,6 +58,13 @@ def main(argv: list[str] | None = None) -> None:
         checks = quality.checks_from_table(spark.read.parquet(a.checks))
         quality.enforce(quality.run_sql_checks(spark, checks, wh.query))
         return
+    if a.command == "incremental" and a.lines:
+        from playstar.streaming import star_stream
+
+        lines = spark.read.schema(LANDING_LINES).parquet(a.lines)
+        logs = select_objects(lines, a.prefix or [LOG_PREFIX])
+        star_stream.refresh_once(wh, select_objects(lines, [SONG_PREFIX]), logs, lambda: _paths(spark, a.paths))
+        return
     paths = _paths(spark, a.paths)
     if a.command == "stage":
         from playstar.jobs.staging import load_staging_events
@@ -66,13 +73,6 @@ def main(argv: list[str] | None = None) -> None:
         key = render_key(a.template, hour | dict(v.split("=", 1) for v in a.value))
         load_staging_events(wh, read_json_lines_files(spark, a.landing, [key]), paths)
         return
-    if a.command == "incremental" and a.lines:
-        from playstar.streaming import star_stream
-
-        lines = spark.read.schema(LANDING_LINES).parquet(a.lines)
-        star_stream.prepare_incremental_star(wh, select_objects(lines, [SONG_PREFIX]))
-        star_stream.refresh_batch(wh, select_objects(lines, a.prefix or [LOG_PREFIX]), paths)
-        return
     songs = read_json_lines_files(spark, a.landing, [SONG_PREFIX])
     if a.command == "incremental":
         from playstar.streaming import star_stream

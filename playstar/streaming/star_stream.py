@@ -229,6 +229,22 @@ def refresh_batch(wh: Warehouse, lines: DataFrame, paths: Sequence[str]) -> int:
     return count
 
 
+def follow_catalogue(wh: Warehouse, events: DataFrame) -> bool:
+    """Bring the songs and artists dimensions and the ids of loaded plays in line with the staged catalogue.
+
+    ``events`` are those the fact was loaded from.  The three loads read only staging and write different tables, so they run as concurrent Spark jobs.
+    Returns whether the ids of titles had changed since the fact was last matched.
+    """
+    create_fact_table(wh)
+    songs = wh.read("staging_songs")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        loads = [pool.submit(dimension_replace, wh, "songs", star.songs_dim(songs)), pool.submit(dimension_replace, wh, "artists", star.artists_dim(songs))]
+        changed = catalogue.rematch_fact(wh, events, songs)
+        for load in loads:
+            load.result()
+    return changed
+
+
 def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> bool:
     """Stage the catalogue, load the songs and artists dimensions, and match published plays with it again.
 
@@ -237,14 +253,30 @@ def prepare_incremental_star(wh: Warehouse, song_lines: DataFrame) -> bool:
     from playstar.jobs.staging import load_staging_songs
 
     staged_log.create_staged_log(wh)
-    create_fact_table(wh)
     load_staging_songs(wh, song_lines, replace=True)
-    songs = wh.read("staging_songs")
-    dimension_replace(wh, "songs", star.songs_dim(songs))
-    dimension_replace(wh, "artists", star.artists_dim(songs))
     wh.create("users", USERS)
     wh.create("time", TIME)
-    return catalogue.rematch_fact(wh, staged_log.staged_events(wh), songs)
+    return follow_catalogue(wh, staged_log.staged_events(wh))
+
+
+def refresh_once(wh: Warehouse, song_lines: DataFrame, log_lines: DataFrame, paths: Callable[[], Sequence[str]]) -> int:
+    """One incremental run of a process of its own; returns how many log objects were new.
+
+    Most of a short run is the start of its first jobs, so the catalogue and the log (with its path
+    mapping, which ``paths`` reads) are staged side by side.  The star is updated when both are there.
+    """
+    from playstar.jobs.staging import load_staging_songs
+
+    staged_log.create_staged_log(wh)
+    wh.create("users", USERS)
+    wh.create("time", TIME)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        log = pool.submit(lambda: staged_log.stage_log(wh, log_lines, paths()))
+        load_staging_songs(wh, song_lines, replace=True)
+        count = log.result()
+    follow_catalogue(wh, staged_log.staged_events(wh, upto=staged_log.published(wh)))
+    publish_new_loads(wh)
+    return count
 
 
 def start_incremental_refresh(

@@ -157,3 +157,31 @@ def test_changed_catalogue_rematches_staged_dates(spark, sf001):
     keyed = F.col("session_id").isNotNull() & F.col("start_time").isNotNull()
     expected = star.songplays(staging.run_stage_events(spark, sf001, day), staging.run_stage_songs(spark, sf001))
     assert as_bag(read_fact(wh).where(keyed).collect()) == as_bag(expected.where(keyed).collect())
+
+
+def test_one_run_stages_catalogue_and_log_side_by_side(spark, sf001, monkeypatch):
+    from threading import Barrier
+
+    from playstar.jobs import staging
+    from playstar.schemas import STAGING_EVENTS
+    from playstar.sinks.fact import read_fact
+    from playstar.sources import tables
+    from playstar.sources.json_staging import paths_from_table
+    from playstar.sources.landing import SONG_PREFIX, select_objects
+
+    lines, both = tables.landing_lines(spark, sf001), Barrier(2, timeout=120)
+    load_songs = staging.load_staging_songs
+
+    def paths():
+        both.wait()
+        return paths_from_table(tables.json_paths(spark, sf001), STAGING_EVENTS)
+
+    monkeypatch.setattr(staging, "load_staging_songs", lambda *a, **k: (both.wait(), load_songs(*a, **k)))
+    wh, songs = Warehouse.fresh(spark, "t_once"), select_objects(lines, [SONG_PREFIX])
+    for days in (1, 2):
+        prefixes = staging.day_prefixes(datetime(2019, 1, 13), days)
+        assert star_stream.refresh_once(wh, songs, select_objects(lines, prefixes), paths) > 0
+        assert wh.read("fact_changes").isEmpty()  # plays that no load has published are not matched twice
+    monkeypatch.undo()
+    expected = star.songplays(staging.run_stage_events(spark, sf001, prefixes), staging.run_stage_songs(spark, sf001))
+    assert as_bag(read_fact(wh).collect()) == as_bag(expected.collect())
