@@ -207,11 +207,14 @@ def run_load_songplays_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fact_upsert_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the same batch twice; rows with a NULL key part grow, the others do not."""
+    """Upsert the same batch twice; rows with a NULL key part grow, the others do not.
+
+    The titles are looked up once: both loads read one stored batch.
+    """
     wh = _fact_warehouse(spark, folder, "fact_rerun")
-    batch = star.songplays(tables.log_events(spark, folder), tables.song_catalog(spark, folder))
-    fact_upsert(wh, batch)
-    fact_upsert(wh, batch)
+    dimension_replace(wh, "batch", star.songplays(tables.log_events(spark, folder), tables.song_catalog(spark, folder)))
+    fact_upsert(wh, wh.read("batch"), stored=True)
+    fact_upsert(wh, wh.read("batch"), stored=True)
     return read_fact(wh)
 
 

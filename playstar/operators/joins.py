@@ -64,7 +64,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     )
 
 
-def delete_matching(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows with no key match in the batch (NULL keys never match)."""
-    batch_keys = batch.select(*keys).dropna().distinct()
-    return target.join(batch_keys, list(keys), "left_anti")
+def delete_matching(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], insert: bool = False, together: Sequence[str] = (), parts: int = 1
+) -> DataFrame:
+    """Target rows with no key match in the batch (NULL keys never match), with ``insert`` followed by the batch's rows.
+
+    With ``insert`` the rows of both move once.  ``together`` names columns that the key decides: rows
+    equal in them then lie in one of ``parts`` partitions, in the order of these columns and the key.
+    """
+    if not insert:
+        return target.join(batch.select(*keys).dropna().distinct(), list(keys), "left_anti")
+    both = target.withColumn("_new", F.lit(False)).unionByName(batch.select(*target.columns, F.lit(True).alias("_new")))
+    if together:
+        both = both.repartition(parts, *together)
+    same_key = Window.partitionBy(*together, *[k for k in keys if k not in together])
+    no_key = F.concat(*[F.col(k).cast("string") for k in keys]).isNull()
+    both = both.withColumn("_replaced", F.max("_new").over(same_key))
+    return both.where(F.col("_new") | ~F.col("_replaced") | no_key).drop("_new", "_replaced")

@@ -32,7 +32,7 @@ def partition_filter(column: str, values: list) -> Column:
     return cond
 
 
-def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition_col: str, merge: Merge) -> list:
+def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition_col: str, merge: Merge, placed: bool = False, stored: bool = False) -> list:
     """Replace each partition the batch touches by ``merge(current rows of those partitions, batch)``.
 
     ``batch`` must carry the table's columns (any order) including
@@ -40,19 +40,25 @@ def merge_into_partitions(wh: Warehouse, table: str, batch: DataFrame, partition
     touched partition.  The batch is written to a scratch table first (it is
     read twice, and this cuts its lineage back to its sources); its distinct
     partition values are a bounded list (one per day or bucket) read to the
-    driver.  Returns them.
+    driver.  Returns them.  With ``placed`` the merged rows are written where they lie,
+    otherwise they are first brought together by partition.  A ``stored`` batch, read
+    from another table as it is, is not copied.
     """
     columns = wh.read(table).columns
     batch_scratch = wh.scratch_name(table + "_batch")
     try:
-        batch.select(*columns).write.saveAsTable(wh.qualified(batch_scratch), format="parquet")
-        staged = wh.read(batch_scratch)
+        staged = batch.select(*columns)
+        if not stored:
+            staged.write.saveAsTable(wh.qualified(batch_scratch), format="parquet")
+            staged = wh.read(batch_scratch)
         values = [r[0] for r in staged.select(partition_col).distinct().collect()]
         if not values:
             return []
         current = wh.read(table).where(partition_filter(partition_col, values))
         merged = merge(current, staged).select(*columns)
-        merged.hint("rebalance", partition_col).write.insertInto(wh.qualified(table), overwrite=True)
+        if not placed:
+            merged = merged.hint("rebalance", partition_col)
+        merged.write.insertInto(wh.qualified(table), overwrite=True)
         return values
     finally:
         wh.drop(batch_scratch)

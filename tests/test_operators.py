@@ -91,6 +91,22 @@ def test_upsert_laws(spark):
     assert sum(1 for r in twice.collect() if r[0] is None) == 3
 
 
+def test_upsert_moves_rows_once(spark):
+    rows = lambda v: spark.range(40).selectExpr("id % 7 AS s", "id AS t", "id % 3 AS day", f"'{v}' AS v")
+    target, batch = rows("old"), rows("new").where("t % 2 = 0")
+    merged = upsert_rows(target, batch, ["s", "t"], together=["day", "s"], parts=3)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert as_bag(merged.collect()) == as_bag(batch.union(target.where("t % 2 = 1")).collect())
+    assert max(len({r.p for r in g}) for g in _by(merged.select("day", "s", F.spark_partition_id().alias("p")).collect())) == 1
+
+
+def _by(rows):
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    return groups.values()
+
+
 def test_align_to_target(spark):
     df = spark.createDataFrame([(1, "x", 7)], "user_id bigint, page string, extra int")
     out = align_to_target(df, STAGING_EVENTS)
