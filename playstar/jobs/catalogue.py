@@ -8,6 +8,8 @@ The memory changes last, so a run that stops in between is made up for by the ne
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,15 +35,30 @@ def changed_titles(old: DataFrame, new: DataFrame) -> DataFrame:
     return counts.where("n != 0").select(F.col("title").alias("song")).distinct()
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows in which two tables differ as multisets: ``change`` is 'removed' or 'added'; NULL equals NULL."""
+def row_changes(before: DataFrame, after: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """The rows in which two tables differ as multisets: ``change`` is 'removed' or 'added'; NULL equals NULL.
+
+    Rows are compared where those equal in the columns ``together`` meet, by default in all columns.
+    """
     columns = before.columns
     both = before.withColumn("n", F.lit(-1)).union(after.select(*columns).withColumn("n", F.lit(1)))
+    both = both.repartition(*together) if together else both
     counts = both.groupBy(*columns).agg(F.sum("n").cast("int").alias("n")).where("n != 0")
     copies = F.explode(F.array_repeat(F.when(F.col("n") > 0, "added").otherwise("removed"), F.abs("n")))
     return counts.select(copies.alias("change"), *columns)
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``session_id`` and ``start_time`` are in ``keys``.
+
+    They meet by session and day, so a session's rows, which are much alike, stay side by side when they move.
+    """
+    day = day_number("start_time").alias("_day")
+    times = keys.groupBy("session_id", day).agg(F.collect_set("start_time").alias("_times"))
+    found = rows.select("*", day).join(times, ["session_id", "_day"]).where(F.array_contains("_times", F.col("start_time")))
+    return found.select(*rows.columns)
+
+
 def remember_matched(wh: Warehouse, songs: DataFrame) -> None:
     """The fact now holds the ids of ``songs``."""
     dimension_replace(wh, MATCHED, songs.where("title IS NOT NULL").select(*IDS))
@@ -55,7 +72,7 @@ def rematch_fact(wh: Warehouse, events: DataFrame, songs: DataFrame) -> bool:
     """
     wh.create(MATCHED, T.StructType([T.StructField(c, T.StringType()) for c in IDS]))
     wh.create(CHANGES, T.StructType([T.StructField("change", T.StringType()), *SONGPLAYS.fields]))
-    scratch, keys = wh.scratch_name("titles"), wh.scratch_name("keys")
+    scratch, keys, matched = (wh.scratch_name(x) for x in ("titles", "keys", "matched"))
     try:
         changed_titles(wh.read(MATCHED), songs).write.saveAsTable(wh.qualified(scratch), format="parquet")
         if wh.read(scratch).isEmpty():
@@ -66,9 +83,10 @@ def rematch_fact(wh: Warehouse, events: DataFrame, songs: DataFrame) -> bool:
         touched = wh.read(keys)
         days = [r[0] for r in touched.select(day_number("start_time")).distinct().collect()]
         near = plays.where(in_days("ts", days)).withColumn("start_time", F.col("ts"))
-        batch = star.songplays(near.join(touched, ["session_id", "start_time"], "left_semi"), songs)
-        current = read_fact(wh).where(in_days("start_time", days)).join(touched, ["session_id", "start_time"], "left_semi")
-        dimension_replace(wh, CHANGES, row_changes(current.select(*SONGPLAYS.fieldNames()), batch))
+        star.songplays(_with_keys(near, touched), songs).write.saveAsTable(wh.qualified(matched), format="parquet")
+        batch = wh.read(matched)
+        current = _with_keys(read_fact(wh).where(in_days("start_time", days)), touched)
+        dimension_replace(wh, CHANGES, row_changes(current, batch, ["session_id", "start_time"]))
         if days:
             fact_upsert(wh, batch)
         remember_matched(wh, songs)
@@ -76,6 +94,7 @@ def rematch_fact(wh: Warehouse, events: DataFrame, songs: DataFrame) -> bool:
     finally:
         wh.drop(scratch)
         wh.drop(keys)
+        wh.drop(matched)
 
 
 #: Songs that reach the catalogue from this time on are new (2019-01-12 00:00 UTC).
